@@ -76,20 +76,30 @@ def ordered_rank(
 
 
 def grouped_rank(
-    df: DataFrame, groups: list[str], order: list[Column], rank_name: str
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    rank_name: str,
+    total: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add `rank_name` = 1..n within each group (NULL group values are one group).
 
     Rows are ranked globally by (groups, order); a group's ranks are its
     global positions minus the position of its first row, found by an
     aggregate that combines map-side, so one very large group is never
-    gathered into a single window task.
+    gathered into a single window task.  `total` is (value column, output
+    name): the group's sum of the value, attached to each of its rows.
     """
     keyed = ordered_rank(df, [*(F.col(g).asc_nulls_first() for g in groups), *order], "_global")
-    starts = keyed.groupBy(*groups).agg(F.min("_global").alias("_start"))
-    cond = [keyed[g].eqNullSafe(starts[g]) for g in groups]
+    aggs = [F.min("_global").alias("_start")]
+    if total:
+        aggs.append(F.sum(total[0]).cast(df.schema[total[0]].dataType).alias(total[1]))
+    starts = keyed.groupBy(*[F.col(g).alias(f"_g_{g}") for g in groups]).agg(*aggs)
+    cond = [keyed[g].eqNullSafe(starts[f"_g_{g}"]) for g in groups]
     joined = keyed.join(starts, cond, "inner")
+    extra = [F.col(total[1])] if total else []
     return joined.select(
         *[keyed[c] for c in df.columns],
-        (keyed["_global"] - starts["_start"] + 1).cast("int").alias(rank_name),
+        *extra,
+        (F.col("_global") - F.col("_start") + 1).cast("int").alias(rank_name),
     )

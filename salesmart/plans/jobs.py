@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import cleanse, customers, features, products, unify
+from salesmart import model
+from salesmart.operators import (
+    cleanse, customers, features, insights, marts, products, quality, reports, trends, unify, views,
+)
 from salesmart.plans import enrich
 from salesmart.rules import DEFAULT_RULES
 from salesmart.sources.tables import read_sales_tables
@@ -163,3 +166,189 @@ def performance_status(spark: SparkSession, source_dir: str) -> DataFrame:
         *products.PRODUCT_GRAIN, "abc_classification", "avg_profit_margin_pct", "units_sold",
         "performance_status",
     )
+
+
+def abc_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.abc_distribution(_classified(spark, source_dir))
+
+
+def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.segment_distribution(customer_segments(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_by(product_metrics(spark, source_dir), "total_revenue", products.PRODUCT_GRAIN)
+
+
+# --- trends over unified lines -------------------------------------------------
+
+def seasonal_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.seasonal_sales(unified_lines(spark, source_dir))
+
+
+def yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.yoy_growth(unified_lines(spark, source_dir))
+
+
+# --- over enriched lines --------------------------------------------------------
+
+def business_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return enriched_lines(spark, source_dir).select(
+        *LINE_KEY, "customer_segment", "performance_status", "profitability_status",
+        "order_value_category", "needs_attention", "high_value_transaction",
+    )
+
+
+def customer_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.customer_geography(enriched_lines(spark, source_dir))
+
+
+def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.headline_kpis(enriched_lines(spark, source_dir))
+
+
+def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.segment_performance(enriched_lines(spark, source_dir))
+
+
+def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_performance(enriched_lines(spark, source_dir))
+
+
+def priority_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.priority_actions(enriched_lines(spark, source_dir))
+
+
+def top_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_opportunities(enriched_lines(spark, source_dir))
+
+
+def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_cities(enriched_lines(spark, source_dir))
+
+
+def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.insight_report(enriched_lines(spark, source_dir)).summary
+
+
+def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.customer_summary(enriched_lines(spark, source_dir))
+
+
+def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.product_summary(enriched_lines(spark, source_dir))
+
+
+def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.monthly_sales_summary(enriched_lines(spark, source_dir))
+
+
+def regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.regional_summary(enriched_lines(spark, source_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_by(customer_summary(spark, source_dir), "lifetime_revenue", marts.CUSTOMER_GRAIN)
+
+
+def top_product_marts_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_by(product_summary(spark, source_dir), "total_revenue", marts.PRODUCT_GRAIN)
+
+
+def top_regional_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_by(regional_summary(spark, source_dir), "regional_revenue", marts.REGION_GRAIN)
+
+
+def latest_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.latest_months(monthly_sales_summary(spark, source_dir))
+
+
+def sample_unified_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sample_rows(unified_lines(spark, source_dir))
+
+
+def vw_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.vw_product_performance(product_summary(spark, source_dir))
+
+
+def vw_customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = enriched_lines(spark, source_dir)
+    return views.vw_customer_behavior(marts.customer_summary(lines), views.customer_geography(lines))
+
+
+def vw_daily_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.vw_daily_analytics(enriched_lines(spark, source_dir))
+
+
+def vw_region_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.vw_region_analytics(enriched_lines(spark, source_dir))
+
+
+def vw_customer_product_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return views.vw_customer_product_breakdown(enriched_lines(spark, source_dir))
+
+
+def segment_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.segment_category_revenue(enriched_lines(spark, source_dir))
+
+
+def abc_segment_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.abc_segment_matrix(enriched_lines(spark, source_dir))
+
+
+def returns_and_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.returns_and_losses(enriched_lines(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.customer_cohort_retention(unified_lines(spark, source_dir))
+
+
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.segment_migration(stored_unified_lines(spark, source_dir))
+
+
+# --- data quality ----------------------------------------------------------
+
+def _quality_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Raw dimensions as read, and the fact after deduplication."""
+    tables = read_sales_tables(spark, source_dir).by_name()
+    tables[model.FACT] = cleanse.deduplicate_sales(tables[model.FACT])
+    return tables
+
+
+def duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_report(read_sales_tables(spark, source_dir).by_name())
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profiles(_quality_tables(spark, source_dir))
+
+
+def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_report(_quality_tables(spark, source_dir))
+
+
+def orphan_key_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_key_values(_quality_tables(spark, source_dir))
+
+
+def range_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.range_report(_dedup_fact(spark, source_dir))
+
+
+def quality_verdict(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = _quality_tables(spark, source_dir)
+    return quality.quality_verdict(quality.orphan_report(tables), quality.range_report(tables[model.FACT]))
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = read_sales_tables(spark, source_dir).by_name()
+    return quality.duplicate_dimension_keys({t: tables[t] for t in model.DIMENSIONS})
+
+
+def invalid_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = read_sales_tables(spark, source_dir)
+    return quality.invalid_sales_lines(
+        cleanse.deduplicate_sales(tables.fact), tables.product, tables.customer, tables.date
+    )

@@ -1,0 +1,342 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+
+Each constant is one self-contained statement over the raw tables registered
+as views under their own names.  It restates a job in plain window and
+CASE logic so that tests can compare the distributed Spark plan with an
+independent single-process evaluation.  Rounding to cents is done in exact
+integer arithmetic, halves away from zero, as the jobs do.
+"""
+
+from __future__ import annotations
+
+
+def r2(numerator: str, denominator: str, factor: int = 1) -> str:
+    """round(n / d * factor, 2) half away from zero; NULL if d is 0 or NULL."""
+    n = f"CAST(({numerator}) * 100 AS HUGEINT)"
+    d = f"CAST(({denominator}) * 100 AS HUGEINT)"
+    k = 100 * factor
+    return (
+        f"(CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN NULL ELSE "
+        f"CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * {k} + abs({d})) // (2 * abs({d}))) AS DOUBLE)"
+        f" / 100.0 END)"
+    )
+
+
+def pct(numerator: str, denominator: str) -> str:
+    return r2(numerator, denominator, 100)
+
+
+def mean(expr: str) -> str:
+    return (
+        f"(CAST(SUM(CAST({expr} AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(COUNT({expr}), 0))"
+    )
+
+
+FACT_DEDUP = """
+fact_dedup AS (
+    SELECT ProductKey, OrderDateKey, CustomerKey, OrderNumber,
+           OrderQuantity, List_Price, Product_Cost, Gender
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY ProductKey, OrderDateKey, CustomerKey, OrderNumber
+            ORDER BY OrderQuantity ASC NULLS LAST, List_Price ASC NULLS LAST,
+                     Product_Cost ASC NULLS LAST, Gender ASC NULLS LAST) AS rn
+        FROM factsalestable)
+    WHERE rn = 1
+)"""
+
+TITLE_COLOR = (
+    "trim(array_to_string(list_transform(string_split(lower(p.Color), ' '), "
+    "lambda w: upper(left(w, 1)) || substr(w, 2)), ' '), ' ')"
+)
+
+UNIFIED = FACT_DEDUP + f""",
+unified AS (
+    SELECT f.OrderNumber AS order_number, f.OrderDateKey AS order_date_key,
+           CAST(d.FullDateAlternateKey AS DATE) AS order_date,
+           CAST(d.CalendarYear AS INTEGER) AS order_year, d.EnglishMonthName AS order_month,
+           f.CustomerKey AS customer_key, trim(c.CustomerName, ' ') AS customer_name,
+           trim(upper(c.Gender), ' ') AS customer_gender,
+           trim(upper(c.MaritalStatus), ' ') AS customer_marital_status,
+           g.GeographyKey AS geography_key, trim(g.City, ' ') AS city,
+           trim(g.Region, ' ') AS region, trim(g.Country, ' ') AS country,
+           f.ProductKey AS product_key, trim(p.Product_Name, ' ') AS product_name,
+           {TITLE_COLOR} AS product_color,
+           trim(s.ProductSubcategoryName, ' ') AS product_subcategory,
+           trim(k.ProductCategoryName, ' ') AS product_category,
+           f.OrderQuantity AS order_quantity, f.List_Price AS list_price,
+           f.Product_Cost AS product_cost, p.StandardCost AS standard_cost,
+           p.ListPrice AS product_list_price,
+           CAST(f.OrderQuantity * f.List_Price AS DECIMAL(38,2)) AS total_sales,
+           CAST(f.OrderQuantity * f.Product_Cost AS DECIMAL(38,2)) AS total_cost,
+           CAST(f.OrderQuantity * f.List_Price - f.OrderQuantity * f.Product_Cost
+                AS DECIMAL(38,2)) AS gross_profit
+    FROM fact_dedup f
+    LEFT JOIN dimcustomertable c ON f.CustomerKey = c.CustomerKey
+    LEFT JOIN dimregiontable g ON c.GeographyKey = g.GeographyKey
+    LEFT JOIN dimdatetable d ON f.OrderDateKey = d.DateKey
+    LEFT JOIN dimproducttable p ON f.ProductKey = p.ProductKey
+    LEFT JOIN dimproductsubcategorytable s ON p.ProductSubcategoryKey = s.ProductSubcategoryKey
+    LEFT JOIN dimproductcategorytable k ON s.ProductCategoryKey = k.ProductCategoryKey
+)"""
+
+MARGIN = f"CASE WHEN total_sales > 0 THEN {pct('gross_profit', 'total_sales')} ELSE 0.0 END"
+MARKUP = f"CASE WHEN total_cost > 0 THEN {pct('total_sales - total_cost', 'total_cost')} ELSE 0.0 END"
+
+
+def _score_le(col: str, cuts: tuple) -> str:
+    return (f"CASE WHEN {col} <= {cuts[0]} THEN 5 WHEN {col} <= {cuts[1]} THEN 4 "
+            f"WHEN {col} <= {cuts[2]} THEN 3 WHEN {col} <= {cuts[3]} THEN 2 ELSE 1 END")
+
+
+def _score_ge(col: str, cuts: tuple) -> str:
+    return (f"CASE WHEN {col} >= {cuts[0]} THEN 5 WHEN {col} >= {cuts[1]} THEN 4 "
+            f"WHEN {col} >= {cuts[2]} THEN 3 WHEN {col} >= {cuts[3]} THEN 2 ELSE 1 END")
+
+
+SEGMENT = """CASE
+        WHEN rfm_score >= 13 THEN 'Champions'
+        WHEN rfm_score >= 10 AND recency_score >= 4 THEN 'Loyal Customers'
+        WHEN rfm_score >= 10 THEN 'At Risk'
+        WHEN rfm_score >= 7 AND monetary_score >= 4 THEN 'Big Spenders'
+        WHEN rfm_score >= 7 THEN 'Potential Loyalists'
+        WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'New Customers'
+        WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'Hibernating'
+        WHEN recency_score <= 2 THEN 'Lost Customers'
+        ELSE 'Occasional Buyers' END"""
+
+
+def customer_ctes(as_of: str = "(SELECT max(order_date) FROM unified)",
+                  frequency: tuple = (20, 10, 5, 2),
+                  monetary: tuple = (10000, 5000, 1000, 100)) -> str:
+    return f""",
+customer_metrics AS (
+    SELECT customer_key, COUNT(order_number) AS total_orders,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS lifetime_value,
+           CAST(SUM(order_quantity) AS BIGINT) AS total_items_purchased,
+           {mean('total_sales')} AS avg_order_value,
+           MIN(order_date) AS first_purchase_date, MAX(order_date) AS last_purchase_date,
+           CAST(datediff('day', MAX(order_date), {as_of}) AS INTEGER) AS days_since_last_purchase,
+           CAST(datediff('day', MIN(order_date), MAX(order_date)) AS INTEGER) AS customer_tenure_days
+    FROM unified GROUP BY customer_key
+),
+customer_scores AS (
+    SELECT *, recency_score + frequency_score + monetary_score AS rfm_score
+    FROM (SELECT *,
+            {_score_le('days_since_last_purchase', (30, 90, 180, 365))} AS recency_score,
+            {_score_ge('total_orders', frequency)} AS frequency_score,
+            {_score_ge('lifetime_value', monetary)} AS monetary_score
+          FROM customer_metrics)
+),
+customer_segmented AS (
+    SELECT *, {SEGMENT} AS customer_segment FROM customer_scores
+)"""
+
+
+PRODUCTS = f""",
+margin_lines AS (
+    SELECT *, {MARGIN} AS profit_margin_pct FROM unified
+),
+product_metrics AS (
+    SELECT product_key, product_name, product_category, product_subcategory,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS total_profit,
+           CAST(SUM(order_quantity) AS BIGINT) AS units_sold,
+           COUNT(order_number) AS number_of_orders,
+           {mean('profit_margin_pct')} AS avg_profit_margin_pct
+    FROM margin_lines
+    GROUP BY product_key, product_name, product_category, product_subcategory
+),
+pareto_raw AS (
+    SELECT *,
+        CAST(row_number() OVER w AS INTEGER) AS revenue_rank,
+        CAST(SUM(total_revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             AS DECIMAL(38,2)) AS cumulative_revenue,
+        SUM(total_revenue) OVER () AS grand_total
+    FROM product_metrics
+    WINDOW w AS (ORDER BY total_revenue DESC NULLS LAST, product_key ASC NULLS LAST,
+                 product_name ASC NULLS LAST, product_category ASC NULLS LAST,
+                 product_subcategory ASC NULLS LAST)
+),
+pareto AS (
+    SELECT * EXCLUDE (grand_total),
+        {pct('total_revenue', 'grand_total')} AS revenue_contribution_pct,
+        {pct('cumulative_revenue', 'grand_total')} AS cumulative_revenue_pct
+    FROM pareto_raw
+),
+abc AS (
+    SELECT *, CASE WHEN cumulative_revenue_pct <= 80 THEN 'A - High Value'
+                   WHEN cumulative_revenue_pct <= 95 THEN 'B - Medium Value'
+                   ELSE 'C - Low Value' END AS abc_classification
+    FROM pareto
+),
+product_classes AS (
+    SELECT *, CASE
+        WHEN abc_classification = 'A - High Value' AND avg_profit_margin_pct >= 30 THEN 'Star Product'
+        WHEN abc_classification = 'A - High Value' THEN 'High Volume'
+        WHEN abc_classification = 'C - Low Value' AND units_sold < 100 THEN 'Slow Mover'
+        WHEN avg_profit_margin_pct < 10 THEN 'Low Margin'
+        ELSE 'Standard' END AS performance_status
+    FROM abc
+)"""
+
+ENRICHED = UNIFIED + customer_ctes() + PRODUCTS + f""",
+featured AS (
+    SELECT u.*, {MARGIN} AS profit_margin_pct, {MARKUP} AS markup_pct,
+        CASE WHEN total_sales >= 5000 THEN 'High Value' WHEN total_sales >= 1000 THEN 'Medium Value'
+             WHEN total_sales >= 100 THEN 'Low Value' ELSE 'Micro Transaction' END AS order_value_category,
+        CAST(quarter(order_date) AS INTEGER) AS quarter,
+        CAST(month(order_date) AS INTEGER) AS month_num,
+        CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_of_week
+    FROM unified u
+),
+featured2 AS (
+    SELECT *,
+        CASE WHEN profit_margin_pct >= 40 THEN 'Highly Profitable' WHEN profit_margin_pct >= 25 THEN 'Profitable'
+             WHEN profit_margin_pct >= 10 THEN 'Moderately Profitable' WHEN profit_margin_pct > 0 THEN 'Low Profit'
+             ELSE 'Unprofitable' END AS profitability_status,
+        CASE WHEN list_price >= 1000 THEN 'Premium' WHEN list_price >= 100 THEN 'Mid-Range'
+             ELSE 'Budget' END AS price_tier,
+        coalesce(order_quantity >= 20, false) AS is_bulk_order,
+        coalesce(day_of_week IN (1, 7), false) AS is_weekend,
+        CASE WHEN month_num IN (12, 1, 2) THEN 'Winter' WHEN month_num IN (3, 4, 5) THEN 'Spring'
+             WHEN month_num IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+    FROM featured
+),
+joined AS (
+    SELECT l.*, c.total_orders, c.lifetime_value, c.avg_order_value, c.days_since_last_purchase,
+           c.customer_tenure_days, c.rfm_score, c.customer_segment,
+           p.abc_classification, p.performance_status, p.revenue_contribution_pct
+    FROM featured2 l
+    LEFT JOIN customer_segmented c ON l.customer_key = c.customer_key
+    LEFT JOIN product_classes p ON l.product_key = p.product_key
+),
+enriched AS (
+    SELECT order_number, order_date_key, order_date, order_year, order_month, customer_key,
+        customer_name, customer_gender, customer_marital_status, geography_key, city, region,
+        country, product_key, product_name, product_color, product_subcategory, product_category,
+        order_quantity, list_price, product_cost, standard_cost, product_list_price, total_sales,
+        total_cost, gross_profit, profit_margin_pct, markup_pct, order_value_category,
+        profitability_status, price_tier, is_bulk_order, quarter, month_num, day_of_week,
+        is_weekend, season, total_orders, lifetime_value, avg_order_value,
+        days_since_last_purchase, customer_tenure_days, rfm_score, customer_segment,
+        abc_classification, performance_status, revenue_contribution_pct,
+        coalesce(customer_segment IN ('At Risk', 'Hibernating', 'Lost Customers')
+                 OR performance_status = 'Slow Mover'
+                 OR profitability_status = 'Unprofitable', false) AS needs_attention,
+        coalesce(order_value_category = 'High Value'
+                 AND customer_segment IN ('Champions', 'Loyal Customers', 'Big Spenders'),
+                 false) AS high_value_transaction
+    FROM joined
+)"""
+
+LINE_KEY = "ProductKey AS product_key, OrderDateKey AS order_date_key, CustomerKey AS customer_key, OrderNumber AS order_number"
+
+FACT_LINES = FACT_DEDUP + f""",
+fact_lines AS (
+    SELECT {LINE_KEY}, OrderQuantity AS order_quantity, List_Price AS list_price,
+           CAST(OrderQuantity * List_Price AS DECIMAL(38,2)) AS total_sales,
+           CAST(OrderQuantity * Product_Cost AS DECIMAL(38,2)) AS total_cost,
+           CAST(OrderQuantity * List_Price - OrderQuantity * Product_Cost AS DECIMAL(38,2)) AS gross_profit
+    FROM fact_dedup
+)"""
+
+DEDUPLICATE_SALES = "WITH " + FACT_DEDUP + " SELECT * FROM fact_dedup"
+
+FILL_MISSING_GENDER = "WITH " + FACT_DEDUP + """
+SELECT ProductKey, OrderDateKey, CustomerKey, OrderNumber, OrderQuantity, List_Price, Product_Cost,
+       coalesce(Gender, 'Unknown') AS Gender
+FROM fact_dedup"""
+
+PROFITABILITY_METRICS = "WITH " + FACT_LINES + f"""
+SELECT product_key, order_date_key, customer_key, order_number, total_sales, total_cost, gross_profit,
+       {MARGIN} AS profit_margin_pct, {MARKUP} AS markup_pct
+FROM fact_lines"""
+
+ORDER_VALUE_CATEGORY = "WITH " + FACT_LINES + """
+SELECT product_key, order_date_key, customer_key, order_number, total_sales,
+       CASE WHEN total_sales >= 5000 THEN 'High Value' WHEN total_sales >= 1000 THEN 'Medium Value'
+            WHEN total_sales >= 100 THEN 'Low Value' ELSE 'Micro Transaction' END AS order_value_category
+FROM fact_lines"""
+
+PROFITABILITY_STATUS = "WITH " + FACT_LINES + f""",
+m AS (SELECT *, {MARGIN} AS profit_margin_pct FROM fact_lines)
+SELECT product_key, order_date_key, customer_key, order_number, profit_margin_pct,
+       CASE WHEN profit_margin_pct >= 40 THEN 'Highly Profitable' WHEN profit_margin_pct >= 25 THEN 'Profitable'
+            WHEN profit_margin_pct >= 10 THEN 'Moderately Profitable' WHEN profit_margin_pct > 0 THEN 'Low Profit'
+            ELSE 'Unprofitable' END AS profitability_status
+FROM m"""
+
+PRICE_TIER = "WITH " + FACT_LINES + """
+SELECT product_key, order_date_key, customer_key, order_number, list_price,
+       CASE WHEN list_price >= 1000 THEN 'Premium' WHEN list_price >= 100 THEN 'Mid-Range'
+            ELSE 'Budget' END AS price_tier
+FROM fact_lines"""
+
+BULK_ORDER_FLAG = "WITH " + FACT_LINES + """
+SELECT product_key, order_date_key, customer_key, order_number, order_quantity,
+       coalesce(order_quantity >= 20, false) AS is_bulk_order
+FROM fact_lines"""
+
+DATED_FACT = FACT_DEDUP + f""",
+dated AS (
+    SELECT {LINE_KEY}, CAST(d.FullDateAlternateKey AS DATE) AS order_date
+    FROM fact_dedup f LEFT JOIN dimdatetable d ON f.OrderDateKey = d.DateKey
+)"""
+
+CALENDAR_FEATURES = "WITH " + DATED_FACT + """
+SELECT product_key, order_date_key, customer_key, order_number, order_date,
+       CAST(quarter(order_date) AS INTEGER) AS quarter, CAST(month(order_date) AS INTEGER) AS month_num,
+       CAST(dayofweek(order_date) + 1 AS INTEGER) AS day_of_week,
+       coalesce(dayofweek(order_date) IN (0, 6), false) AS is_weekend
+FROM dated"""
+
+SEASON = "WITH " + DATED_FACT + """
+SELECT product_key, order_date_key, customer_key, order_number,
+       CAST(month(order_date) AS INTEGER) AS month_num,
+       CASE WHEN month(order_date) IN (12, 1, 2) THEN 'Winter' WHEN month(order_date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(order_date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+FROM dated"""
+
+STANDARDIZE_CUSTOMERS = """
+SELECT CustomerKey, GeographyKey, trim(CustomerName, ' ') AS CustomerName,
+       trim(upper(Gender), ' ') AS Gender, trim(upper(MaritalStatus), ' ') AS MaritalStatus
+FROM dimcustomertable"""
+
+STANDARDIZE_GEOGRAPHY = """
+SELECT GeographyKey, trim(City, ' ') AS City, trim(Region, ' ') AS Region, trim(Country, ' ') AS Country
+FROM dimregiontable"""
+
+STANDARDIZE_PRODUCTS = f"""
+SELECT ProductKey, ProductSubcategoryKey, trim(Product_Name, ' ') AS Product_Name,
+       {TITLE_COLOR} AS Color, StandardCost, ListPrice
+FROM dimproducttable p"""
+
+UNIFY_SALES = "WITH " + UNIFIED + " SELECT * FROM unified"
+
+ENRICH_SALES = "WITH " + ENRICHED + " SELECT * FROM enriched"
+
+CUSTOMER_METRICS = "WITH " + UNIFIED + customer_ctes() + " SELECT * FROM customer_metrics"
+
+RFM_SCORES = "WITH " + UNIFIED + customer_ctes() + """
+SELECT customer_key, recency_score, frequency_score, monetary_score, rfm_score FROM customer_scores"""
+
+CUSTOMER_SEGMENTS = "WITH " + UNIFIED + customer_ctes() + """
+SELECT customer_key, rfm_score, customer_segment FROM customer_segmented"""
+
+PRODUCT_METRICS = "WITH " + UNIFIED + PRODUCTS + " SELECT * FROM product_metrics"
+
+REVENUE_PARETO = "WITH " + UNIFIED + PRODUCTS + """
+SELECT product_key, product_name, product_category, product_subcategory, total_revenue, revenue_rank,
+       cumulative_revenue, revenue_contribution_pct, cumulative_revenue_pct
+FROM pareto"""
+
+ABC_CLASSIFICATION = "WITH " + UNIFIED + PRODUCTS + """
+SELECT product_key, product_name, product_category, product_subcategory, cumulative_revenue_pct,
+       abc_classification
+FROM abc"""
+
+PERFORMANCE_STATUS = "WITH " + UNIFIED + PRODUCTS + """
+SELECT product_key, product_name, product_category, product_subcategory, abc_classification,
+       avg_profit_margin_pct, units_sold, performance_status
+FROM product_classes"""
