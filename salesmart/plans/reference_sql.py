@@ -340,3 +340,499 @@ PERFORMANCE_STATUS = "WITH " + UNIFIED + PRODUCTS + """
 SELECT product_key, product_name, product_category, product_subcategory, abc_classification,
        avg_profit_margin_pct, units_sold, performance_status
 FROM product_classes"""
+
+W = "WITH " + ENRICHED
+
+ABC_DISTRIBUTION = "WITH " + UNIFIED + PRODUCTS + """
+SELECT abc_classification, COUNT(*) AS product_count,
+       CAST(SUM(total_revenue) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(SUM(CAST(revenue_contribution_pct AS DECIMAL(38,2))) AS DOUBLE) AS revenue_pct
+FROM product_classes GROUP BY abc_classification"""
+
+SEGMENT_DISTRIBUTION = "WITH " + UNIFIED + customer_ctes() + """
+SELECT customer_segment, COUNT(*) AS count FROM customer_segmented GROUP BY customer_segment"""
+
+TOP_PRODUCTS_BY_REVENUE = "WITH " + UNIFIED + PRODUCTS + """
+SELECT * FROM product_metrics
+ORDER BY total_revenue DESC NULLS LAST, product_key ASC NULLS LAST, product_name ASC NULLS LAST,
+         product_category ASC NULLS LAST, product_subcategory ASC NULLS LAST
+LIMIT 10"""
+
+SEASONAL_SALES = "WITH " + UNIFIED + """
+SELECT product_category,
+       CASE WHEN month(order_date) IN (12, 1, 2) THEN 'Winter' WHEN month(order_date) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(order_date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season,
+       CAST(SUM(total_sales) AS DECIMAL(38,2)) AS season_sales, COUNT(order_number) AS order_count
+FROM unified GROUP BY 1, 2"""
+
+YOY_GROWTH = "WITH " + UNIFIED + f""",
+yearly AS (
+    SELECT product_category, order_year, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS yearly_sales
+    FROM unified GROUP BY product_category, order_year
+),
+prev AS (
+    SELECT *, lag(yearly_sales) OVER (PARTITION BY product_category ORDER BY order_year ASC NULLS FIRST)
+              AS previous_year_sales
+    FROM yearly
+)
+SELECT product_category, order_year, yearly_sales, previous_year_sales,
+       {pct('yearly_sales - previous_year_sales', 'previous_year_sales')} AS yoy_growth_pct
+FROM prev"""
+
+BUSINESS_FLAGS = W + """
+SELECT product_key, order_date_key, customer_key, order_number, customer_segment, performance_status,
+       profitability_status, order_value_category, needs_attention, high_value_transaction
+FROM enriched"""
+
+CUSTOMER_GEOGRAPHY = W + """
+SELECT customer_key, max(country) AS country, max(region) AS region, max(city) AS city
+FROM enriched GROUP BY customer_key"""
+
+
+def _distinct_keeping_null(cond: str, key: str) -> str:
+    return (f"(COUNT(DISTINCT CASE WHEN {cond} THEN {key} END) + "
+            f"coalesce(MAX(CASE WHEN ({cond}) AND {key} IS NULL THEN 1 ELSE 0 END), 0))")
+
+
+KPI_COLUMNS = f"""
+       CAST(SUM(total_sales) AS DECIMAL(38,2)) AS total_revenue,
+       CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS total_profit,
+       {mean('profit_margin_pct')} AS avg_margin,
+       {_distinct_keeping_null('true', 'customer_key')} AS total_customers,
+       COUNT(*) AS total_orders,
+       CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE CAST(SUM(total_sales) AS DOUBLE) / COUNT(*) END AS avg_order_value"""
+
+ACTION_COLUMNS = f"""
+       {_distinct_keeping_null("customer_segment IN ('At Risk', 'Hibernating', 'Lost Customers')", 'customer_key')} AS at_risk_customers,
+       {_distinct_keeping_null("performance_status = 'Slow Mover'", 'product_key')} AS slow_moving_products,
+       COUNT(*) FILTER (WHERE profitability_status = 'Unprofitable') AS unprofitable_orders"""
+
+OPPORTUNITY_COLUMNS = f"""
+       {_distinct_keeping_null("customer_segment = 'Champions'", 'customer_key')} AS champions,
+       {_distinct_keeping_null("performance_status = 'Star Product'", 'product_key')} AS star_products,
+       COUNT(*) FILTER (WHERE high_value_transaction) AS high_value_trans"""
+
+HEADLINE_KPIS = W + f" SELECT {KPI_COLUMNS} FROM enriched"
+PRIORITY_ACTIONS = W + f" SELECT {ACTION_COLUMNS} FROM enriched"
+TOP_OPPORTUNITIES = W + f" SELECT {OPPORTUNITY_COLUMNS} FROM enriched"
+INSIGHT_REPORT = W + f" SELECT {KPI_COLUMNS}, {ACTION_COLUMNS}, {OPPORTUNITY_COLUMNS} FROM enriched"
+
+SEGMENT_PERFORMANCE = W + f""",
+seg AS (
+    SELECT customer_segment, COUNT(DISTINCT customer_key) AS customer_count,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS segment_revenue,
+           {mean('lifetime_value')} AS avg_lifetime_value,
+           CAST(SUM(rfm_score) AS DOUBLE) / NULLIF(COUNT(rfm_score), 0) AS avg_rfm_score
+    FROM enriched GROUP BY customer_segment
+),
+tot AS (SELECT *, SUM(segment_revenue) OVER () AS all_revenue FROM seg)
+SELECT customer_segment, customer_count, segment_revenue, avg_lifetime_value, avg_rfm_score,
+       {pct('segment_revenue', 'all_revenue')} AS revenue_pct
+FROM tot"""
+
+CATEGORY_PERFORMANCE = W + f""",
+cat AS (
+    SELECT product_category, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS category_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS category_profit,
+           {mean('profit_margin_pct')} AS avg_margin_pct,
+           CAST(SUM(order_quantity) AS BIGINT) AS units_sold
+    FROM enriched GROUP BY product_category
+),
+tot AS (SELECT *, SUM(category_revenue) OVER () AS all_revenue FROM cat)
+SELECT product_category, category_revenue, category_profit, avg_margin_pct, units_sold,
+       {pct('category_revenue', 'all_revenue')} AS revenue_pct
+FROM tot"""
+
+TOP_CITIES = W + """
+SELECT city, region, country, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS city_revenue,
+       COUNT(order_number) AS order_count
+FROM enriched GROUP BY city, region, country
+ORDER BY city_revenue DESC NULLS LAST, city ASC NULLS LAST, region ASC NULLS LAST, country ASC NULLS LAST
+LIMIT 10"""
+
+MARTS = f""",
+customer_summary AS (
+    SELECT customer_key, customer_name, customer_gender, customer_marital_status, customer_segment,
+           COUNT(order_number) AS total_orders,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS lifetime_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS lifetime_profit,
+           {mean('total_sales')} AS avg_order_value,
+           {mean('profit_margin_pct')} AS avg_profit_margin,
+           CAST(SUM(order_quantity) AS BIGINT) AS total_items_purchased,
+           MAX(order_date) AS last_purchase_date, MIN(order_date) AS first_purchase_date,
+           COUNT(DISTINCT product_category) AS product_categories_purchased,
+           COUNT(*) FILTER (WHERE high_value_transaction) AS high_value_orders,
+           CAST(datediff('day', MIN(order_date), MAX(order_date)) AS INTEGER) AS customer_tenure_days
+    FROM enriched
+    GROUP BY customer_key, customer_name, customer_gender, customer_marital_status, customer_segment
+),
+product_summary AS (
+    SELECT product_key, product_name, product_category, product_subcategory, product_color,
+           abc_classification, performance_status,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS total_profit,
+           {mean('profit_margin_pct')} AS avg_profit_margin,
+           CAST(SUM(order_quantity) AS BIGINT) AS units_sold,
+           COUNT(order_number) AS number_of_orders,
+           COUNT(DISTINCT customer_key) AS unique_customers,
+           {mean('list_price')} AS avg_selling_price,
+           MAX(order_date) AS last_sale_date
+    FROM enriched
+    GROUP BY product_key, product_name, product_category, product_subcategory, product_color,
+             abc_classification, performance_status
+),
+monthly AS (
+    SELECT order_year, order_month, month_num, quarter, season, product_category,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS monthly_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS monthly_profit,
+           {mean('profit_margin_pct')} AS avg_profit_margin,
+           CAST(SUM(order_quantity) AS BIGINT) AS units_sold,
+           COUNT(order_number) AS total_orders,
+           COUNT(DISTINCT customer_key) AS unique_customers,
+           {mean('total_sales')} AS avg_order_value
+    FROM enriched GROUP BY order_year, order_month, month_num, quarter, season, product_category
+),
+monthly_prev AS (
+    SELECT *, lag(monthly_revenue) OVER (PARTITION BY product_category
+               ORDER BY order_year ASC NULLS FIRST, month_num ASC NULLS FIRST) AS previous_month_revenue
+    FROM monthly
+),
+monthly_summary AS (
+    SELECT *, {pct('monthly_revenue - previous_month_revenue', 'previous_month_revenue')} AS mom_growth_pct
+    FROM monthly_prev
+),
+regional_summary AS (
+    SELECT country, region, city, product_category,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS regional_revenue,
+           CAST(SUM(gross_profit) AS DECIMAL(38,2)) AS regional_profit,
+           {mean('profit_margin_pct')} AS avg_profit_margin,
+           CAST(SUM(order_quantity) AS BIGINT) AS units_sold,
+           COUNT(order_number) AS total_orders,
+           COUNT(DISTINCT customer_key) AS unique_customers,
+           {mean('total_sales')} AS avg_order_value
+    FROM enriched GROUP BY country, region, city, product_category
+)"""
+
+WM = W + MARTS
+
+CUSTOMER_SUMMARY = WM + " SELECT * FROM customer_summary"
+PRODUCT_SUMMARY = WM + " SELECT * FROM product_summary"
+MONTHLY_SALES_SUMMARY = WM + " SELECT * FROM monthly_summary"
+REGIONAL_SUMMARY = WM + " SELECT * FROM regional_summary"
+
+TOP_CUSTOMERS_BY_REVENUE = WM + """
+SELECT * FROM customer_summary
+ORDER BY lifetime_revenue DESC NULLS LAST, customer_key ASC NULLS LAST, customer_name ASC NULLS LAST,
+         customer_gender ASC NULLS LAST, customer_marital_status ASC NULLS LAST,
+         customer_segment ASC NULLS LAST
+LIMIT 10"""
+
+TOP_PRODUCT_MARTS_BY_REVENUE = WM + """
+SELECT * FROM product_summary
+ORDER BY total_revenue DESC NULLS LAST, product_key ASC NULLS LAST, product_name ASC NULLS LAST,
+         product_category ASC NULLS LAST, product_subcategory ASC NULLS LAST,
+         product_color ASC NULLS LAST, abc_classification ASC NULLS LAST,
+         performance_status ASC NULLS LAST
+LIMIT 10"""
+
+TOP_REGIONAL_GROUPS = WM + """
+SELECT * FROM regional_summary
+ORDER BY regional_revenue DESC NULLS LAST, country ASC NULLS LAST, region ASC NULLS LAST,
+         city ASC NULLS LAST, product_category ASC NULLS LAST
+LIMIT 10"""
+
+LATEST_MONTHS = WM + """
+SELECT * FROM monthly_summary
+ORDER BY order_year DESC NULLS LAST, month_num DESC NULLS LAST, product_category ASC NULLS LAST
+LIMIT 10"""
+
+VW_PRODUCT_PERFORMANCE = WM + f""",
+t AS (
+    SELECT *, SUM(total_revenue) OVER () AS all_revenue,
+           row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_key ASC NULLS LAST,
+               product_name ASC NULLS LAST, product_category ASC NULLS LAST,
+               product_subcategory ASC NULLS LAST, product_color ASC NULLS LAST,
+               abc_classification ASC NULLS LAST, performance_status ASC NULLS LAST) AS rn
+    FROM product_summary
+)
+SELECT product_key, product_name, product_category, product_subcategory, product_color,
+       abc_classification, performance_status,
+       coalesce(total_revenue, 0) AS total_revenue, coalesce(total_profit, 0) AS total_profit,
+       coalesce(avg_profit_margin, 0.0) AS avg_profit_margin_pct,
+       coalesce(units_sold, 0) AS total_quantity_sold, coalesce(number_of_orders, 0) AS number_of_orders,
+       coalesce(unique_customers, 0) AS unique_customers,
+       coalesce(avg_selling_price, 0.0) AS avg_selling_price,
+       {r2('total_revenue', 'number_of_orders')} AS avg_order_value,
+       {pct('total_revenue', 'all_revenue')} AS revenue_contribution_pct,
+       CAST(rn AS INTEGER) AS product_rank_by_revenue, last_sale_date
+FROM t"""
+
+VW_CUSTOMER_BEHAVIOR = WM + f""",
+geo AS (
+    SELECT customer_key, max(country) AS country, max(region) AS region, max(city) AS city
+    FROM enriched GROUP BY customer_key
+),
+t AS (
+    SELECT s.*, g.country, g.region, g.city, SUM(s.lifetime_revenue) OVER () AS all_revenue,
+           row_number() OVER (ORDER BY s.lifetime_revenue DESC NULLS LAST, s.customer_key ASC NULLS LAST,
+               s.customer_name ASC NULLS LAST, s.customer_gender ASC NULLS LAST,
+               s.customer_marital_status ASC NULLS LAST, s.customer_segment ASC NULLS LAST) AS rn
+    FROM customer_summary s LEFT JOIN geo g ON s.customer_key = g.customer_key
+)
+SELECT customer_key, customer_name, customer_gender, customer_marital_status, customer_segment,
+       country, region, city,
+       coalesce(total_orders, 0) AS total_orders, coalesce(lifetime_revenue, 0) AS total_revenue,
+       coalesce(lifetime_profit, 0) AS total_profit, coalesce(avg_order_value, 0.0) AS avg_order_value,
+       coalesce(avg_profit_margin, 0.0) AS avg_profit_margin_pct,
+       coalesce(total_items_purchased, 0) AS total_quantity_purchased,
+       coalesce(product_categories_purchased, 0) AS product_categories_purchased,
+       coalesce(high_value_orders, 0) AS high_value_orders,
+       first_purchase_date, last_purchase_date,
+       coalesce(customer_tenure_days, 0) AS customer_tenure_days,
+       coalesce(total_orders > 1, false) AS is_repeat_customer,
+       {r2('total_orders', 'customer_tenure_days', 30)} AS purchase_frequency_per_month,
+       {pct('lifetime_revenue', 'all_revenue')} AS customer_revenue_contribution_pct,
+       CAST(rn AS INTEGER) AS customer_rank_by_revenue
+FROM t"""
+
+VW_DAILY_ANALYTICS = W + f""",
+d AS (
+    SELECT order_date, max(day_of_week) AS day_of_week, max(is_weekend) AS is_weekend,
+           max(order_month) AS order_month, max(month_num) AS month_num, max(quarter) AS quarter,
+           max(order_year) AS order_year, max(season) AS season,
+           CAST(coalesce(SUM(total_sales), 0) AS DECIMAL(38,2)) AS daily_revenue,
+           CAST(coalesce(SUM(gross_profit), 0) AS DECIMAL(38,2)) AS daily_profit,
+           COUNT(DISTINCT order_number) AS number_of_orders,
+           COUNT(DISTINCT customer_key) AS number_of_customers,
+           CAST(coalesce(SUM(order_quantity), 0) AS BIGINT) AS quantity_sold
+    FROM enriched GROUP BY order_date
+),
+p AS (SELECT *, lag(daily_revenue) OVER (ORDER BY order_date ASC NULLS FIRST) AS previous_day_revenue FROM d)
+SELECT order_date, strftime(order_date, '%A') AS day_name, day_of_week, is_weekend, order_month,
+       month_num, quarter, order_year, season, daily_revenue, daily_profit,
+       {pct('daily_profit', 'daily_revenue')} AS profit_margin_pct,
+       number_of_orders, number_of_customers, quantity_sold,
+       {r2('daily_revenue', 'number_of_orders')} AS avg_order_value,
+       {r2('quantity_sold', 'number_of_orders')} AS avg_items_per_order,
+       previous_day_revenue,
+       {pct('daily_revenue - previous_day_revenue', 'previous_day_revenue')} AS revenue_growth_pct
+FROM p"""
+
+VW_REGION_ANALYTICS = W + f""",
+g AS (
+    SELECT country, region, city,
+           CAST(coalesce(SUM(total_sales), 0) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(coalesce(SUM(gross_profit), 0) AS DECIMAL(38,2)) AS total_profit,
+           COUNT(DISTINCT order_number) AS total_orders,
+           COUNT(DISTINCT customer_key) AS total_customers,
+           CAST(coalesce(SUM(order_quantity), 0) AS BIGINT) AS quantity_sold
+    FROM enriched GROUP BY country, region, city
+),
+t AS (
+    SELECT *, SUM(total_revenue) OVER () AS all_revenue,
+           row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, country ASC NULLS LAST,
+                              region ASC NULLS LAST, city ASC NULLS LAST) AS rn
+    FROM g
+)
+SELECT coalesce(country, 'Unknown') AS country, coalesce(region, 'Unknown') AS region,
+       coalesce(city, 'Unknown') AS city, total_revenue, total_profit,
+       {pct('total_profit', 'total_revenue')} AS profit_margin_pct,
+       total_orders, total_customers, quantity_sold,
+       {r2('total_revenue', 'total_orders')} AS avg_order_value,
+       {r2('total_revenue', 'total_customers')} AS revenue_per_customer,
+       {pct('total_revenue', 'all_revenue')} AS revenue_contribution_pct,
+       CAST(rn AS INTEGER) AS regional_rank_by_revenue
+FROM t"""
+
+VW_CUSTOMER_PRODUCT_BREAKDOWN = W + f""",
+g AS (
+    SELECT customer_key, product_key, max(customer_name) AS customer_name,
+           max(customer_segment) AS customer_segment, max(region) AS region, max(country) AS country,
+           max(product_name) AS product_name, max(product_category) AS product_category,
+           max(product_subcategory) AS product_subcategory,
+           CAST(coalesce(SUM(total_sales), 0) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(coalesce(SUM(order_quantity), 0) AS BIGINT) AS total_quantity_purchased,
+           CAST(coalesce(SUM(gross_profit), 0) AS DECIMAL(38,2)) AS total_profit,
+           COUNT(DISTINCT order_number) AS number_of_orders
+    FROM enriched GROUP BY customer_key, product_key
+),
+t AS (
+    SELECT *, SUM(total_revenue) OVER (PARTITION BY customer_key) AS customer_revenue,
+           SUM(total_revenue) OVER (PARTITION BY product_key) AS product_revenue,
+           row_number() OVER (PARTITION BY customer_key
+                              ORDER BY total_revenue DESC NULLS LAST, product_key ASC NULLS LAST) AS rc,
+           row_number() OVER (PARTITION BY product_key
+                              ORDER BY total_revenue DESC NULLS LAST, customer_key ASC NULLS LAST) AS rp
+    FROM g
+)
+SELECT customer_key, customer_name, customer_segment, region, country, product_key, product_name,
+       product_category, product_subcategory, total_revenue, total_quantity_purchased, total_profit,
+       number_of_orders,
+       {r2('total_revenue', 'number_of_orders')} AS avg_order_value,
+       {r2('total_quantity_purchased', 'number_of_orders')} AS avg_quantity_per_order,
+       {pct('total_revenue', 'customer_revenue')} AS customer_product_revenue_contribution_pct,
+       {pct('total_revenue', 'product_revenue')} AS product_revenue_contribution_pct,
+       CAST(rc AS INTEGER) AS product_rank_for_customer, CAST(rp AS INTEGER) AS customer_rank_for_product
+FROM t"""
+
+SEGMENT_CATEGORY_REVENUE = W + f""",
+g AS (
+    SELECT customer_segment, product_category, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS revenue,
+           COUNT(DISTINCT customer_key) AS customers, COUNT(*) AS lines
+    FROM enriched GROUP BY customer_segment, product_category
+),
+t AS (SELECT *, SUM(revenue) OVER (PARTITION BY customer_segment) AS seg_revenue FROM g)
+SELECT customer_segment, product_category, revenue, customers, lines,
+       {pct('revenue', 'seg_revenue')} AS share_of_segment_pct
+FROM t"""
+
+ABC_SEGMENT_MATRIX = W + f""",
+g AS (
+    SELECT customer_segment, abc_classification, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS revenue,
+           COUNT(*) AS lines, COUNT(DISTINCT customer_key) AS customers,
+           COUNT(DISTINCT product_key) AS products
+    FROM enriched GROUP BY customer_segment, abc_classification
+),
+t AS (SELECT *, (SELECT SUM(total_sales) FROM enriched) AS all_revenue FROM g)
+SELECT customer_segment, abc_classification, revenue, lines, customers, products,
+       {pct('revenue', 'all_revenue')} AS share_of_total_pct
+FROM t"""
+
+RETURNS_AND_LOSSES = W + """
+SELECT product_category,
+       COUNT(*) FILTER (WHERE order_quantity < 0) AS return_lines,
+       CAST(coalesce(SUM(total_sales) FILTER (WHERE order_quantity < 0), 0) AS DECIMAL(38,2)) AS return_value,
+       COUNT(*) FILTER (WHERE gross_profit < 0) AS loss_lines,
+       CAST(coalesce(SUM(gross_profit) FILTER (WHERE gross_profit < 0), 0) AS DECIMAL(38,2)) AS loss_amount
+FROM enriched GROUP BY product_category"""
+
+CUSTOMER_COHORT_RETENTION = "WITH " + UNIFIED + f""",
+l AS (SELECT customer_key, order_date FROM unified WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_key, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS cohort_month FROM l GROUP BY customer_key),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month),
+a AS (
+    SELECT c.cohort_month,
+           CAST(12 * (year(l.order_date) - year(c.cohort_month)) + (month(l.order_date) - month(c.cohort_month)) AS INTEGER) AS months_since,
+           COUNT(DISTINCT l.customer_key) AS active_customers
+    FROM l JOIN c USING (customer_key) GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.months_since, s.cohort_size, a.active_customers,
+       {pct('a.active_customers', 's.cohort_size')} AS retention_pct
+FROM a JOIN s USING (cohort_month)"""
+
+SEGMENT_MIGRATION = "WITH " + UNIFIED + f""",
+l AS (SELECT * FROM unified WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+years AS (SELECT range AS y FROM range((SELECT min(year(order_date)) FROM l),
+                                       (SELECT max(year(order_date)) FROM l) + 1)),
+snap AS (
+    SELECT y, customer_key, COUNT(order_number) AS total_orders,
+           CAST(SUM(total_sales) AS DECIMAL(38,2)) AS lifetime_value,
+           CAST(datediff('day', MAX(order_date), make_date(CAST(y AS BIGINT), 12, 31)) AS INTEGER) AS days_since_last_purchase
+    FROM years JOIN l ON l.order_date <= make_date(CAST(y AS BIGINT), 12, 31)
+    GROUP BY y, customer_key
+),
+sc AS (
+    SELECT *, recency_score + frequency_score + monetary_score AS rfm_score FROM (
+        SELECT *, {_score_le('days_since_last_purchase', (30, 90, 180, 365))} AS recency_score,
+                  {_score_ge('total_orders', (20, 10, 5, 2))} AS frequency_score,
+                  {_score_ge('lifetime_value', (10000, 5000, 1000, 100))} AS monetary_score
+        FROM snap)
+),
+seg AS (SELECT y, customer_key, {SEGMENT} AS customer_segment FROM sc)
+SELECT CAST(cur.y AS INTEGER) AS year, prev.customer_segment AS from_segment,
+       cur.customer_segment AS to_segment, COUNT(*) AS customers
+FROM seg cur LEFT JOIN seg prev ON prev.customer_key = cur.customer_key AND prev.y = cur.y - 1
+WHERE cur.y > (SELECT min(y) FROM years)
+GROUP BY 1, 2, 3"""
+
+_DIMS = (("dimcustomertable", "CustomerKey"), ("dimdatetable", "DateKey"),
+         ("dimregiontable", "GeographyKey"), ("dimproducttable", "ProductKey"),
+         ("dimproductsubcategorytable", "ProductSubcategoryKey"),
+         ("dimproductcategorytable", "ProductCategoryKey"))
+
+_KEYS_BY_TABLE = (("factsalestable", "ProductKey, OrderDateKey, CustomerKey, OrderNumber"),) + _DIMS
+
+DUPLICATE_REPORT = " UNION ALL ".join(
+    f"""SELECT table_name, total_rows, distinct_keys, total_rows - distinct_keys AS duplicates
+        FROM (SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS total_rows,
+                     (SELECT COUNT(*) FROM (SELECT DISTINCT {k} FROM {t})) AS distinct_keys)"""
+    for t, k in _KEYS_BY_TABLE
+)
+
+_COLUMNS = {
+    "factsalestable": ("ProductKey", "OrderDateKey", "CustomerKey", "OrderNumber", "OrderQuantity",
+                       "List_Price", "Product_Cost", "Gender"),
+    "dimcustomertable": ("CustomerKey", "GeographyKey", "CustomerName", "Gender", "MaritalStatus"),
+    "dimdatetable": ("DateKey", "FullDateAlternateKey", "CalendarYear", "EnglishMonthName"),
+    "dimregiontable": ("GeographyKey", "City", "Region", "Country"),
+    "dimproducttable": ("ProductKey", "ProductSubcategoryKey", "Product_Name", "Color", "StandardCost",
+                        "ListPrice"),
+    "dimproductsubcategorytable": ("ProductSubcategoryKey", "ProductCategoryKey", "ProductSubcategoryName"),
+    "dimproductcategorytable": ("ProductCategoryKey", "ProductCategoryName"),
+}
+
+NULL_PROFILE = "WITH " + FACT_DEDUP + " SELECT * FROM (" + " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) - COUNT({c}) AS null_count,
+       (CAST(COUNT(*) - COUNT({c}) AS DOUBLE) / COUNT(*)) * 100 AS null_pct
+       FROM {'fact_dedup' if t == 'factsalestable' else t}"""
+    for t, cols in _COLUMNS.items() for c in cols
+) + ") WHERE null_count > 0"
+
+_CHECKS = (
+    ("fact_product", "fact_dedup", "ProductKey", "dimproducttable", "ProductKey"),
+    ("fact_customer", "fact_dedup", "CustomerKey", "dimcustomertable", "CustomerKey"),
+    ("fact_date", "fact_dedup", "OrderDateKey", "dimdatetable", "DateKey"),
+    ("customer_geography", "dimcustomertable", "GeographyKey", "dimregiontable", "GeographyKey"),
+    ("product_subcategory", "dimproducttable", "ProductSubcategoryKey", "dimproductsubcategorytable",
+     "ProductSubcategoryKey"),
+)
+
+_ORPHAN_VALUES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS check_name, CAST(c.{cc} AS BIGINT) AS key_value, COUNT(*) AS child_rows
+        FROM {child} c WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pc} = c.{cc})
+        GROUP BY c.{cc}"""
+    for name, child, cc, parent, pc in _CHECKS
+)
+
+ORPHAN_KEY_VALUES = "WITH " + FACT_DEDUP + " " + _ORPHAN_VALUES
+
+ORPHAN_REPORT = "WITH " + FACT_DEDUP + f""", v AS ({_ORPHAN_VALUES}),
+names AS (SELECT * FROM (VALUES ('fact_product'), ('fact_customer'), ('fact_date'),
+                               ('customer_geography'), ('product_subcategory')) AS t(check_name))
+SELECT n.check_name, COUNT(v.check_name) AS orphan_keys
+FROM names n LEFT JOIN v ON n.check_name = v.check_name GROUP BY n.check_name"""
+
+RANGE_REPORT = "WITH " + FACT_DEDUP + """
+SELECT COUNT(*) FILTER (WHERE OrderQuantity < 0) AS negative_quantity,
+       COUNT(*) FILTER (WHERE List_Price < 0) AS negative_list_price,
+       COUNT(*) FILTER (WHERE Product_Cost < 0) AS negative_product_cost
+FROM fact_dedup"""
+
+QUALITY_VERDICT = "WITH " + FACT_DEDUP + f""", v AS ({_ORPHAN_VALUES})
+SELECT (SELECT COUNT(*) FROM v) = 0 AS referential_integrity_ok,
+       (SELECT COUNT(*) FROM fact_dedup WHERE OrderQuantity < 0 OR List_Price < 0 OR Product_Cost < 0) = 0
+           AS ranges_ok"""
+
+DUPLICATE_DIMENSION_KEYS = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST(c.k AS BIGINT) AS key_value, c.copies, v.versions
+        FROM (SELECT {k} AS k, COUNT(*) AS copies FROM {t} GROUP BY {k} HAVING COUNT(*) > 1) c
+        JOIN (SELECT {k} AS k, COUNT(*) AS versions FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k}) v
+          ON c.k IS NOT DISTINCT FROM v.k"""
+    for t, k in _DIMS
+)
+
+INVALID_SALES_LINES = "WITH " + FACT_DEDUP + """,
+f AS (
+    SELECT ProductKey, OrderDateKey, CustomerKey, OrderNumber,
+        (ProductKey IS NULL OR OrderDateKey IS NULL OR CustomerKey IS NULL OR OrderNumber IS NULL) AS missing_key,
+        (ProductKey IS NOT NULL AND ProductKey NOT IN (SELECT ProductKey FROM dimproducttable WHERE ProductKey IS NOT NULL)) AS orphan_product,
+        (CustomerKey IS NOT NULL AND CustomerKey NOT IN (SELECT CustomerKey FROM dimcustomertable WHERE CustomerKey IS NOT NULL)) AS orphan_customer,
+        (OrderDateKey IS NOT NULL AND OrderDateKey NOT IN (SELECT DateKey FROM dimdatetable WHERE DateKey IS NOT NULL)) AS orphan_date,
+        coalesce(OrderQuantity < 0, false) AS negative_quantity,
+        coalesce(List_Price < 0, false) AS negative_price,
+        coalesce(Product_Cost < 0, false) AS negative_cost
+    FROM fact_dedup
+)
+SELECT * FROM f
+WHERE missing_key OR orphan_product OR orphan_customer OR orphan_date OR negative_quantity
+      OR negative_price OR negative_cost"""
