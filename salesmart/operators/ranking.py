@@ -4,8 +4,9 @@ A plain `row_number()` or running sum over an unpartitioned window moves
 every row to a single task.  Instead the rows are range-partitioned and
 sorted by the full ordering (Spark samples the composite key, so a value
 shared by many rows is still split across tasks), the sorted result is
-checkpointed so that partition numbers are fixed, and each row's position
-is the count of rows in earlier partitions plus its position in its own.
+written once with its partition number and position so that they are fixed,
+and each row's rank is the count of rows in earlier partitions plus its
+position in its own.
 Only one row per partition travels to the executors as a broadcast.
 """
 
@@ -14,15 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import materialize
 
 
 def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
     )
-    return ordered.checkpoint(eager=True)
+    return materialize(ordered, "ranked")
 
 
 def ordered_rank(

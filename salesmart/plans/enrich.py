@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import customers, features, products
 from salesmart.operators.unify import UNIFIED_COLUMNS
 from salesmart.rules import DEFAULT_RULES, Rules
-from salesmart.session import ensure_checkpoint_dir
+from salesmart import session
 
 LINE_FEATURES = (
     "profit_margin_pct", "markup_pct", "order_value_category", "profitability_status",
@@ -31,10 +31,9 @@ FLAGS = ("needs_attention", "high_value_transaction")
 ENRICHED_COLUMNS = UNIFIED_COLUMNS + LINE_FEATURES + CUSTOMER_FIGURES + PRODUCT_FIGURES + FLAGS
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, label: str = "lines") -> DataFrame:
     """Write `df` once to the session's checkpoint folder and read it from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return session.materialize(df, label)
 
 
 def lines_with_margin(lines: DataFrame) -> DataFrame:

@@ -31,13 +31,13 @@ def unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unified lines, materialised once for jobs that read them several times."""
-    return enrich.materialize(unified_lines(spark, source_dir))
+    return enrich.materialize(unified_lines(spark, source_dir), "unified")
 
 
 def enriched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched lines, materialised once for the marts, views and reports."""
     unified = stored_unified_lines(spark, source_dir)
-    return enrich.materialize(enrich.enrich_lines(unified, DEFAULT_RULES))
+    return enrich.materialize(enrich.enrich_lines(unified, DEFAULT_RULES), "enriched")
 
 
 # --- deduplicated fact and per-line features --------------------------------

@@ -29,3 +29,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints/{uuid.uuid4().hex}")
     return sc.getCheckpointDir()
+
+
+def materialize(df, label: str = "frame"):
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like `checkpoint()`, but runs the plan a single time
+    and keeps the data columnar, so later readers prune columns and push
+    filters into the scan.  Each call writes a new folder of its own; the
+    write goes through Spark's commit protocol, so a lost executor only
+    retries its tasks.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
