@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart import model
 from salesmart.operators import cleanse
 from salesmart.sources.tables import SalesTables
 
@@ -39,6 +40,14 @@ class CleanDimensions:
     subcategory: DataFrame
     category: DataFrame
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """Frames keyed by raw dimension table name."""
+        return {
+            model.CUSTOMER: self.customer, model.DATE: self.date, model.REGION: self.region,
+            model.PRODUCT: self.product, model.SUBCATEGORY: self.subcategory,
+            model.CATEGORY: self.category,
+        }
+
 
 def clean_dimensions(tables: SalesTables) -> CleanDimensions:
     """Text-cleaned dimensions; repeated keys are kept (and multiply lines)."""

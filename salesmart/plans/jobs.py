@@ -14,7 +14,8 @@ from salesmart import model
 from salesmart.operators import (
     cleanse, customers, features, insights, marts, products, quality, reports, trends, unify, views,
 )
-from salesmart.plans import enrich
+from salesmart.plans import enrich, layers
+from salesmart.sources import catalog, workbook
 from salesmart.rules import DEFAULT_RULES
 from salesmart.sources.tables import read_sales_tables
 
@@ -352,3 +353,59 @@ def invalid_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.invalid_sales_lines(
         cleanse.deduplicate_sales(tables.fact), tables.product, tables.customer, tables.date
     )
+
+
+# --- workbooks -----------------------------------------------------------------
+
+WORKBOOK_FILES = "workbook_files.parquet"
+LANDING_LAYER = "landing"
+
+
+def _workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workbook.read_workbook_files(spark, f"{source_dir.rstrip('/')}/{WORKBOOK_FILES}")
+
+
+def list_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workbook.list_sheets(_workbook_files(spark, source_dir))
+
+
+def read_fact_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workbook.read_fact_sheet(_workbook_files(spark, source_dir))
+
+
+def sheet_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return workbook.sheet_columns(_workbook_files(spark, source_dir))
+
+
+def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every sheet of every workbook as a raw table and count each stored table."""
+    tables = workbook.land_workbooks(_workbook_files(spark, source_dir))
+    for name, df in tables.items():
+        catalog.write_table(df, LANDING_LAYER, name)
+    return catalog.table_row_counts(
+        spark, [(LANDING_LAYER, name) for name in tables], name_column="table_name"
+    ).drop("layer")
+
+
+# --- stored layers -------------------------------------------------------------
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = layers.build_marts(enriched_lines(spark, source_dir))
+    return catalog.table_row_counts(
+        spark, [("gold", name) for name in stored], name_column="table_name"
+    ).drop("layer")
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = enriched_lines(spark, source_dir)
+    return layers.publish_views(lines, marts.product_summary(lines), marts.customer_summary(lines))
+
+
+def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return layers.layered_refresh(read_sales_tables(spark, source_dir))
+
+
+def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the 19 stored bronze, silver and gold tables after a complete run."""
+    counts = layers.layered_refresh(read_sales_tables(spark, source_dir))
+    return counts.where(F.col("layer") != "views").withColumnRenamed("name", "table_name")
