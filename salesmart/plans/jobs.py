@@ -16,6 +16,7 @@ from salesmart.operators import (
 )
 from salesmart.plans import enrich, layers
 from salesmart.sources import catalog, workbook
+from salesmart.streaming import sales_stream
 from salesmart.rules import DEFAULT_RULES
 from salesmart.sources.tables import read_sales_tables
 
@@ -409,3 +410,32 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of the 19 stored bronze, silver and gold tables after a complete run."""
     counts = layers.layered_refresh(read_sales_tables(spark, source_dir))
     return counts.where(F.col("layer") != "views").withColumnRenamed("name", "table_name")
+
+
+# --- streams -------------------------------------------------------------------
+
+def _run_fact_stream(spark: SparkSession, source_dir: str):
+    dims = read_sales_tables(spark, source_dir)
+    state = sales_stream.new_state(spark)
+    sales_stream.run_sales_stream(spark, source_dir, dims, state, file_glob=f"{model.FACT}.parquet")
+    return state, dims
+
+
+def stream_deduplicate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    state, _ = _run_fact_stream(spark, source_dir)
+    return sales_stream.deduplicated(spark, state)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    state, _ = _run_fact_stream(spark, source_dir)
+    return sales_stream.daily_revenue(spark, state)
+
+
+def stream_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    state, _ = _run_fact_stream(spark, source_dir)
+    return sales_stream.customer_state(spark, state)
+
+
+def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    state, dims = _run_fact_stream(spark, source_dir)
+    return sales_stream.quality_counts(spark, state, dims)

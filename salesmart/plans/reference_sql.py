@@ -836,3 +836,30 @@ f AS (
 SELECT * FROM f
 WHERE missing_key OR orphan_product OR orphan_customer OR orphan_date OR negative_quantity
       OR negative_price OR negative_cost"""
+
+# Streams: the final state equals the batch result over all rows.
+STREAM_DEDUPLICATE_SALES = DEDUPLICATE_SALES
+
+STREAM_DAILY_REVENUE = "WITH " + UNIFIED + """
+SELECT order_date,
+       CAST(coalesce(SUM(total_sales), 0) AS DECIMAL(38,2)) AS daily_revenue,
+       CAST(coalesce(SUM(gross_profit), 0) AS DECIMAL(38,2)) AS daily_profit,
+       CAST(coalesce(SUM(order_quantity), 0) AS BIGINT) AS quantity_sold,
+       COUNT(DISTINCT order_number) AS number_of_orders,
+       COUNT(DISTINCT customer_key) AS number_of_customers
+FROM unified GROUP BY order_date"""
+
+STREAM_CUSTOMER_METRICS = "WITH " + UNIFIED + customer_ctes() + """
+SELECT customer_key, total_orders, lifetime_value, first_purchase_date, last_purchase_date,
+       days_since_last_purchase, customer_segment
+FROM customer_segmented"""
+
+STREAM_QUALITY_COUNTS = "WITH " + FACT_DEDUP + f""", v AS ({_ORPHAN_VALUES})
+SELECT (SELECT COUNT(*) FROM factsalestable) AS rows_read,
+       (SELECT COUNT(*) FROM factsalestable) - (SELECT COUNT(*) FROM fact_dedup) AS duplicate_rows,
+       (SELECT COUNT(*) FROM fact_dedup WHERE OrderQuantity < 0) AS negative_quantity,
+       (SELECT COUNT(*) FROM fact_dedup WHERE List_Price < 0) AS negative_list_price,
+       (SELECT COUNT(*) FROM fact_dedup WHERE Product_Cost < 0) AS negative_product_cost,
+       (SELECT COUNT(*) FROM v WHERE check_name = 'fact_product') AS orphan_product_keys,
+       (SELECT COUNT(*) FROM v WHERE check_name = 'fact_customer') AS orphan_customer_keys,
+       (SELECT COUNT(*) FROM v WHERE check_name = 'fact_date') AS orphan_date_keys"""
