@@ -16,7 +16,7 @@ from salesmart.operators import (
 )
 from salesmart.plans import enrich, layers
 from salesmart.sources import catalog, workbook
-from salesmart.streaming import sales_stream
+from salesmart.streaming import sales_stream, workbook_stream
 from salesmart.rules import DEFAULT_RULES
 from salesmart.sources.tables import read_sales_tables
 
@@ -439,3 +439,10 @@ def stream_customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     state, dims = _run_fact_stream(spark, source_dir)
     return sales_stream.quality_counts(spark, state, dims)
+
+
+def stream_ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the workbook files as a stream; rows per raw table and files taken in."""
+    root = workbook_stream.new_root(spark)
+    workbook_stream.run_workbook_stream(spark, source_dir, root, file_glob=WORKBOOK_FILES)
+    return workbook_stream.ingestion_counts(spark, root)

@@ -2,6 +2,7 @@
 
 Every write replaces the table's rows and schema.  A table is never
 overwritten from a plan that reads it: jobs read the layer below.
+Tables are registered over a fixed location under the warehouse folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ def create_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
+def table_location(spark: SparkSession, layer: str, name: str) -> str:
+    """Where a layer table's files live: `<warehouse>/<layer>.db/<name>`."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer}.db/{name}"
+
+
 def write_table(
     df: DataFrame,
     layer: str,
@@ -21,13 +27,24 @@ def write_table(
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Create the layer if missing, replace `layer.name` with `df`, and return the stored table."""
+    """Create the layer if missing, replace `layer.name` with `df`, and return the stored table.
+
+    The files are replaced at the table's location and the catalog entry is
+    then registered afresh over them, so a changed schema replaces the old
+    one and a rerun after a stop succeeds whatever the stop left behind.
+    """
     spark = df.sparkSession
     create_layer(spark, layer)
-    writer = df.write.mode("overwrite").format(file_format).option("overwriteSchema", "true")
+    location = table_location(spark, layer, name)
+    qualified = f"`{layer}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    writer = df.write.mode("overwrite").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{layer}`.`{name}`")
+    writer.save(location)
+    spark.sql(f"CREATE TABLE {qualified} USING {file_format} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return read_table(spark, layer, name)
 
 

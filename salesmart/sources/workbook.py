@@ -217,29 +217,19 @@ def _typed(value, kind, data_type: T.DataType):
     return value.cast(data_type)
 
 
-def read_sheet(
-    files: DataFrame,
-    sheet_name: str,
+def typed_sheet(
+    rows: DataFrame,
+    headers: list[str],
     schema: T.StructType | None = None,
-    headers: list[str] | None = None,
 ) -> DataFrame:
-    """One sheet of every workbook as one table.
-
-    Columns are the union of the sheets' headers (first seen first, by path
-    and position), named with spaces as underscores.  Without `schema`, each
-    column's type is inferred from the kinds of its cells over all
-    workbooks: whole numbers give bigint, other numbers double, date-styled
-    numbers timestamp, booleans boolean, and anything mixed string.  With
-    `schema`, columns are matched by their landed names and cast to it.
+    """Typed table from decoded rows (`ROW_SCHEMA`) of one sheet name.
+
+    Columns follow `headers`, named with spaces as underscores.  Without
+    `schema`, each column's type is inferred from the kinds of its cells:
+    whole numbers give bigint, other numbers double, date-styled numbers
+    timestamp, booleans boolean, and anything mixed string.  With `schema`,
+    columns are matched by their landed names and cast to it.
     """
-    rows = sheet_rows(files, sheet_name)
-    if headers is None:
-        first = (
-            sheet_headers(files).where(F.col("sheet_name") == sheet_name)
-            .groupBy("header").agg(F.min(F.struct("path", "position")).alias("first"))
-            .orderBy("first").select("header").collect()
-        )
-        headers = [r["header"] for r in first]
     cells = F.map_from_entries(
         F.transform("cells", lambda c: F.struct(c["header"], F.struct(c["kind"], c["value"])))
     )
@@ -270,6 +260,33 @@ def read_sheet(
     return out
 
 
+def ordered_headers(headers: DataFrame, sheet_name: str | None = None) -> dict[str, list[str]]:
+    """Per sheet name, the union of its headers, first seen first (by path, then position).
+
+    Gathers one small row per distinct (sheet, header) to the driver.
+    """
+    if sheet_name is not None:
+        headers = headers.where(F.col("sheet_name") == sheet_name)
+    firsts = headers.groupBy("sheet_name", "header").agg(
+        F.min(F.struct("path", "position")).alias("first")).collect()
+    by_sheet: dict[str, list] = {}
+    for r in firsts:
+        by_sheet.setdefault(r["sheet_name"], []).append((r["first"], r["header"]))
+    return {name: [h for _, h in sorted(items)] for name, items in by_sheet.items()}
+
+
+def read_sheet(
+    files: DataFrame,
+    sheet_name: str,
+    schema: T.StructType | None = None,
+    headers: list[str] | None = None,
+) -> DataFrame:
+    """One sheet of every workbook as one table (see `typed_sheet`)."""
+    if headers is None:
+        headers = ordered_headers(sheet_headers(files), sheet_name).get(sheet_name, [])
+    return typed_sheet(sheet_rows(files, sheet_name), headers, schema)
+
+
 FACT_SHEET_SCHEMA = T.StructType([
     T.StructField("ProductKey", T.LongType()),
     T.StructField("OrderDateKey", T.LongType()),
@@ -293,15 +310,9 @@ def land_workbooks(files: DataFrame) -> dict[str, DataFrame]:
     Sheet names and headers are gathered once (one small row per sheet
     column); a header-only sheet still yields its (empty) table.
     """
-    headers = sheet_headers(files).groupBy("sheet_name", "header").agg(
-        F.min(F.struct("path", "position")).alias("first")
-    ).collect()
     sheet_names = {r["sheet_name"] for r in list_sheets(files).select("sheet_name").distinct().collect()}
-    by_sheet: dict[str, list] = {name: [] for name in sheet_names}
-    for r in headers:
-        by_sheet.setdefault(r["sheet_name"], []).append((r["first"], r["header"]))
-    tables = {}
-    for name in sorted(by_sheet):
-        ordered = [h for _, h in sorted(by_sheet[name])]
-        tables[table_name(name)] = read_sheet(files, name, headers=ordered)
-    return tables
+    headers = ordered_headers(sheet_headers(files))
+    return {
+        table_name(name): read_sheet(files, name, headers=headers.get(name, []))
+        for name in sorted(sheet_names)
+    }
