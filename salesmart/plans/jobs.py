@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import (
-    cleanse, customers, features, insights, marts, products, quality, reports, trends, unify, views,
+    approx, cleanse, customers, features, insights, marts, products, quality, reports, trends, unify, views,
 )
 from salesmart.plans import enrich, layers
 from salesmart.sources import catalog, workbook
@@ -446,3 +446,17 @@ def stream_ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     root = workbook_stream.new_root(spark)
     workbook_stream.run_workbook_stream(spark, source_dir, root, file_glob=WORKBOOK_FILES)
     return workbook_stream.ingestion_counts(spark, root)
+
+
+# --- approximate reports ---------------------------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_monthly_customers(unified_lines(spark, source_dir))
+
+
+def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_product_reach(_dedup_fact(spark, source_dir))
+
+
+def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_line_value_quantiles(unified_lines(spark, source_dir))
