@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import (
-    approx, cleanse, customers, features, insights, marts, products, quality, reports, trends, unify, views,
+    approx, cleanse, models, customers, features, insights, marts, products, quality, reports, trends, unify, views,
 )
 from salesmart.plans import enrich, layers
 from salesmart.sources import catalog, workbook
@@ -460,3 +460,17 @@ def approx_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_line_value_quantiles(unified_lines(spark, source_dir))
+
+
+# --- models ----------------------------------------------------------------------
+
+def rfm_kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.rfm_kmeans_clusters(stored_unified_lines(spark, source_dir))
+
+
+def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.churn_propensity(stored_unified_lines(spark, source_dir))
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.category_revenue_forecast(unified_lines(spark, source_dir))
