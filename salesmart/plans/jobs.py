@@ -36,10 +36,15 @@ def stored_unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich.materialize(unified_lines(spark, source_dir), "unified")
 
 
-def enriched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched lines, materialised once for the marts, views and reports."""
+def enriched_lines(spark: SparkSession, source_dir: str, shared: bool = False) -> DataFrame:
+    """Enriched lines over materialised unified lines.
+
+    With `shared`, the enriched lines are materialised too, for jobs that
+    read them more than once; a single consumer reads the plan directly.
+    """
     unified = stored_unified_lines(spark, source_dir)
-    return enrich.materialize(enrich.enrich_lines(unified, DEFAULT_RULES), "enriched")
+    lines = enrich.enrich_lines(unified, DEFAULT_RULES)
+    return enrich.materialize(lines, "enriched") if shared else lines
 
 
 # --- deduplicated fact and per-line features --------------------------------
@@ -274,7 +279,7 @@ def vw_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vw_customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = enriched_lines(spark, source_dir)
+    lines = enriched_lines(spark, source_dir, shared=True)
     return views.vw_customer_behavior(marts.customer_summary(lines), views.customer_geography(lines))
 
 
@@ -391,14 +396,14 @@ def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored layers -------------------------------------------------------------
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored = layers.build_marts(enriched_lines(spark, source_dir))
+    stored = layers.build_marts(enriched_lines(spark, source_dir, shared=True))
     return catalog.table_row_counts(
         spark, [("gold", name) for name in stored], name_column="table_name"
     ).drop("layer")
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = enriched_lines(spark, source_dir)
+    lines = enriched_lines(spark, source_dir, shared=True)
     return layers.publish_views(lines, marts.product_summary(lines), marts.customer_summary(lines))
 
 
