@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.ranking import grouped_rank, ordered_rank
@@ -23,11 +24,12 @@ def _sort_key(row):
     return (revenue is None, -(revenue or 0), key)
 
 
-def test_ordered_rank_and_running_total(spark):
+@pytest.mark.parametrize("single_task_rows", [0, 10**9])
+def test_ordered_rank_and_running_total(spark, single_task_rows):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, g long, revenue decimal(38,2)").repartition(5)
     out = ordered_rank(df, [F.col("revenue").desc_nulls_last(), F.col("k").asc_nulls_last()], "rank",
-                       running=("revenue", "cum"), total=("revenue", "all"))
+                       running=("revenue", "cum"), total=("revenue", "all"), single_task_rows=single_task_rows)
     got = {r.k: (r["rank"], r.cum, r["all"]) for r in out.collect()}
     expected_total = sum(r[2] for r in rows if r[2] is not None)
     running = None
@@ -37,12 +39,14 @@ def test_ordered_rank_and_running_total(spark):
         assert got[row[0]] == (position, running, expected_total)
 
 
-def test_grouped_rank_with_hot_group(spark):
+@pytest.mark.parametrize("hot_rows", [10**9, 100, 1])
+def test_grouped_rank_with_hot_group(spark, hot_rows):
     rows = _rows(600, seed=11)
     df = spark.createDataFrame(rows, "k long, g long, revenue decimal(38,2)").repartition(7)
     out = grouped_rank(df, ["g"], [F.col("revenue").desc_nulls_last(), F.col("k").asc_nulls_last()],
-                       "rank", total=("revenue", "group_total"))
+                       "rank", total=("revenue", "group_total"), hot_rows=hot_rows)
     got = {r.k: (r["rank"], r.group_total) for r in out.collect()}
+    assert len(got) == len(rows)
     groups = {}
     for row in rows:
         groups.setdefault(row[1], []).append(row)
@@ -59,5 +63,5 @@ def test_rank_is_independent_of_partitioning(spark):
     results = []
     for parts in (1, 3, 11):
         df = spark.createDataFrame(rows, "k long, g long, revenue decimal(38,2)").repartition(parts)
-        results.append(sorted((r.k, r["rank"]) for r in ordered_rank(df, order, "rank").collect()))
+        results.append(sorted((r.k, r["rank"]) for r in ordered_rank(df, order, "rank", single_task_rows=0).collect()))
     assert results[0] == results[1] == results[2]
