@@ -62,8 +62,11 @@ def ordered_rank(
     distributed path.
     """
     limit = HOT_GROUP_ROWS if single_task_rows is None else single_task_rows
-    if limit > 0 and df.count() <= limit:
-        return _window_rank(df, order, rank_name, running, total)
+    if limit > 0:
+        # Stored once: it is read for its size and again for the ranks.
+        df = materialize(df, "rank-input")
+        if df.count() <= limit:
+            return _window_rank(df, order, rank_name, running, total)
     ordered = _sorted_checkpoint(df, order)
     aggs = [F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")]
     if running:
@@ -144,9 +147,10 @@ def grouped_rank(
     a range-partitioned sort minus the position of their first row, so one
     very large group is spread over many tasks.  `total` is (value column,
     output name): the group's sum of the value, attached to each of its
-    rows.  `df` is read twice (sizes, then ranks); pass a stored frame when
-    it is expensive.
+    rows.  `df` is stored once, since it is read for group sizes and again
+    for the ranks.
     """
+    df = materialize(df, "group-rank-input")
     hot = [tuple(r) for r in df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
            .where(F.col("_rows") > hot_rows).select(*groups).collect()]
     if not hot:
