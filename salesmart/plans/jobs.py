@@ -124,11 +124,13 @@ def standardize_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- unified and enriched lines ----------------------------------------------
 
 def unify_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unified_lines(spark, source_dir)
+    """Run the quality checks, store the cleaned dimensions and the unified lines."""
+    return layers.refresh_unified(read_sales_tables(spark, source_dir))
 
 
 def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enriched_lines(spark, source_dir)
+    """Store and return the enriched lines (the unified lines are stored first)."""
+    return layers.refresh_enriched(unify_sales(spark, source_dir))
 
 
 # --- customers -------------------------------------------------------------
@@ -354,11 +356,16 @@ def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_dimension_keys({t: tables[t] for t in model.DIMENSIONS})
 
 
+QUARANTINE_LAYER = "quarantine"
+
+
 def invalid_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the failing lines with their reasons in the quarantine table and return it."""
     tables = read_sales_tables(spark, source_dir)
-    return quality.invalid_sales_lines(
+    failing = quality.invalid_sales_lines(
         cleanse.deduplicate_sales(tables.fact), tables.product, tables.customer, tables.date
     )
+    return catalog.write_table(failing, QUARANTINE_LAYER, "invalid_sales_lines")
 
 
 # --- workbooks -----------------------------------------------------------------

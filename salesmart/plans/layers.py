@@ -47,29 +47,42 @@ def bronze_tables(spark: SparkSession, layers: Layers = Layers()) -> SalesTables
     )
 
 
-def refresh_silver(spark: SparkSession, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> dict:
-    """Check, deduplicate, clean and join bronze; store unified, enriched and clean dimensions.
+def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = "quality") -> dict[str, bool]:
+    """Store the duplicate report, NULL profile, orphan and range reports; warn on failures.
 
-    The quality verdict is evaluated and reported as warnings; it never stops the run.
+    The verdict is reported as warnings and never stops the run.
     """
-    raw = bronze_tables(spark, layers)
-    dedup = cleanse.deduplicate_sales(raw.fact)
     checked = raw.by_name()
     checked[model.FACT] = dedup
-    quality.warn_on_failures(
-        quality.quality_verdict(quality.orphan_report(checked), quality.range_report(dedup))
-    )
+    orphans = catalog.write_table(quality.orphan_report(checked), layer, "orphan_report")
+    ranges = catalog.write_table(quality.range_report(dedup), layer, "range_report")
+    catalog.write_table(quality.duplicate_report(raw.by_name()), layer, "duplicate_report")
+    catalog.write_table(quality.null_profiles(checked), layer, "null_profile")
+    return quality.warn_on_failures(quality.quality_verdict(orphans, ranges))
+
+
+def refresh_unified(raw: SalesTables, layers: Layers = Layers()) -> DataFrame:
+    """Check, deduplicate, clean and join the raw tables; store the unified lines
+    and the six cleaned dimensions, and return the stored unified table."""
+    dedup = cleanse.deduplicate_sales(raw.fact)
+    run_quality_checks(raw, dedup)
     dims = clean_dimensions(raw)
-    stored = {
-        model.CLEAN_DIMENSION_NAMES[raw_name]: catalog.write_table(
-            frame, layers.silver, model.CLEAN_DIMENSION_NAMES[raw_name])
-        for raw_name, frame in dims.by_name().items()
-    }
-    unified = catalog.write_table(join_dimensions(dedup, dims), layers.silver, UNIFIED_TABLE)
+    for raw_name, frame in dims.by_name().items():
+        catalog.write_table(frame, layers.silver, model.CLEAN_DIMENSION_NAMES[raw_name])
+    return catalog.write_table(join_dimensions(dedup, dims), layers.silver, UNIFIED_TABLE)
+
+
+def refresh_enriched(unified: DataFrame, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store the enriched lines built from the stored unified lines."""
+    return catalog.write_table(enrich.enrich_lines(unified, rules), layers.silver, ENRICHED_TABLE)
+
+
+def refresh_silver(spark: SparkSession, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> dict:
+    """The silver layer from bronze: unified lines, enriched lines and clean dimensions."""
+    unified = refresh_unified(bronze_tables(spark, layers), layers)
+    stored = {name: catalog.read_table(spark, layers.silver, name) for name in model.CLEAN_DIMENSION_NAMES.values()}
     stored[UNIFIED_TABLE] = unified
-    stored[ENRICHED_TABLE] = catalog.write_table(
-        enrich.enrich_lines(unified, rules), layers.silver, ENRICHED_TABLE
-    )
+    stored[ENRICHED_TABLE] = refresh_enriched(unified, layers, rules)
     return stored
 
 
