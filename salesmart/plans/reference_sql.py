@@ -863,3 +863,41 @@ SELECT (SELECT COUNT(*) FROM factsalestable) AS rows_read,
        (SELECT COUNT(*) FROM v WHERE check_name = 'fact_product') AS orphan_product_keys,
        (SELECT COUNT(*) FROM v WHERE check_name = 'fact_customer') AS orphan_customer_keys,
        (SELECT COUNT(*) FROM v WHERE check_name = 'fact_date') AS orphan_date_keys"""
+
+# Stored layers: row counts of every table and view.
+_BRONZE = [(t, f"(SELECT COUNT(*) FROM {t})") for t in _COLUMNS]
+_SILVER = [("fact_sales_unified", "(SELECT COUNT(*) FROM unified)"),
+           ("fact_sales_enriched", "(SELECT COUNT(*) FROM enriched)"),
+           ("dim_customer", "(SELECT COUNT(*) FROM dimcustomertable)"),
+           ("dim_date", "(SELECT COUNT(*) FROM dimdatetable)"),
+           ("dim_region", "(SELECT COUNT(*) FROM dimregiontable)"),
+           ("dim_product", "(SELECT COUNT(*) FROM dimproducttable)"),
+           ("dim_product_subcategory", "(SELECT COUNT(*) FROM dimproductsubcategorytable)"),
+           ("dim_product_category", "(SELECT COUNT(*) FROM dimproductcategorytable)")]
+_GOLD = [("customer_summary", "(SELECT COUNT(*) FROM customer_summary)"),
+         ("product_performance_summary", "(SELECT COUNT(*) FROM product_summary)"),
+         ("monthly_sales_summary", "(SELECT COUNT(*) FROM monthly_summary)"),
+         ("regional_performance_summary", "(SELECT COUNT(*) FROM regional_summary)")]
+_VIEWS = [("vw_product_performance", "(SELECT COUNT(*) FROM product_summary)"),
+          ("vw_customer_behavior", "(SELECT COUNT(*) FROM customer_summary)"),
+          ("vw_daily_analytics", "(SELECT COUNT(*) FROM (SELECT DISTINCT order_date FROM enriched))"),
+          ("vw_region_analytics", "(SELECT COUNT(*) FROM (SELECT DISTINCT country, region, city FROM enriched))"),
+          ("vw_customer_product_breakdown",
+           "(SELECT COUNT(*) FROM (SELECT DISTINCT customer_key, product_key FROM enriched))")]
+
+
+def _rows(section, layer, name_column, with_layer=True):
+    prefix = f"'{layer}' AS layer, " if with_layer else ""
+    return [
+        f"SELECT {prefix}'{name}' AS {name_column}, CAST({expr} AS BIGINT) AS row_count"
+        for name, expr in section
+    ]
+
+
+BUILD_MARTS = WM + " " + " UNION ALL ".join(_rows(_GOLD, "gold", "table_name", with_layer=False))
+PUBLISH_VIEWS = WM + " " + " UNION ALL ".join(_rows(_VIEWS, "views", "view_name", with_layer=False))
+ROW_COUNTS = WM + " " + " UNION ALL ".join(
+    _rows(_BRONZE, "bronze", "table_name") + _rows(_SILVER, "silver", "table_name") + _rows(_GOLD, "gold", "table_name"))
+LAYERED_REFRESH = WM + " " + " UNION ALL ".join(
+    _rows(_BRONZE, "bronze", "name") + _rows(_SILVER, "silver", "name") + _rows(_GOLD, "gold", "name")
+    + _rows(_VIEWS, "views", "name"))
