@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+"""DuckDB SQL for the jobs whose results SQL can state.
 
 Each constant is one self-contained statement over the raw tables registered
 as views under their own names.  It restates a job in plain window and

@@ -1,9 +1,9 @@
 """Business rules: every threshold and label the operators use.
 
 `Rules` is frozen, so one instance can be shared by many jobs.  The defaults
-are the thresholds of the original sales pipeline; a deployment with other
-volumes passes its own cut-offs (for example wider frequency and monetary
-bands for wholesale customers).
+suit retail order lines; a deployment with other volumes passes its own
+cut-offs (for example wider frequency and monetary bands for wholesale
+customers).
 """
 
 from __future__ import annotations

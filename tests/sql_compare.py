@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB evaluation of reference SQL."""
+"""Compare a Spark result with a DuckDB evaluation of the same query in SQL."""
 
 from __future__ import annotations
 

@@ -1,23 +1,23 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes."""
+"""Every job with a DuckDB statement returns exactly the rows DuckDB computes."""
 
 import os
 
 import pytest
 
-from salesmart.plans import jobs, reference_sql
-from tests.oracle import compare
+from salesmart.plans import jobs, duckdb_sql
+from tests.sql_compare import compare
 
 JOBS_WITH_SQL = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))
-    and isinstance(getattr(reference_sql, name.upper(), None), str)
+    and isinstance(getattr(duckdb_sql, name.upper(), None), str)
 )
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_matches_reference_sql_small(spark, data_dir, name):
+def test_matches_sql_small(spark, data_dir, name):
     source = os.path.join(data_dir, "sf0.001")
-    problems = compare(getattr(jobs, name)(spark, source), source, getattr(reference_sql, name.upper()))
+    problems = compare(getattr(jobs, name)(spark, source), source, getattr(duckdb_sql, name.upper()))
     assert not problems, problems
 
 
@@ -28,11 +28,11 @@ ODD_SET = ("deduplicate_sales", "unify_sales", "enrich_sales", "null_profile", "
 
 
 @pytest.mark.parametrize("name", ODD_SET)
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_matches_sql_on_odd_rows(spark, data_dir, name):
     source = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
     if not os.path.isdir(source):
         source = os.path.join(data_dir, "odd")
     if not os.path.isdir(source):
         pytest.skip("no table copy with odd rows next to the scale folders")
-    problems = compare(getattr(jobs, name)(spark, source), source, getattr(reference_sql, name.upper()))
+    problems = compare(getattr(jobs, name)(spark, source), source, getattr(duckdb_sql, name.upper()))
     assert not problems, problems

@@ -4,10 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import layers, reference_sql
+from salesmart.plans import layers, duckdb_sql
 from salesmart.sources import catalog
 from salesmart.sources.tables import read_sales_tables
-from tests.oracle import compare
+from tests.sql_compare import compare
 
 
 def _counts(df):
@@ -26,5 +26,5 @@ def test_refresh_rerun_and_restart(spark, data_dir):
     catalog.write_table(unified.limit(5).withColumn("extra", F.lit(1)), "silver", layers.UNIFIED_TABLE)
     assert _counts(layers.layered_refresh(tables)) == first
     stored = catalog.read_table(spark, "silver", layers.UNIFIED_TABLE)
-    assert not compare(stored, source, reference_sql.UNIFY_SALES)
+    assert not compare(stored, source, duckdb_sql.UNIFY_SALES)
     assert _counts(layers.layered_refresh(tables)) == first

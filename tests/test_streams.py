@@ -11,7 +11,7 @@ from salesmart.operators import cleanse, customers
 from salesmart.operators.unify import unify_lines
 from salesmart.sources.tables import read_sales_tables
 from salesmart.streaming import sales_stream
-from tests.oracle import normalise
+from tests.sql_compare import normalise
 
 
 def _rows(df):
