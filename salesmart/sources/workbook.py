@@ -66,6 +66,11 @@ def normalize_name(header: str) -> str:
     return header.replace(" ", "_")
 
 
+def normalize_names(df: DataFrame) -> DataFrame:
+    """Rename every column: each space becomes '_', case is kept."""
+    return df.toDF(*[normalize_name(c) for c in df.columns])
+
+
 def table_name(sheet_name: str) -> str:
     return sheet_name.lower()
 

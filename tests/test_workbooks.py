@@ -104,3 +104,9 @@ def test_landed_workbooks_match_a_direct_count(spark, data_dir):
             expected[name.lower()] = expected.get(name.lower(), 0) + max(len(re.findall(r"<row[ >]", part)) - 1, 0)
     tables = workbook.land_workbooks(files)
     assert {n: t.count() for n, t in tables.items()} == expected
+
+
+def test_normalize_names(spark):
+    df = spark.createDataFrame([(1, 2.0)], "`List Price` long, `Product  Cost` double")
+    assert workbook.normalize_names(df).columns == ["List_Price", "Product__Cost"]
+    assert workbook.table_name("DimProductTable") == "dimproducttable"
