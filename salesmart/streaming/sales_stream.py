@@ -11,7 +11,8 @@ The fact arrives as files; dimensions are static tables.  One
 * `daily`: daily revenue, profit, quantity and distinct orders and
   customers, partitioned by month; only touched months are recomputed.
 * `customers`: per-customer lifetime figures, partitioned by a hash bucket
-  of the customer key; only touched buckets are recomputed.
+  of the customer key, updated by the batch's added and removed survivors;
+  only touched buckets are rewritten.
 * `rows_read`: the number of raw rows of each batch.
 
 Every write replaces whole partitions with values that depend only on the
@@ -107,14 +108,18 @@ class SalesStateUpdater:
         touched = incoming.select("_month").distinct()
         dedup_path = self.state.path("dedup")
         current = _read_or_empty(spark, dedup_path, self.state_schema)
-        before = current.join(F.broadcast(touched), "_month", "left_semi")
+        current.join(F.broadcast(touched), "_month", "left_semi").write.mode("overwrite").parquet(scratch + "/before")
+        before = spark.read.schema(self.state_schema).parquet(scratch + "/before")
         merged = cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")).withColumn(
             "_month", _month_key(F.col("OrderDateKey")))
-        _overwrite_partitions(merged, dedup_path, "_month", scratch + "/dedup")
+        merged.write.mode("overwrite").parquet(scratch + "/merged")
+        merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
+        self._update_customers(before.drop("_month"), merged.drop("_month"), scratch + "/customers")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_month").parquet(dedup_path))
         self._warn_on_quality(incoming.drop("_month"))
         dedup = spark.read.schema(self.state_schema).parquet(dedup_path)
         self._refresh_daily(dedup, touched, scratch + "/daily")
-        self._refresh_customers(dedup.drop("_month"), incoming, scratch + "/customers")
 
     def _warn_on_quality(self, incoming: DataFrame) -> None:
         tables = self.dims.by_name()
@@ -148,13 +153,48 @@ class SalesStateUpdater:
             daily = daily.where(F.col("order_date").isNotNull()).unionByName(null_day)
         _overwrite_partitions(daily, self.state.path("daily"), "_month", scratch)
 
-    def _refresh_customers(self, dedup: DataFrame, incoming: DataFrame, scratch: str) -> None:
-        buckets = incoming.select(_customer_bucket(F.col("CustomerKey")).alias("_bucket")).distinct()
-        rows = dedup.withColumn("_bucket", _customer_bucket(F.col("CustomerKey"))).join(
-            F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
-        lines = join_dimensions(rows, self.clean)
-        figures = customer_figures(lines).withColumn("_bucket", _customer_bucket(F.col("customer_key")))
-        _overwrite_partitions(figures, self.state.path("customers"), "_bucket", scratch)
+    def _update_customers(self, before: DataFrame, merged: DataFrame, scratch: str) -> None:
+        """Apply the batch's changed survivors to the stored customer figures.
+
+        A survivor is only ever replaced by a row with the same key, hence the
+        same order date and customer, so first and last purchase dates move
+        only with added rows, and counts and sums change by added minus
+        removed lines.  Only the touched months of the state are read.
+        """
+        added = join_dimensions(merged.exceptAll(before), self.clean).withColumn("_w", F.lit(1))
+        removed = join_dimensions(before.exceptAll(merged), self.clean).withColumn("_w", F.lit(-1))
+        changes = added.unionByName(removed)
+        delta = changes.groupBy(F.col("customer_key").alias("_dk")).agg(
+            F.sum(F.when(F.col("order_number").isNotNull(), F.col("_w"))).alias("_d_orders"),
+            F.sum(F.col("total_sales") * F.col("_w")).alias("_d_value"),
+            F.sum(F.when(F.col("total_sales").isNotNull(), F.col("_w"))).alias("_d_valued"),
+            F.min(F.when(F.col("_w") > 0, F.col("order_date"))).alias("_d_first"),
+            F.max(F.when(F.col("_w") > 0, F.col("order_date"))).alias("_d_last"),
+        ).withColumn("_bucket", _customer_bucket(F.col("_dk")))
+        delta.write.mode("overwrite").parquet(scratch + "/delta")
+        delta = delta.sparkSession.read.parquet(scratch + "/delta")
+        buckets = delta.select("_bucket").distinct()
+        stored = _read_or_empty(delta.sparkSession, self.state.path("customers"), CUSTOMER_STATE_SCHEMA)
+        old = stored.join(F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
+        joined = old.join(delta, old.customer_key.eqNullSafe(delta._dk), "full_outer")
+        zero = F.lit(0)
+        valued = F.coalesce("_valued", zero) + F.coalesce("_d_valued", zero)
+        updated = joined.select(
+            F.coalesce("customer_key", "_dk").alias("customer_key"),
+            (F.coalesce("total_orders", zero) + F.coalesce("_d_orders", zero)).cast("long").alias("total_orders"),
+            F.when(valued > 0, F.coalesce("lifetime_value", zero) + F.coalesce("_d_value", zero))
+            .cast(MONEY).alias("lifetime_value"),
+            valued.cast("long").alias("_valued"),
+            F.least("first_purchase_date", "_d_first").alias("first_purchase_date"),
+            F.greatest("last_purchase_date", "_d_last").alias("last_purchase_date"),
+        ).withColumn("_bucket", _customer_bucket(F.col("customer_key")))
+        _overwrite_partitions(updated, self.state.path("customers"), "_bucket", scratch + "/updated")
+
+
+CUSTOMER_STATE_SCHEMA = (
+    "customer_key long, total_orders long, lifetime_value decimal(38,2), _valued long, "
+    "first_purchase_date date, last_purchase_date date, _bucket int"
+)
 
 
 def daily_figures(lines: DataFrame) -> DataFrame:
@@ -217,7 +257,7 @@ def daily_revenue(spark: SparkSession, state: StreamState) -> DataFrame:
 
 def customer_state(spark: SparkSession, state: StreamState) -> DataFrame:
     """Lifetime figures and RFM segment, recency measured to the stream's latest order date."""
-    figures = spark.read.parquet(state.path("customers")).drop("_bucket")
+    figures = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(state.path("customers")).drop("_bucket", "_valued")
     as_of = figures.agg(F.max("last_purchase_date")).first()[0]
     with_recency = figures.withColumn(
         "days_since_last_purchase", F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase_date")))

@@ -66,3 +66,30 @@ def test_resumed_stream_equals_batch(spark, split_source):
     counts = sales_stream.quality_counts(spark, state, dims).first()
     assert counts.rows_read == fact.count()
     assert counts.duplicate_rows == fact.count() - expected_dedup.count()
+
+
+def test_odd_rows_streamed_in_shuffled_batches(spark, data_dir):
+    source = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
+    if not os.path.isdir(source):
+        source = os.path.join(data_dir, "odd")
+    if not os.path.isdir(source):
+        pytest.skip("no table copy with odd rows next to the scale folders")
+    import random
+    table = pq.read_table(os.path.join(source, "factsalestable.parquet"))
+    order = list(range(table.num_rows))
+    random.Random(5).shuffle(order)
+    shuffled = table.take(order)
+    folder = tempfile.mkdtemp(prefix="sales-stream-odd-")
+    step = shuffled.num_rows // 4 + 1
+    for i in range(4):
+        pq.write_table(shuffled.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+    dims = read_sales_tables(spark, source)
+    state = sales_stream.new_state(spark)
+    sales_stream.run_sales_stream(spark, folder, dims, state, file_glob="part-*.parquet", max_files_per_trigger=1)
+    fact = spark.read.parquet(os.path.join(folder, "part-*.parquet"))
+    unified = unify_lines(dims.__class__(**{**dims.__dict__, "fact": fact}))
+    assert _rows(sales_stream.deduplicated(spark, state)) == _rows(cleanse.deduplicate_sales(fact))
+    metrics = customers.score_customers(customers.customer_metrics(unified))
+    expected = metrics.select("customer_key", "total_orders", "lifetime_value", "first_purchase_date",
+                              "last_purchase_date", "days_since_last_purchase", "customer_segment")
+    assert _rows(sales_stream.customer_state(spark, state)) == _rows(expected)
