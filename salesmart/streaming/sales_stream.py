@@ -4,7 +4,7 @@ The fact arrives as files; dimensions are static tables.  One
 `foreachBatch` handler keeps four stores under a state folder:
 
 * `dedup`: the deduplicated fact, partitioned by order month (OrderDateKey
-  div 100).  A batch reads only the month partitions it touches (dynamic
+  div 100, or one partition for date keys missing from the calendar).  A batch reads only the month partitions it touches (dynamic
   partition pruning on the partition column), deduplicates them together
   with the new rows and overwrites just those partitions.  A smaller row arriving later replaces
   the earlier survivor, exactly as batch deduplication would choose.
@@ -71,6 +71,10 @@ def _month_key(date_key):
     return (date_key / 100).cast("long")
 
 
+# Partition of the rows whose date key has no calendar row (the NULL day).
+NO_CALENDAR_MONTH = -1
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition: str, scratch: str) -> None:
     """Replace only the partitions present in `df`.
 
@@ -104,14 +108,13 @@ class SalesStateUpdater:
         (batch.agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.state.path("rows_read")))
-        incoming = cleanse.deduplicate_sales(batch).withColumn("_month", _month_key(F.col("OrderDateKey")))
+        incoming = self._with_month(cleanse.deduplicate_sales(batch))
         touched = incoming.select("_month").distinct()
         dedup_path = self.state.path("dedup")
         current = _read_or_empty(spark, dedup_path, self.state_schema)
         current.join(F.broadcast(touched), "_month", "left_semi").write.mode("overwrite").parquet(scratch + "/before")
         before = spark.read.schema(self.state_schema).parquet(scratch + "/before")
-        merged = cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")).withColumn(
-            "_month", _month_key(F.col("OrderDateKey")))
+        merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")))
         merged.write.mode("overwrite").parquet(scratch + "/merged")
         merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
         self._update_customers(before.drop("_month"), merged.drop("_month"), scratch + "/customers")
@@ -121,6 +124,17 @@ class SalesStateUpdater:
         dedup = spark.read.schema(self.state_schema).parquet(dedup_path)
         self._refresh_daily(dedup, touched, scratch + "/daily")
 
+    def _with_month(self, fact: DataFrame) -> DataFrame:
+        """Partition key: the order month, or NO_CALENDAR_MONTH for an unmatched date key."""
+        # The calendar holds one row per day, so its keys are a bounded broadcast.
+        calendar = F.broadcast(self.dims.date.select(F.col("DateKey").alias("_calendar_key")).distinct())
+        joined = fact.join(calendar, fact.OrderDateKey == calendar._calendar_key, "left")
+        return joined.withColumn(
+            "_month",
+            F.when(F.col("_calendar_key").isNotNull(), _month_key(F.col("OrderDateKey")))
+            .otherwise(F.lit(NO_CALENDAR_MONTH)).cast("long"),
+        ).drop("_calendar_key")
+
     def _warn_on_quality(self, incoming: DataFrame) -> None:
         tables = self.dims.by_name()
         tables[model.FACT] = incoming
@@ -134,23 +148,14 @@ class SalesStateUpdater:
                 warnings.warn(f"sales stream quality counter became non-zero: {name}", stacklevel=2)
 
     def _refresh_daily(self, dedup: DataFrame, touched: DataFrame, scratch: str) -> None:
-        """Recompute the days of the touched months; unmatched dates form the NULL day."""
+        """Recompute the days of the touched months.
+
+        Every row without a calendar date lives in the NO_CALENDAR_MONTH
+        partition, so the NULL day is rebuilt whole from that one partition.
+        """
         rows = dedup.join(F.broadcast(touched), "_month", "left_semi").drop("_month")
-        lines = join_dimensions(rows, self.clean)
-        daily = daily_figures(lines).withColumn("_month", F.trunc("order_date", "month"))
-        unmatched = touched.join(
-            F.broadcast(self.dims.date.select(_month_key(F.col("DateKey")).alias("_month")).distinct()),
-            "_month", "left_anti")
-        if unmatched.limit(1).count() == 0:
-            daily = daily.where(F.col("order_date").isNotNull())
-        else:
-            # Orphan date keys of any month all land on the NULL day, so it is
-            # recomputed from every row without a calendar match.
-            calendar = self.dims.date.select("DateKey")
-            orphans = dedup.join(calendar, dedup.OrderDateKey == calendar.DateKey, "left_anti").drop("_month")
-            null_day = daily_figures(join_dimensions(orphans, self.clean)).withColumn(
-                "_month", F.lit(None).cast("date"))
-            daily = daily.where(F.col("order_date").isNotNull()).unionByName(null_day)
+        daily = daily_figures(join_dimensions(rows, self.clean)).withColumn(
+            "_month", F.trunc("order_date", "month"))
         _overwrite_partitions(daily, self.state.path("daily"), "_month", scratch)
 
     def _update_customers(self, before: DataFrame, merged: DataFrame, scratch: str) -> None:
