@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart import model
+from salesmart import model, session
 from salesmart.operators import cleanse, marts, quality, views
 from salesmart.operators.unify import clean_dimensions, join_dimensions
 from salesmart.plans import enrich
@@ -38,7 +38,7 @@ VIEW_NAMES = ("vw_product_performance", "vw_customer_behavior", "vw_daily_analyt
 
 def land_bronze(tables: SalesTables, layers: Layers = Layers()) -> dict[str, DataFrame]:
     """Store the raw tables unchanged as bronze tables."""
-    return {name: catalog.write_table(df, layers.bronze, name) for name, df in tables.by_name().items()}
+    return catalog.write_tables(tables.by_name(), layers.bronze)
 
 
 def bronze_tables(spark: SparkSession, layers: Layers = Layers()) -> SalesTables:
@@ -54,22 +54,25 @@ def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = "quality
     """
     checked = raw.by_name()
     checked[model.FACT] = dedup
-    orphans = catalog.write_table(quality.orphan_report(checked), layer, "orphan_report")
-    ranges = catalog.write_table(quality.range_report(dedup), layer, "range_report")
-    catalog.write_table(quality.duplicate_report(raw.by_name()), layer, "duplicate_report")
-    catalog.write_table(quality.null_profiles(checked), layer, "null_profile")
-    return quality.warn_on_failures(quality.quality_verdict(orphans, ranges))
+    stored = catalog.write_tables({
+        "orphan_report": quality.orphan_report(checked),
+        "range_report": quality.range_report(dedup),
+        "duplicate_report": quality.duplicate_report(raw.by_name()),
+        "null_profile": quality.null_profiles(checked),
+    }, layer)
+    return quality.warn_on_failures(quality.quality_verdict(stored["orphan_report"], stored["range_report"]))
 
 
 def refresh_unified(raw: SalesTables, layers: Layers = Layers()) -> DataFrame:
     """Check, deduplicate, clean and join the raw tables; store the unified lines
     and the six cleaned dimensions, and return the stored unified table."""
-    dedup = cleanse.deduplicate_sales(raw.fact)
+    # Stored once: the quality reports and the join all read it.
+    dedup = session.materialize(cleanse.deduplicate_sales(raw.fact), "dedup")
     run_quality_checks(raw, dedup)
     dims = clean_dimensions(raw)
-    for raw_name, frame in dims.by_name().items():
-        catalog.write_table(frame, layers.silver, model.CLEAN_DIMENSION_NAMES[raw_name])
-    return catalog.write_table(join_dimensions(dedup, dims), layers.silver, UNIFIED_TABLE)
+    frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
+    frames[UNIFIED_TABLE] = join_dimensions(dedup, dims)
+    return catalog.write_tables(frames, layers.silver)[UNIFIED_TABLE]
 
 
 def refresh_enriched(unified: DataFrame, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,15 +91,12 @@ def refresh_silver(spark: SparkSession, layers: Layers = Layers(), rules: Rules
 
 def build_marts(enriched: DataFrame, layer: str = "gold") -> dict[str, DataFrame]:
     """Store the four gold marts built from the enriched lines."""
-    return {
-        "customer_summary": catalog.write_table(marts.customer_summary(enriched), layer, "customer_summary"),
-        "product_performance_summary": catalog.write_table(
-            marts.product_summary(enriched), layer, "product_performance_summary"),
-        "monthly_sales_summary": catalog.write_table(
-            marts.monthly_sales_summary(enriched), layer, "monthly_sales_summary"),
-        "regional_performance_summary": catalog.write_table(
-            marts.regional_summary(enriched), layer, "regional_performance_summary"),
-    }
+    return catalog.write_tables({
+        "customer_summary": marts.customer_summary(enriched),
+        "product_performance_summary": marts.product_summary(enriched),
+        "monthly_sales_summary": marts.monthly_sales_summary(enriched),
+        "regional_performance_summary": marts.regional_summary(enriched),
+    }, layer)
 
 
 def view_frames(enriched: DataFrame, product_summary: DataFrame, customer_summary: DataFrame) -> dict[str, DataFrame]:

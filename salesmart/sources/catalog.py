@@ -7,6 +7,8 @@ Tables are registered over a fixed location under the warehouse folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,21 @@ def write_table(
     return read_table(spark, layer, name)
 
 
+def write_tables(frames: dict[str, DataFrame], layer: str, parallel_jobs: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    Each table is its own job; running a few at once keeps the cluster busy
+    while small tables commit.  Returns the stored tables by name.
+    """
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
+    create_layer(spark, layer)
+    with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(frames))) as pool:
+        futures = {name: pool.submit(write_table, df, layer, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(f"`{layer}`.`{name}`")
 
