@@ -22,7 +22,7 @@ from salesmart.llm.text import blocks, utf8_view, word_bounds
 #: Text bytes whose windows share one hash range; a range is sorted in one task and takes about ten times as much memory.
 RANGE_BYTES = 8 << 20
 #: Windows that a task gathers before it packs them.
-PACK_WINDOWS = 4_000_000
+PACK_WINDOWS = 1_000_000
 
 _PACK = "range int, hashes binary, docs binary, counts binary, starts binary"
 
