@@ -70,8 +70,9 @@ class Model:
     parameters: np.ndarray | None = None
 
     @property
-    def numbers(self) -> dict[bytes, int]:
-        return {w: k for k, w in zip(range(SHORTLIST), self.counts)}
+    def places(self) -> dict[bytes, int]:
+        """Rank of each frequent word; the first ones are entries of the neural model."""
+        return {w: k for k, w in enumerate(self.counts)}
 
     @property
     def entry_counts(self) -> np.ndarray:
@@ -102,7 +103,7 @@ def _start_parameters(counts: np.ndarray) -> np.ndarray:
     parts["near"] += np.eye(SIZE)
     parts["far"] += np.eye(SIZE)
     parts["bias"][:] = np.log(np.maximum(counts, 1e-9) / counts.sum())
-    return flat
+    return flat.astype(np.float32)
 
 
 def _sum_rows(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -114,10 +115,11 @@ def nce_step(flat: np.ndarray, squares: np.ndarray, far: np.ndarray, near: np.nd
              log_noise: np.ndarray, rate: float = 0.1) -> None:
     """One step on a batch: tell each true word from noise words drawn by frequency, shared by the batch."""
     p = _parts(flat)
+    few = np.float32(np.log(len(noise)))
     r1, r2 = p["words"][near], p["words"][far]
     query = r1 @ p["near"] + r2 @ p["far"]
-    true = np.einsum("ij,ij->i", query, p["out"][word]) + p["bias"][word] - log_noise[word] - np.log(len(noise))
-    false = query @ p["out"][noise].T + p["bias"][noise] - log_noise[noise] - np.log(len(noise))
+    true = np.einsum("ij,ij->i", query, p["out"][word]) + p["bias"][word] - log_noise[word] - few
+    false = query @ p["out"][noise].T + p["bias"][noise] - log_noise[noise] - few
     up = 1 / (1 + np.exp(np.clip(true, -30, 30)))
     down = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
     d_query = up[:, None] * p["out"][word] - down @ p["out"][noise]
@@ -129,23 +131,26 @@ def nce_step(flat: np.ndarray, squares: np.ndarray, far: np.ndarray, near: np.nd
     g["bias"][:] = np.bincount(word, up, ENTRIES) - np.bincount(noise, down.sum(axis=0), ENTRIES)
     slope /= len(word)
     squares += slope * slope
-    flat += rate * slope / np.sqrt(squares + 1e-10)
+    flat += np.float32(rate) * slope / np.sqrt(squares + np.float32(1e-10))
 
 
-def _numbered(texts: pa.Array, numbers: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Tokens of each text, and their entries after two starts."""
-    get = numbers.get
+def _placed(texts: pa.Array, places: dict[bytes, int]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Tokens of each text, their ranks (-1 if infrequent), and their entries after two starts."""
+    get = places.get
     for text in texts:
         words = tokens((text.as_py() or "").encode())
-        yield words, np.array([START, START, *(get(w, OTHER) for w in words)])
+        ranks = np.array([get(w, -1) for w in words])
+        entries = np.full(len(words) + 2, START)
+        entries[2:] = np.where((ranks < 0) | (ranks >= SHORTLIST), OTHER, ranks)
+        yield words, ranks, entries
 
 
 def _train(model: Model, flat: np.ndarray):
-    numbers, frequency = model.numbers, model.entry_counts / model.entry_counts.sum()
+    places, frequency = model.places, model.entry_counts / model.entry_counts.sum()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, seen = flat.copy(), np.full(len(flat), 1e-4), 0
-        log_noise = np.log(np.maximum(frequency, 1e-12))
+        own, squares, seen = flat.copy(), np.full(len(flat), 1e-4, dtype=np.float32), 0
+        log_noise = np.log(np.maximum(frequency, 1e-12)).astype(np.float32)
         random = np.random.default_rng(13)
         held: list[np.ndarray] = []
         waiting = 0
@@ -158,7 +163,7 @@ def _train(model: Model, flat: np.ndarray):
             return len(triples)
 
         for batch in batches:
-            for _, ids in _numbered(batch.column(0), numbers):
+            for _, _, ids in _placed(batch.column(0), places):
                 held.append(np.stack([ids[:-2], ids[1:-1], ids[2:]], axis=1))
                 waiting += len(ids) - 2
                 if waiting >= 16 * _BATCH:
@@ -168,7 +173,7 @@ def _train(model: Model, flat: np.ndarray):
             seen += learn()
         if seen:
             yield pa.record_batch([pa.array([int(random.integers(1 << 30)) ^ seen]), pa.array([float(seen)]),
-                                   pa.array([(own * seen).tolist()], pa.list_(pa.float64()))], names=["task", "seen", "sums"])
+                                   pa.array([(own.astype(np.float64) * seen).tolist()], pa.list_(pa.float64()))], names=["task", "seen", "sums"])
 
     return run
 
@@ -197,7 +202,7 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
         trained = texts.mapInArrow(_train(model, flat), "task long, seen double, sums array<double>")
         parts = trained.repartition(_AVERAGERS, "task").mapInArrow(_add_up, "seen double, sums array<double>").collect()
         if parts:
-            flat = sum(np.array(r.sums) for r in parts) / sum(r.seen for r in parts)
+            flat = (sum(np.array(r.sums) for r in parts) / sum(r.seen for r in parts)).astype(np.float32)
     model.parameters = flat
     return model
 
@@ -217,19 +222,18 @@ def score_tables(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _scorer(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, counts = model.numbers, model.counts
+        places = model.places
         near, far, norm = score_tables(model.parameters)
-        logs = {w: np.log10(n + 1) for w, n in counts.items()}
+        logs = np.log10(np.array([*model.counts.values(), 0]) + 1.0)  # the last one is for rank -1
         for batch in batches:
             rows: list[tuple] = []
-            for words, ids in _numbered(batch.column(1), numbers):
+            for words, ranks, ids in _placed(batch.column(1), places):
                 a, b, c = ids[:-2], ids[1:-1], ids[2:]
                 neural = float((near[b, c] + far[a, c] - norm[a, b]).sum(dtype=np.float64)) / np.log(10)
-                known = [logs[w] for w in words if w in logs]
+                known, other = logs[ranks], c == OTHER
                 # Frequent words outside the shortlist still need their share of the common entry.
-                shared = sum(logs[w] for w, k in zip(words, c.tolist()) if k == OTHER and w in logs)
-                rare = Counter(w for w in words if w not in logs)
-                rows.append((len(words), len(known), float(sum(known)), neural, float(shared), int((c == OTHER).sum()), rare))
+                rare = Counter([words[k] for k in np.flatnonzero(ranks < 0).tolist()])
+                rows.append((len(words), int((ranks >= 0).sum()), float(known.sum()), neural, float(known[other].sum()), int(other.sum()), rare))
             columns = list(zip(*rows)) or [()] * 7
             sizes = np.concatenate([[0], np.cumsum([len(r) for r in columns[6]])]).astype(np.int32)
             rare = pa.StructArray.from_arrays([pa.array([w for r in columns[6] for w in r], pa.binary()),

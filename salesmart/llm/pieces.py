@@ -27,11 +27,11 @@ from salesmart.llm.rolling import mixed, power_tables
 
 SPACE = "▁"
 #: Different words, and pairs of pieces, that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Longer stretches without a space are solved one by one, shorter ones together.
 SHORT = 48
 _SLOTS = 1 << 21
-_ROWS = 2_000
+_ROWS = 500
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -89,8 +89,10 @@ class Transducer:
         self.place = np.append(order, -1)
         self.weights = np.array([0.0 if self.merges else -self.score[p] for p in self.names])
         self.numbers = np.array([self.number[p] for p in self.names])
-        self.first = np.searchsorted(self.hashes, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48))
+        self.first = np.searchsorted(self.hashes, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46)).astype(np.int32)
         self.depth = int(np.diff(self.first, append=len(order)).max())
+        # A search may look past its last candidate.
+        self.hashes = np.append(self.hashes, np.full(self.depth, 2**64 - 1, dtype=np.uint64))
         self.slot_pair, self.slot_open = np.full(_SLOTS, -1, dtype=np.int64), np.zeros(_SLOTS, dtype=bool)
 
     def merged(self, text: str) -> list[str]:
@@ -148,15 +150,11 @@ class Transducer:
         self.known = _Places()
         self.begins, self.counts, self.values = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each piece in `names`, -1 where there is none."""
-        at = self.first[(hashes >> np.uint64(48)).astype(np.int64)]
-        found = np.full(len(hashes), -1)
-        for k in range(self.depth):
-            slot = np.minimum(at + k, len(self.place) - 1)
-            hit = self.hashes[slot] == hashes
-            found[hit] = self.place[slot[hit]]
-        return found
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes belong to pieces, and the place of these pieces in `names`."""
+        at = self.first[(hashes >> np.uint64(46)).astype(np.int32)]
+        hits = [np.flatnonzero(self.hashes[at + k] == hashes) for k in range(self.depth)]
+        return np.concatenate(hits), np.concatenate([self.place[at[hit] + k] for k, hit in enumerate(hits)])
 
     def _may_follow(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """The filter for arrays of places in `names`; -1 stands for no piece before."""
@@ -175,43 +173,40 @@ class Transducer:
         return answer
 
     def paths(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """`path` for many short stretches at once, one end position after another: all numbers, and how many each has."""
-        sizes = np.array([len(t) for t in texts])
-        width = int(sizes.max())
-        points = np.array(texts, dtype=f"U{width}").view(np.uint32).reshape(len(texts), width)
-        sums = np.zeros((len(texts), width + 1), dtype=np.uint64)
-        np.cumsum((points.astype(np.uint64) + np.uint64(1)) * _POWERS[0][:width], axis=1, out=sums[:, 1:])
-        cost = np.full((len(texts), width + 1), np.inf)
-        cost[:, 0] = 0
-        last = np.full((len(texts), width + 1), -1)
-        step = np.ones((len(texts), width + 1), dtype=np.int64)
+        """`path` for many short stretches at once, shorter ones first: all numbers, and how many each has."""
+        sizes = np.array(list(map(len, texts)))
+        n, width = len(texts), int(sizes[-1])
+        points = np.array(texts, dtype=f"U{width}").view(np.uint32).reshape(n, width).T
+        sums = np.zeros((width + 1, n), dtype=np.uint64)
+        np.cumsum((points.astype(np.uint64) + np.uint64(1)) * _POWERS[0][:width, None], axis=0, out=sums[1:])
+        cost, last, step = np.full((width + 1, n), np.inf), np.full((width + 1, n), -1, dtype=np.int32), np.ones((width + 1, n), dtype=np.int32)
+        cost[0] = 0
         for end in range(1, width + 1):
-            rows = np.flatnonzero(sizes >= end)
+            reach = int(np.searchsorted(sizes, end))
             for start in range(max(0, end - self.longest), end):
-                piece = self._find(mixed((sums[rows, end] - sums[rows, start]) * _POWERS[1][start]))
-                hit = np.flatnonzero(piece >= 0)
-                own, piece = rows[hit], piece[hit]
-                if self.merges:
-                    fits = self._may_follow(last[own, start], piece)
-                    hit, own, piece = hit[fits], own[fits], piece[fits]
-                through = cost[own, start] + self.weights[piece]
-                better = through < cost[own, end]
-                own, piece = own[better], piece[better]
-                cost[own, end], last[own, end], step[own, end] = through[better], piece, end - start
-                if self.merges:  # one path is open, so its piece is final
-                    rows = np.delete(rows, hit)
-            lost = np.flatnonzero((sizes >= end) & np.isinf(cost[:, end]))
-            cost[lost, end] = cost[lost, end - 1] + (0 if self.merges else self.fallback)
+                row, piece = self._find(mixed((sums[end, reach:] - sums[start, reach:]) * _POWERS[1][start]))
+                row += reach
+                if self.merges:  # one path is open, so a piece found before is final
+                    free = np.isinf(cost[end, row])
+                    row, piece = row[free], piece[free]
+                    fits = self._may_follow(last[start, row].astype(np.int64), piece)
+                    row, piece = row[fits], piece[fits]
+                through = cost[start, row] + self.weights[piece]
+                better = through < cost[end, row]
+                row = row[better]
+                cost[end, row], last[end, row], step[end, row] = through[better], piece[better], end - start
+            lost = reach + np.flatnonzero(np.isinf(cost[end, reach:]))
+            cost[end, lost] = cost[end - 1, lost] + (0 if self.merges else self.fallback)
         found: list[list[np.ndarray]] = []
         at, rows = sizes.copy(), np.arange(len(texts))
         while len(rows := rows[at[rows] > 0]):
-            piece = last[rows, at[rows]]
+            piece = last[at[rows], rows]
             plain = piece >= 0
             found.append([rows[plain], at[rows][plain] * 4, self.numbers[piece[plain]]])
             for row in rows[~plain].tolist():
                 spelled = self.spell(texts[row][at[row] - 1])
                 found.append([np.full(len(spelled), row), at[row] * 4 - len(spelled) + 1 + np.arange(len(spelled)), np.array(spelled)])
-            at[rows] -= step[rows, at[rows]]
+            at[rows] -= step[at[rows], rows]
         row, place, number = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((place, row))
         return number[order].astype(np.int32), np.bincount(row, minlength=len(texts))
