@@ -2,24 +2,30 @@
 
 Every write replaces the table's rows and schema.  A table is never
 overwritten from a plan that reads it: jobs read the layer below.
-Tables are registered over a fixed location under the warehouse folder.
+Each write goes to a new folder under the warehouse, and the table then points
+to it, so runs that overlap never touch each other's files.
 """
 
 from __future__ import annotations
 
+import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_registering = threading.Lock()
+
+
 def create_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
 
 
 def table_location(spark: SparkSession, layer: str, name: str) -> str:
-    """Where a layer table's files live: `<warehouse>/<layer>.db/<name>`."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer}.db/{name}"
+    """A new folder for one write of a layer table: `<warehouse>/<layer>.db/<name>-<unique>`."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{layer}.db/{name}-{uuid.uuid4().hex}"
 
 
 def write_table(
@@ -31,23 +37,23 @@ def write_table(
 ) -> DataFrame:
     """Create the layer if missing, replace `layer.name` with `df`, and return the stored table.
 
-    The files are replaced at the table's location and the catalog entry is
-    then registered afresh over them, so a changed schema replaces the old
-    one and a rerun after a stop succeeds whatever the stop left behind.
+    The rows go to a new folder before the catalog entry is replaced, so readers
+    of an earlier version keep their files.  Earlier folders are left in place.
     """
     spark = df.sparkSession
     create_layer(spark, layer)
     location = table_location(spark, layer, name)
     qualified = f"`{layer}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    writer = df.write.mode("overwrite").format(file_format)
+    writer = df.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    spark.sql(f"CREATE TABLE {qualified} USING {file_format} LOCATION '{location}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return read_table(spark, layer, name)
+    with _registering:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING {file_format} LOCATION '{location}'")
+        if partition_by:
+            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    return spark.read.format(file_format).load(location)
 
 
 def write_tables(frames: dict[str, DataFrame], layer: str, parallel_jobs: int = 4) -> dict[str, DataFrame]:
