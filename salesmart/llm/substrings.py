@@ -110,7 +110,8 @@ def _repeats(table: pa.Table) -> pa.Table:
         order = np.argsort(hashes)
         same = np.diff(hashes[order]) == 0
         shared = np.zeros(len(order), dtype=bool)
-        shared[1:], shared[:-1] = same, same | shared[:-1]
+        shared[1:] = same
+        shared[:-1] |= same
         order = order[shared]
         order = order[np.lexsort((starts[order], docs[order], hashes[order]))]
         h, d, s = hashes[order], docs[order], starts[order]

@@ -73,7 +73,8 @@ def needed_visits(rows: np.ndarray, first: np.ndarray, second: np.ndarray, thres
     seen, back = visit_cells(rows, first, second, cells), visit_cells(twins, first, second, cells)
     # Either of a pair may find the other.
     place = np.minimum((seen == back[:, :1]).argmax(axis=1), (back == seen[:, :1]).argmax(axis=1))
-    return int(np.sort(place)[min(len(place) - 1, math.ceil(TARGET_RECALL * len(place)))]) + 1
+    # A few cells more keep small tables exact.
+    return max(8, int(np.sort(place)[min(len(place) - 1, math.ceil(TARGET_RECALL * len(place)))]) + 1)
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
