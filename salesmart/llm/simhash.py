@@ -131,16 +131,18 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
         raise ValueError("max_distance must be between 1 and 7")
     name = prints.columns[0]
     distinct = materialize(prints.select(F.col(name).alias("print")).filter("print is not null").distinct(), "fingerprints")
-    choices = [_signed(sum(0xFF << 8 * k for k in c)) for c in combinations(range(8), 8 - max_distance)]
-    posted = distinct.select("print", F.explode(F.array(
-        *(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(choices)))).alias("key"))
-    lengths = materialize(posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "postings")
-    met = posted.join(lengths, "key")
+    masks = F.array(*(F.lit(_signed(sum(0xFF << 8 * k for k in c))) for c in combinations(range(8), 8 - max_distance)))
+    posted = distinct.select("print", F.posexplode(masks).alias("choice", "mask")).select("print", F.col("choice").cast("short").alias("choice"))
+    # A list is named by its choice and a hash of the chosen bytes, worked out where needed: shuffled rows stay short.
+    chosen = F.hash(F.col("print").bitwiseAND(masks[F.col("choice")])).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    list_key = F.shiftleft(F.col("choice").cast("long"), 32).bitwiseOR(chosen)
+    lengths = materialize(posted.groupBy(list_key.alias("key")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "postings")
+    met = posted.join(lengths, list_key == F.col("key"))
     lists = met.filter(F.col("n") <= LIST_LIMIT).groupBy("key").agg(F.collect_list("print").alias("prints")).select("prints")
     links = lists.mapInArrow(_link_lists(max_distance), "a long, b long")
     crowded = lengths.filter(F.col("n") > LIST_LIMIT)
     if not crowded.isEmpty():
-        links = links.unionByName(_midpoint_links(posted.join(crowded, "key").select("print").distinct(), max_distance))
+        links = links.unionByName(_midpoint_links(posted.join(crowded, list_key == F.col("key")).select("print").distinct(), max_distance))
     return connected_components(links, "fingerprint-links").withColumnRenamed("node", "fingerprint")
 
 
