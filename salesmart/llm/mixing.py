@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.text import count_words
+from salesmart.session import materialize
 
 
 def cycled_weights(weights: tuple[float, ...] = (3, 1, 2)) -> Column:
@@ -41,14 +42,15 @@ def source_targets(sized: DataFrame, share: float = 1.5, max_repeats: float = 2.
                     F.coalesce(F.least("_cap", F.col("_level") * F.col("_weight")), F.col("_cap")).alias("target")))
 
 
-def _planned(docs: DataFrame, key: str, text: str, source: str, seed: int, share: float, max_repeats: float,
+def _planned(docs: DataFrame, key: str, size: Column, source: str, seed: int, share: float, max_repeats: float,
              weights: tuple[float, ...]) -> DataFrame:
     """Add one struct column `_mix` with the source's figures, its rate and the document's copies.
 
-    Only one row per source is joined to the documents, so small sets of sources never shuffle the texts.
+    The table of one row per source is stored first.  Spark then knows its size when it
+    plans the join, and does not shuffle the documents if the sources are few.
     """
-    size = count_words(F.col(text))
-    targets = source_targets(docs.select(F.col(source).alias("source"), size.alias("size")), share, max_repeats, weights)
+    targets = materialize(source_targets(docs.select(F.col(source).alias("source"), size.alias("size")), share, max_repeats, weights),
+                          "source-targets")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeats)))).otherwise(0.0)
     source_row = targets.withColumn("rate", rate).select(F.struct("source", "source_size", "target", "rate").alias("_of"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -68,14 +70,14 @@ def plan_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     null text has size 0 and follows its source's rate; a source without any
     words has rate 0.
     """
-    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).alias("source"))
-    planned = _planned(own, "key", "text", "source", seed, share, max_repeats, weights)
-    return planned.select(F.col("key").alias(key), count_words(F.col("text")).alias("size"), "_mix.*")
+    own = docs.select(F.col(key).alias("key"), count_words(F.col(text)).alias("size"), F.col(source).alias("source"))
+    planned = _planned(own, "key", F.col("size"), "source", seed, share, max_repeats, weights)
+    return planned.select(F.col("key").alias(key), "size", "_mix.*")
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 17,
                 share: float = 1.5, max_repeats: float = 2.0, weights: tuple[float, ...] = (3, 1, 2)) -> DataFrame:
     """Emit the rows of `docs` as often as `plan_copies` takes them, all columns unchanged."""
-    planned = _planned(docs, key, text, source, seed, share, max_repeats, weights)
+    planned = _planned(docs, key, count_words(F.col(text)), source, seed, share, max_repeats, weights)
     return (planned.withColumn("_mix", F.explode(F.array_repeat(F.lit(1), F.col("_mix.copies").cast("int"))))
             .select(*docs.columns))
