@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -233,8 +234,12 @@ def typed_sheet(
     `schema`, each column's type is inferred from the kinds of its cells:
     whole numbers give bigint, other numbers double, date-styled numbers
     timestamp, booleans boolean, and anything mixed string.  With `schema`,
-    columns are matched by their landed names and cast to it.
+    columns are matched by their landed names and cast to it.  Headers that land
+    under one name (`List Price` and `List_Price`) share one column.
     """
+    landed: dict[str, list[str]] = {}
+    for h in headers:
+        landed.setdefault(normalize_name(h), []).append(h)
     cells = F.map_from_entries(
         F.transform("cells", lambda c: F.struct(c["header"], F.struct(c["kind"], c["value"])))
     )
@@ -247,14 +252,14 @@ def typed_sheet(
             .collect()
         ):
             kinds[r["header"]] = set(r["kinds"])
-        types = {h: _type_for(kinds.get(h, set())) for h in headers}
+        types = {name: _type_for(set().union(*(kinds.get(h, set()) for h in own))) for name, own in landed.items()}
     else:
         by_name = {f.name: f.dataType for f in schema.fields}
-        types = {h: by_name.get(normalize_name(h), T.StringType()) for h in headers}
+        types = {name: by_name.get(name, T.StringType()) for name in landed}
     columns = []
-    for h in headers:
-        cell = F.col("_cells")[h]
-        columns.append(_typed(cell["value"], cell["kind"], types[h]).alias(normalize_name(h)))
+    for name, own in landed.items():
+        cell = F.coalesce(*(F.col("_cells")[h] for h in own))
+        columns.append(_typed(cell["value"], cell["kind"], types[name]).alias(name))
     out = keyed.select(*columns)
     if schema is not None:
         present = set(out.columns)
@@ -312,12 +317,18 @@ def read_fact_sheet(files: DataFrame) -> DataFrame:
 def land_workbooks(files: DataFrame) -> dict[str, DataFrame]:
     """Every sheet name of every workbook as one table, keyed by lower-cased sheet name.
 
-    Sheet names and headers are gathered once (one small row per sheet
-    column); a header-only sheet still yields its (empty) table.
+    Sheets whose names differ only in case land in one table.  Sheet names and
+    headers are gathered once (one small row per sheet column); a header-only
+    sheet still yields its (empty) table.
     """
-    sheet_names = {r["sheet_name"] for r in list_sheets(files).select("sheet_name").distinct().collect()}
     headers = ordered_headers(sheet_headers(files))
+    sheets: dict[str, list[str]] = {}
+    for name in sorted(r["sheet_name"] for r in list_sheets(files).select("sheet_name").distinct().collect()):
+        sheets.setdefault(table_name(name), []).append(name)
     return {
-        table_name(name): read_sheet(files, name, headers=headers.get(name, []))
-        for name in sorted(sheet_names)
+        table: typed_sheet(
+            reduce(DataFrame.unionByName, (sheet_rows(files, name) for name in names)),
+            list(dict.fromkeys(h for name in names for h in headers.get(name, []))),
+        )
+        for table, names in sheets.items()
     }

@@ -110,3 +110,13 @@ def test_normalize_names(spark):
     df = spark.createDataFrame([(1, 2.0)], "`List Price` long, `Product  Cost` double")
     assert workbook.normalize_names(df).columns == ["List_Price", "Product__Cost"]
     assert workbook.table_name("DimProductTable") == "dimproducttable"
+
+
+def test_names_that_land_alike_keep_all_rows(spark):
+    books = [("/landing/a.xlsx", [("Sales", [["List Price", "Item"], [1, "x"], [2, "y"]])]),
+             ("/landing/b.xlsx", [("SALES", [["List_Price", "Item"], [3, "z"]])])]
+    files = spark.createDataFrame([(path, workbook_bytes(sheets)) for path, sheets in books], "path string, content binary")
+    tables = workbook.land_workbooks(files)
+    assert list(tables) == ["sales"]
+    assert tables["sales"].columns == ["List_Price", "Item"]
+    assert sorted(map(tuple, tables["sales"].collect())) == [(1, "x"), (2, "y"), (3, "z")]
