@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import materialize
+
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
 #: Bounds the size of a file, which one task reads whole.
@@ -123,8 +125,10 @@ def write_pages(pages: DataFrame, path: str, key: str = "page_id", uri: str = "u
     """
     own = pages.select(F.col(key).cast("long").alias("key"), F.col(uri).cast("string").alias("uri"), F.col(html).alias("html"),
                        F.sha1(F.coalesce(F.col(html), F.lit(""))).alias("digest"), F.coalesce(F.octet_length(html), F.lit(0)).alias("size"))
+    # Stored first, so that Spark knows its size and need not shuffle and sort the pages if few repeat.
     kept = (own.filter(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max("key").alias("first"), F.count(F.lit(1)).alias("times"))
-            .filter("times > 1").select("digest", "first").hint("rebalance"))
+            .filter("times > 1").select("digest", "first"))
+    kept = materialize(kept, "repeated-pages")
     refers_to = F.when((F.col("first") != F.col("key")) & (F.col("size") >= least_revisit_bytes), F.col("first"))
     records = own.join(kept, "digest", "left").select("key", "uri", "html", refers_to.alias("refers_to")).mapInArrow(_write(segment_bytes), "record binary")
     # The text writer stores bytes as they are; its line end closes each record.
