@@ -95,7 +95,7 @@ def _windows(length: int, ranges: int):
 
 
 def _repeats(table: pa.Table) -> pa.Table:
-    """Of one hash range, the windows that also start earlier, as one row of starts per document."""
+    """Of one hash range, the windows that also start earlier, one row each: their number follows the input, however many ranges there are."""
     hashes, docs, starts, settled = [], [], [], []
     for h, d, c, s in zip(*(table.column(k).to_pylist() for k in ("hashes", "docs", "counts", "starts"))):
         place = (np.repeat(_from_planes(d, 8).view(np.int64), _from_planes(c, 4).astype(np.int64)), _from_planes(s, 4).astype(np.int32))
@@ -121,12 +121,7 @@ def _repeats(table: pa.Table) -> pa.Table:
         later = (d != d[first]) | (s != s[first])
         settled.append((d[later], s[later]))
     docs, starts = (np.concatenate(x) for x in zip(*settled))
-    order = np.argsort(docs, kind="stable")
-    docs, starts = docs[order], starts[order]
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    edges = np.concatenate([[0], cuts, [len(docs)]]).astype(np.int32) if len(docs) else np.zeros(1, np.int32)
-    return pa.table({"key": pa.array(docs[edges[:-1]], pa.int64()),
-                     "starts": pa.ListArray.from_arrays(pa.array(edges), pa.array(starts, pa.int32()))})
+    return pa.table({"key": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int32())})
 
 
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20) -> DataFrame:
@@ -140,8 +135,8 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     own = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).filter("key is not null and text is not null")
     size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
-    found = own.mapInArrow(_windows(length, ranges), _PACK).groupBy("range").applyInArrow(_repeats, "key long, starts array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = own.mapInArrow(_windows(length, ranges), _PACK).groupBy("range").applyInArrow(_repeats, "key long, start int")
+    return found.groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
