@@ -16,14 +16,7 @@ def deduplicate(df: DataFrame, keys: tuple[str, ...], order_by: tuple[str, ...])
     combines repeats map-side before the shuffle; a key repeated by a large
     share of all rows therefore never lands whole in one task.  Strings
     compare by code point, so the survivor does not depend on row order.
-
-    An input read as fewer splits than the cluster has cores (one small
-    file) is first spread by the key's hash; the aggregate reuses that
-    partitioning, so it is still a single shuffle, and the work runs on all
-    cores instead of one task.
     """
-    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
-        df = df.repartition(*keys)
     ordering = F.struct(
         *[e for c in order_by for e in (F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c))]
     )

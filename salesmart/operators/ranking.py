@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 
 from salesmart.session import materialize
 
-# The most rows one task is asked to sort for a rank: a larger group (or
-# input) is ranked by the distributed global sort instead; there are at
-# most rows / HOT_GROUP_ROWS such groups.
-HOT_GROUP_ROWS = 2_000_000
-
 
 def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     ordered = df.orderBy(*order).withColumns(
@@ -30,24 +25,12 @@ def _sorted_checkpoint(df: DataFrame, order: list[Column]) -> DataFrame:
     return materialize(ordered, "ranked")
 
 
-def _window_rank(df, order, rank_name, running, total) -> DataFrame:
-    ordered = Window.orderBy(*order)
-    out = df.withColumn(rank_name, F.row_number().over(ordered))
-    if running:
-        frame = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(running[1], F.sum(running[0]).over(frame).cast(df.schema[running[0]].dataType))
-    if total:
-        out = out.withColumn(total[1], F.sum(total[0]).over(Window.partitionBy()).cast(df.schema[total[0]].dataType))
-    return out
-
-
 def ordered_rank(
     df: DataFrame,
     order: list[Column],
     rank_name: str,
     running: tuple[str, str] | None = None,
     total: tuple[str, str] | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add `rank_name` = 1..n in `order`; optionally a running sum and a grand total.
 
@@ -56,17 +39,7 @@ def ordered_rank(
     column, output name): the sum of the value over all rows, attached to
     every row.  The order must be total (end it with the grain's keys) for
     the result to be deterministic.
-
-    Inputs of at most `single_task_rows` rows (counted first) are ranked by
-    one ordered window, which a single task handles; larger inputs take the
-    distributed path.
     """
-    limit = HOT_GROUP_ROWS if single_task_rows is None else single_task_rows
-    if limit > 0:
-        # Stored once: it is read for its size and again for the ranks.
-        df = materialize(df, "rank-input")
-        if df.count() <= limit:
-            return _window_rank(df, order, rank_name, running, total)
     ordered = _sorted_checkpoint(df, order)
     aggs = [F.count(F.lit(1)).alias("_rows"), F.min("_seq").alias("_first")]
     if running:
@@ -102,12 +75,21 @@ def ordered_rank(
     return ranked.drop("_part", "_seq", "_first", "_rows_before", "_sum_before", "_within")
 
 
-def _sorted_group_rank(
-    df: DataFrame, groups: list[str], order: list[Column], rank_name: str, total: tuple[str, str] | None
+def grouped_rank(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    rank_name: str,
+    total: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Per-group ranks from global positions: position minus the group's first position."""
-    keyed = ordered_rank(df, [*(F.col(g).asc_nulls_first() for g in groups), *order], "_global",
-                         single_task_rows=0)
+    """Add `rank_name` = 1..n within each group (NULL group values are one group).
+
+    All rows are sorted by group and `order` across range partitions; a rank is
+    the row's global position minus that of its group's first row, so a very
+    large group is spread over many tasks.  `total` is (value column, output
+    name): the group's sum of the value, attached to each of its rows.
+    """
+    keyed = ordered_rank(df, [*(F.col(g).asc_nulls_first() for g in groups), *order], "_global")
     aggs = [F.min("_global").alias("_start")]
     if total:
         aggs.append(F.sum(total[0]).cast(df.schema[total[0]].dataType).alias(total[1]))
@@ -120,47 +102,3 @@ def _sorted_group_rank(
         *extra,
         (F.col("_global") - F.col("_start") + 1).cast("int").alias(rank_name),
     )
-
-
-def _window_group_rank(
-    df: DataFrame, groups: list[str], order: list[Column], rank_name: str, total: tuple[str, str] | None
-) -> DataFrame:
-    out = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    if total:
-        out = out.withColumn(
-            total[1], F.sum(total[0]).over(Window.partitionBy(*groups)).cast(df.schema[total[0]].dataType))
-    return out
-
-
-def grouped_rank(
-    df: DataFrame,
-    groups: list[str],
-    order: list[Column],
-    rank_name: str,
-    total: tuple[str, str] | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """Add `rank_name` = 1..n within each group (NULL group values are one group).
-
-    Ordinary groups are ranked by a window partitioned by the group.  Groups
-    with more than `hot_rows` rows are ranked by their global positions in
-    a range-partitioned sort minus the position of their first row, so one
-    very large group is spread over many tasks.  `total` is (value column,
-    output name): the group's sum of the value, attached to each of its
-    rows.  `df` is stored once, since it is read for group sizes and again
-    for the ranks.
-    """
-    df = materialize(df, "group-rank-input")
-    hot = [tuple(r) for r in df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_rows"))
-           .where(F.col("_rows") > hot_rows).select(*groups).collect()]
-    if not hot:
-        return _window_group_rank(df, groups, order, rank_name, total)
-    schema = df.select(*groups).schema
-    # At most rows / hot_rows keys: a bounded broadcast.
-    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, schema).select(
-        *[F.col(g).alias(f"_h_{g}") for g in groups]))
-    cond = [df[g].eqNullSafe(hot_keys[f"_h_{g}"]) for g in groups]
-    cold = df.join(hot_keys, cond, "left_anti")
-    large = df.join(hot_keys, cond, "left_semi")
-    return _window_group_rank(cold, groups, order, rank_name, total).unionByName(
-        _sorted_group_rank(large, groups, order, rank_name, total))

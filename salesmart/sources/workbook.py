@@ -55,11 +55,8 @@ def read_workbook_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Give the decoding tasks at least the cluster's parallelism, hashing by path."""
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        return files.repartition(parallelism, "path")
-    return files
+    """Deal the workbooks over all tasks by path: decoding costs far more than moving them."""
+    return files.repartition("path")
 
 
 def normalize_name(header: str) -> str:
