@@ -1,9 +1,9 @@
 """Approximate distinct counts and percentiles, for reports where a bounded
 error buys a single-pass, fixed-memory aggregate.
 
-Distinct counts use HyperLogLog++ sketches (about 1% relative standard
-error at the default setting), merged map-side, so a group holding a large
-share of all rows costs one small sketch per task.  Percentiles use
+Distinct counts use mergeable sketches (about 1% relative standard error
+for HyperLogLog++, 1.6% for theta sketches), combined map-side, so a group
+holding a large share of all rows costs one small sketch per task.  Percentiles use
 Spark's approximate quantile sketch, whose rank error is at most n divided
 by the accuracy.
 """
@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RSD = 0.01
-EXACT_UP_TO = 100
-# A group whose estimate is at most this is counted exactly; with the default
-# precision an estimate never strays this far above a true count of 100.
-EXACT_BELOW_ESTIMATE = 200
 
 
 def approx_monthly_customers(lines: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -30,28 +26,15 @@ def approx_monthly_customers(lines: DataFrame, rsd: float = DEFAULT_RSD) -> Data
     )
 
 
-def approx_product_reach(fact: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_product_reach(fact: DataFrame, log_entries: int = 12) -> DataFrame:
     """Exact line count and estimated distinct customers per product.
 
-    Products whose estimate is small are recounted exactly, so every count
-    up to 100 is exact; the recount touches only (product, customer) pairs
-    of those small products.
+    A theta sketch keeps up to 2**log_entries values as they are, so smaller
+    counts are exact.
     """
-    estimates = fact.groupBy("ProductKey").agg(
+    return fact.groupBy("ProductKey").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("CustomerKey", rsd).alias("estimate"),
-    )
-    small = estimates.where(F.col("estimate") <= EXACT_BELOW_ESTIMATE).select(
-        F.col("ProductKey").alias("_small_key"))
-    exact = (
-        fact.join(small, fact.ProductKey.eqNullSafe(small._small_key), "left_semi")
-        .groupBy("ProductKey").agg(F.count_distinct("CustomerKey").alias("exact"))
-        .withColumnRenamed("ProductKey", "_exact_key")
-    )
-    joined = estimates.join(exact, estimates.ProductKey.eqNullSafe(exact._exact_key), "left")
-    return joined.select(
-        "ProductKey", "lines",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("approx_customers"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("CustomerKey", log_entries)).cast("long").alias("approx_customers"),
     )
 
 

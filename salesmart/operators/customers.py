@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart import rules as R
 from salesmart.functions import exact_mean, first_match
 from salesmart.rules import DEFAULT_RULES, Rules
+from salesmart.session import materialize
 
 CUSTOMER_METRIC_COLUMNS = (
     "customer_key", "total_orders", "lifetime_value", "total_items_purchased",
@@ -31,9 +32,6 @@ def customer_metrics(lines: DataFrame, as_of: dt.date | None = None) -> DataFram
     date of all lines.  Partial aggregation keeps a customer that holds a
     large share of all lines from overloading one task.
     """
-    if as_of is None:
-        as_of = latest_order_date(lines)
-    as_of_col = F.lit(as_of).cast("date")
     agg = lines.groupBy("customer_key").agg(
         F.count("order_number").alias("total_orders"),
         F.sum("total_sales").cast("decimal(38,2)").alias("lifetime_value"),
@@ -42,6 +40,11 @@ def customer_metrics(lines: DataFrame, as_of: dt.date | None = None) -> DataFram
         F.min("order_date").alias("first_purchase_date"),
         F.max("order_date").alias("last_purchase_date"),
     )
+    if as_of is None:
+        # The customers hold the latest date too, so the lines are read only once.
+        agg = materialize(agg, "customers")
+        as_of = agg.agg(F.max("last_purchase_date")).first()[0]
+    as_of_col = F.lit(as_of).cast("date")
     return agg.withColumns(
         {
             "days_since_last_purchase": F.datediff(as_of_col, F.col("last_purchase_date")),

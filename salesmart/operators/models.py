@@ -23,10 +23,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators import customers
+from salesmart.session import materialize
 
 
 def _rfm_features(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -36,16 +37,29 @@ def _rfm_features(lines: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         F.col("days_since_last_purchase").cast("double").alias("recency_days"),
         F.col("total_orders").cast("double").alias("frequency"),
         F.col("lifetime_value").cast("double").alias("monetary"),
-    ).na.fill(0.0)
+    ).na.fill(0.0, ["frequency", "monetary"])
+
+
+_CLUSTER_FIGURES = {
+    "cluster": "int", "cluster_size": "long", "cluster_mean_recency_days": "double", "cluster_mean_frequency": "double",
+    "cluster_mean_monetary": "double", "scaled_features": "array<double>",
+}
 
 
 def rfm_kmeans_clusters(lines: DataFrame, k: int = 5, seed: int = 7, as_of: dt.date | None = None) -> DataFrame:
     """One row per customer: R, F, M, cluster id and the cluster's size and mean R, F, M.
 
     Clusters are numbered by descending mean monetary value, so cluster 0
-    always holds the highest spenders.
+    always holds the highest spenders.  Customers without any purchase date
+    have no recency; they take no part in the fit and get a NULL cluster.
     """
-    feats = _rfm_features(lines, as_of).withColumns({
+    found = _rfm_features(lines, as_of)
+    undated = found.where(F.col("recency_days").isNull()).select(
+        "*", *[F.lit(None).cast(kind).alias(name) for name, kind in _CLUSTER_FIGURES.items()])
+    dated = found.where(F.col("recency_days").isNotNull())
+    if dated.isEmpty():
+        return undated
+    feats = dated.withColumns({
         "_r": F.log1p(F.greatest(F.col("recency_days"), F.lit(0.0))),
         "_f": F.log1p(F.greatest(F.col("frequency"), F.lit(0.0))),
         "_m": F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))),
@@ -71,7 +85,7 @@ def rfm_kmeans_clusters(lines: DataFrame, k: int = 5, seed: int = 7, as_of: dt.d
         "customer_key", "recency_days", "frequency", "monetary", "cluster", "cluster_size",
         "cluster_mean_recency_days", "cluster_mean_frequency", "cluster_mean_monetary",
         vector_to_array("features").alias("scaled_features"),
-    )
+    ).unionByName(undated)
 
 
 def _history_features(lines: DataFrame, as_of: dt.date) -> DataFrame:
@@ -103,12 +117,20 @@ def churn_propensity(lines: DataFrame, horizon_days: int = 180, as_of: dt.date |
 
     The model learns from the history up to `as_of - horizon` and the
     outcome in the horizon after it, and then scores every customer's
-    history up to `as_of` (by default the latest order date).
+    history up to `as_of` (by default the latest order date).  Without any
+    dated history to learn from, the result is empty.
     """
+    key_type = lines.schema["customer_key"].dataType.simpleString()
+    nothing = lines.sparkSession.createDataFrame(
+        [], f"customer_key {key_type}, {', '.join(f'{c} double' for c in FEATURES)}, churn_probability double, horizon_days int")
     if as_of is None:
         as_of = customers.latest_order_date(lines)
+    if as_of is None:
+        return nothing
     cutoff = as_of - dt.timedelta(days=horizon_days)
     train = churn_training_set(lines, cutoff, horizon_days)
+    if train.isEmpty():
+        return nothing
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -124,6 +146,10 @@ def churn_propensity(lines: DataFrame, horizon_days: int = 180, as_of: dt.date |
     )
 
 
+def _month_number(month: str) -> Column:
+    return (F.year(month) * 12 + F.month(month)).cast("double")
+
+
 def monthly_category_revenue(lines: DataFrame) -> DataFrame:
     dated = lines.where(F.col("order_date").isNotNull())
     return dated.groupBy("product_category", F.trunc("order_date", "month").alias("month")).agg(
@@ -133,41 +159,41 @@ def monthly_category_revenue(lines: DataFrame) -> DataFrame:
 def category_revenue_forecast(lines: DataFrame, horizon_months: int = 3) -> DataFrame:
     """Next months' revenue per category: linear trend times a month-of-year index.
 
+    Every category's series runs from its first sale to the last month of all
+    sales; months without sales count as zero, so an ended category fades out.
     The trend is the least-squares line of revenue on the month number; the
     index is the mean ratio of actual revenue to trend for each calendar
     month (1 when a month has never been seen).
     """
-    monthly = monthly_category_revenue(lines).withColumn(
-        "t", (F.year("month") * 12 + F.month("month")).cast("double"))
-    fit = monthly.groupBy("product_category").agg(
-        F.regr_slope("revenue", "t").alias("slope"),
-        F.regr_intercept("revenue", "t").alias("intercept"),
-        F.max("t").alias("last_t"),
-        F.avg("revenue").alias("mean_revenue"),
-        F.count(F.lit(1)).alias("months_observed"),
-    ).withColumns({
-        "slope": F.coalesce("slope", F.lit(0.0)),
-        "intercept": F.coalesce("intercept", F.col("mean_revenue")),
-    })
-    with_trend = monthly.join(fit, "product_category").withColumn(
-        "trend", F.col("intercept") + F.col("slope") * F.col("t"))
-    seasonal = with_trend.where(F.col("trend") > 0).groupBy(
-        "product_category", F.month("month").alias("calendar_month")).agg(
+    # One row per category and month, read for the last month first.
+    monthly = materialize(monthly_category_revenue(lines), "monthly-revenue")
+    last = F.lit(monthly.agg(F.max("month")).first()[0]).cast("date")
+    spans = monthly.groupBy(F.col("product_category").alias("_category")).agg(
+        F.min("month").alias("_first"), F.count(F.lit(1)).alias("months_observed"))
+    grid = spans.withColumn("_month", F.explode(F.sequence("_first", last, F.expr("interval 1 month"))))
+    series = grid.join(
+        monthly, grid["_category"].eqNullSafe(monthly["product_category"]) & (grid["_month"] == monthly["month"]), "left"
+    ).select(
+        F.col("_category").alias("product_category"), F.col("_month").alias("month"), "months_observed",
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"), _month_number("_month").alias("t"))
+    category = Window.partitionBy("product_category")
+    fitted = series.withColumns({
+        "slope": F.coalesce(F.regr_slope("revenue", "t").over(category), F.lit(0.0)),
+        "intercept": F.coalesce(F.regr_intercept("revenue", "t").over(category), F.avg("revenue").over(category)),
+    }).withColumn("trend", F.col("intercept") + F.col("slope") * F.col("t"))
+    seasonal = fitted.where(F.col("trend") > 0).groupBy(
+        F.col("product_category").alias("_category"), F.month("month").alias("_calendar_month")).agg(
         F.avg(F.col("revenue") / F.col("trend")).alias("season_index"))
-    ahead = fit.select("product_category", "slope", "intercept", "last_t", "months_observed",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("step"))
-    ahead = ahead.withColumn("t", F.col("last_t") + F.col("step")).withColumn(
-        "forecast_month", F.make_date(((F.col("t") - 1) / 12).cast("int"),
-                                      (F.col("t") - 1 - ((F.col("t") - 1) / 12).cast("int") * 12 + 1).cast("int"),
-                                      F.lit(1)))
-    ahead = ahead.withColumn("calendar_month", F.month("forecast_month"))
-    out = ahead.join(seasonal, ["product_category", "calendar_month"], "left").withColumn(
-        "trend_revenue", F.col("intercept") + F.col("slope") * F.col("t"))
-    return out.select(
-        "product_category", "forecast_month", "step",
-        F.col("trend_revenue"),
-        F.coalesce("season_index", F.lit(1.0)).alias("season_index"),
-        F.greatest(F.col("trend_revenue") * F.coalesce("season_index", F.lit(1.0)), F.lit(0.0)).alias(
-            "forecast_revenue"),
-        "months_observed",
+    ahead = fitted.groupBy("product_category").agg(
+        *[F.max(c).alias(c) for c in ("slope", "intercept", "months_observed")]
+    ).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))).withColumn(
+        "forecast_month", F.add_months(last, F.col("step")))
+    index = F.coalesce("season_index", F.lit(1.0))
+    trend = F.col("intercept") + F.col("slope") * _month_number("forecast_month")
+    return ahead.join(
+        seasonal, F.col("product_category").eqNullSafe(F.col("_category"))
+        & (F.month("forecast_month") == F.col("_calendar_month")), "left"
+    ).select(
+        "product_category", "forecast_month", "step", trend.alias("trend_revenue"), index.alias("season_index"),
+        F.greatest(trend * index, F.lit(0.0)).alias("forecast_revenue"), "months_observed",
     )

@@ -61,3 +61,9 @@ def test_quantiles_are_line_values_near_the_rank(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(data) if x == v]
             assert ranks, "quantile must be one of the line values"
             assert min(abs(rank - target) for rank in ranks) <= 0.01 * n
+
+
+def test_product_reach_around_a_hundred_customers(spark):
+    rows = [(p, c) for p in (99, 100, 101) for c in range(p)] + [(7, None)]
+    found = approx.approx_product_reach(spark.createDataFrame(rows, "ProductKey long, CustomerKey long")).collect()
+    assert {r.ProductKey: r.approx_customers for r in found} == {99: 99, 100: 100, 101: 101, 7: 0}
