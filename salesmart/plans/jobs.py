@@ -136,7 +136,7 @@ def enrich_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- customers -------------------------------------------------------------
 
 def customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.customer_metrics(stored_unified_lines(spark, source_dir))
+    return customers.customer_metrics(unified_lines(spark, source_dir))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,7 +237,12 @@ def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.insight_report(enriched_lines(spark, source_dir)).summary
+    """Store the one-row report and its three breakdowns as tables of the `insights` layer; return the report."""
+    report = reports.insight_report(enriched_lines(spark, source_dir))
+    return catalog.write_tables({
+        "insight_report": report.summary, "segment_performance": report.segment_performance,
+        "category_performance": report.category_performance, "top_cities": report.top_cities,
+    }, "insights")["insight_report"]
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -477,7 +482,7 @@ def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 # --- models ----------------------------------------------------------------------
 
 def rfm_kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.rfm_kmeans_clusters(stored_unified_lines(spark, source_dir))
+    return models.rfm_kmeans_clusters(unified_lines(spark, source_dir))
 
 
 def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:

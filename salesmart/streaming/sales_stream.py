@@ -235,11 +235,13 @@ def run_sales_stream(
     Calling it again with the same `state` resumes from the saved progress
     and takes in only files not yet processed.
     """
-    schema = spark.read.parquet(os.path.join(fact_folder, file_glob)).select(*model.FACT_COLUMNS).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    # A pattern matches single files and tables stored as folders of part files alike.
+    source = os.path.join(fact_folder, f"{{{file_glob}}}")
+    schema = spark.read.parquet(source).select(*model.FACT_COLUMNS).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(fact_folder).select(*model.FACT_COLUMNS)
+    stream = reader.parquet(source).select(*model.FACT_COLUMNS)
     query = (
         stream.writeStream.foreachBatch(SalesStateUpdater(state, dims, schema))
         .option("checkpointLocation", state.checkpoint)

@@ -53,12 +53,14 @@ class WorkbookIngester:
 def run_workbook_stream(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int | None = None) -> str:
     """Take in every workbook-file table available in `folder` and stop; rerun to resume."""
-    schema = spark.read.parquet(os.path.join(folder, file_glob)).select("path", "content").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    # A pattern matches single files and tables stored as folders of part files alike.
+    source = os.path.join(folder, f"{{{file_glob}}}")
+    schema = spark.read.parquet(source).select("path", "content").schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(folder).select("path", "content").writeStream
+        reader.parquet(source).select("path", "content").writeStream
         .foreachBatch(WorkbookIngester(root))
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True).start()
