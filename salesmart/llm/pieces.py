@@ -249,7 +249,10 @@ class Transducer:
 
     def decode(self, numbers: list[int]) -> str:
         """Text that the pieces spell, without the space put before it; broken characters become U+FFFD."""
-        spelled = b"".join([self.spelling[k] for k in numbers])
+        return self.text_of(b"".join([self.spelling[k] for k in numbers]))
+
+    def text_of(self, spelled: bytes) -> str:
+        """Text for the joined spellings of its pieces."""
         return spelled.decode("utf-8", "replace")[bool(self.prefix and spelled[:1] == b" "):]
 
 
@@ -282,6 +285,14 @@ def decode(numbers: Column, model: bytes) -> Column:
     @F.arrow_udf(T.StringType())
     def run(lists: pa.Array) -> pa.Array:
         transducer = compiled(model)
-        return pa.array([transducer.decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.string())
+        # Taking the pieces of all texts at once leaves their spellings end to end.
+        spelled = pa.array(transducer.spelling, pa.large_binary()).take(lists.flatten())
+        if not len(spelled):
+            return pa.array(["" if x.is_valid else None for x in lists], pa.string())
+        _, offsets, data = spelled.buffers()
+        sizes = np.array([len(x) if x.is_valid else 0 for x in lists])
+        edges = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+        joined = data.to_pybytes()
+        return pa.array([transducer.text_of(joined[a:b]) if x.is_valid else None for x, a, b in zip(lists, edges, edges[1:])], pa.string())
 
     return run.asNondeterministic()(numbers)
