@@ -14,6 +14,9 @@ from salesmart.llm import mixing, passages, pieces, quality, simhash
 from salesmart.llm.jobs import tokenizer_model
 from salesmart.session import materialize
 
+#: Passages of over 50 words are to go; nearly all of them are at least this long.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the quality policy."""
@@ -29,8 +32,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur anywhere else; n_chars follows the text."""
-    cleaned = passages.attach_cleaned(docs, name="_cleaned", widen=True)
+    """Cut passages of PASSAGE_BYTES or more that occur anywhere else; n_chars follows the text."""
+    cleaned = passages.attach_cleaned(docs, length=PASSAGE_BYTES, name="_cleaned", widen=True)
     return (cleaned.withColumn("text", F.when(F.col("text").isNotNull(), F.col("_cleaned.kept").cast("string")))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
