@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, source_dir) and returns a table that is written as
 Parquet and read again as the next stage's documents.  All stages but the last
-return the columns of `documents`.  Rows need a doc_id; null texts count as empty.
+return the columns of `documents`.  A doc_id can be null or repeated; null texts
+count as empty.
 """
 
 from __future__ import annotations
@@ -18,6 +19,19 @@ from salesmart.session import materialize
 PASSAGE_BYTES = 250
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Add `_row`, a number of its own for every row in the order of doc_id, rows without one last.
+
+    That is doc_id itself unless a row lacks it or shares it with another.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times")).filter("times > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    # The place spreads the rows of one doc_id over many tasks; stored numbers stay the same for every reader.
+    ordered = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    return materialize(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that fail the quality policy."""
     judged = quality.add_ledger(docs, name="_quality")
@@ -25,15 +39,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every near-duplicate group, that with the least doc_id."""
+    rows = number_rows(docs)
+    first = simhash.near_duplicates(rows, "_row").filter("_row = component_id").select("_row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of PASSAGE_BYTES or more that occur anywhere else; n_chars follows the text."""
-    cleaned = passages.attach_cleaned(docs, length=PASSAGE_BYTES, name="_cleaned", widen=True)
+    cleaned = passages.attach_cleaned(number_rows(docs), "_row", length=PASSAGE_BYTES, name="_cleaned", widen=True)
     return (cleaned.withColumn("text", F.when(F.col("text").isNotNull(), F.col("_cleaned.kept").cast("string")))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
 
