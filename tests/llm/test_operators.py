@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from salesmart.llm import mixing, passages, quality, simhash, substrings, vectors, warc
@@ -90,6 +91,23 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["<urn:page:2>"].refers_to == "<urn:page:5>" and found["<urn:page:3>"].refers_to == "<urn:page:4>"
 
 
+def test_vector_links_match_brute_force_where_cells_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 20)
+    visits = []
+    needed = vectors.needed_visits
+    monkeypatch.setattr(vectors, "needed_visits", lambda *given: visits.append((needed(*given), len(given[1]) * len(given[2]))) or visits[-1][0])
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(500, 32))
+    rows = np.repeat(centres, 8, axis=0) + random.normal(scale=0.27, size=(4000, 32))
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    assert visits[0][0] < visits[0][1]
+    assert all(found[k] <= n for k, n in enumerate(expected))
+    assert sum(found.values()) >= 0.9 * expected.sum() > 0
+
+
 def test_vectors_that_cannot_link(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.01], 0), (3, [1.0, 0.0], 1), (4, [0.0, 0.0], 0), (5, None, 0), (6, [float("nan"), 1.0], 0), (7, [1.0, 0.0], None), (8, [1.0, 0.0], 0)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
