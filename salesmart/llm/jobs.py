@@ -77,10 +77,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all web pages to WARC archives, read these back and report every page's record."""
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     warc.write_pages(spark.read.parquet(f"{source_dir}/pages.parquet"), path)
-    number = r"^<urn:page:(-?\d+)>$"
+    number = r"^<urn:page:(-?\d*)(?:\.\d+)?>$"
     return (warc.read_archives(spark, path)
-            .select(F.regexp_extract("record_id", number, 1).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                    F.regexp_extract("refers_to", number, 1).cast("long").alias("refers_to"), "valid"))
+            .select(F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"), "valid"))
 
 
 def tokenizer_model(path: str | None = None) -> bytes:

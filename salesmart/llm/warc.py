@@ -64,16 +64,16 @@ def _record(fields: list[tuple[bytes, bytes]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head + b"\r\n" + block
 
 
-def page_records(key: int, uri: str | None, payload: bytes, refers_to: int | None, segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
+def page_records(name: str, uri: str | None, payload: bytes, refers_to: str | None, segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
     """Records of one page: a revisit without body if it repeats another page, else a response in as many segments as it needs."""
-    name = b"<urn:page:%d>" % key
-    fields = [(b"WARC-Type", b"response" if refers_to is None else b"revisit"), (b"WARC-Record-ID", name), (b"WARC-Date", b"1970-01-01T00:00:00Z"),
+    own_id = b"<%b>" % name.encode()
+    fields = [(b"WARC-Type", b"response" if refers_to is None else b"revisit"), (b"WARC-Record-ID", own_id), (b"WARC-Date", b"1970-01-01T00:00:00Z"),
               # A line break in an address would end the header.
               (b"WARC-Target-URI", re.sub(rb"[\x00-\x20\x7f]", lambda m: b"%%%02X" % m[0][0], (uri or "").encode())),
               (b"WARC-Payload-Digest", b"sha1:" + payload_digest(payload).encode()), (b"Content-Type", b"application/http; msgtype=response")]
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
-        fields += [(b"WARC-Refers-To", b"<urn:page:%d>" % refers_to), (b"WARC-Profile", _PROFILE)]
+        fields += [(b"WARC-Refers-To", b"<%b>" % refers_to.encode()), (b"WARC-Profile", _PROFILE)]
         return [_record(fields, status + b"Content-Length: %d\r\n\r\n" % len(payload))]
     block = status + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= segment_bytes:
@@ -81,8 +81,8 @@ def page_records(key: int, uri: str | None, payload: bytes, refers_to: int | Non
     pieces = [block[k:k + segment_bytes] for k in range(0, len(block), segment_bytes)]
     records = [_record([*fields, (b"WARC-Segment-Number", b"1")], pieces[0])]
     for number, piece in enumerate(pieces[1:], 2):
-        own = [(b"WARC-Type", b"continuation"), (b"WARC-Record-ID", b"<urn:page:%d:%d>" % (key, number)), (b"WARC-Date", b"1970-01-01T00:00:00Z"),
-               (b"WARC-Segment-Origin-ID", name), (b"WARC-Segment-Number", b"%d" % number)]
+        own = [(b"WARC-Type", b"continuation"), (b"WARC-Record-ID", b"<%b:%d>" % (name.encode(), number)), (b"WARC-Date", b"1970-01-01T00:00:00Z"),
+               (b"WARC-Segment-Origin-ID", own_id), (b"WARC-Segment-Number", b"%d" % number)]
         if number == len(pieces):
             own.append((b"WARC-Segment-Total-Length", b"%d" % len(block)))
         records.append(_record(own, piece))
@@ -104,8 +104,8 @@ def _write(segment_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
-            for key, uri, html, other in zip(*(batch.column(k) for k in range(4))):
-                held += page_records(key.as_py(), uri.as_py(), (html.as_py() or "").encode(), other.as_py(), segment_bytes)
+            for name, uri, html, other in zip(*(batch.column(k) for k in range(4))):
+                held += page_records(name.as_py(), uri.as_py(), (html.as_py() or "").encode(), other.as_py(), segment_bytes)
                 size += len(held[-1])
                 if size > _BATCH_BYTES:
                     yield pa.record_batch([pa.array(held, pa.binary())], names=["record"])
@@ -115,22 +115,35 @@ def _write(segment_bytes: int):
     return run
 
 
+def _named(pages: DataFrame) -> DataFrame:
+    """Add `name`, which no other row has: the key, followed by a number of the row's own if the key is null or repeated."""
+    name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("key").cast("string"), F.lit("")))
+    unclear = pages.groupBy("key").agg(F.count(F.lit(1)).alias("times")).filter("times > 1 or key is null").select(F.struct("key").alias("_unclear"))
+    if unclear.isEmpty():
+        return pages.withColumn("name", name)
+    marked = pages.join(unclear, F.col("key").eqNullSafe(F.col("_unclear.key")), "left").withColumn("_row", F.monotonically_increasing_id())
+    own = F.when(F.col("_unclear").isNotNull(), F.concat(F.lit("."), F.col("_row").cast("string"))).otherwise("")
+    # Stored, so that every reader sees the same numbers.
+    return materialize(marked.withColumn("name", F.concat(name, own)).drop("_unclear", "_row"), "named-pages")
+
+
 def write_pages(pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", html: str = "html", least_revisit_bytes: int = 0,
                 segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write one record per page to gzipped WARC files in the new folder `path`.
 
     Of pages with equal payloads of at least `least_revisit_bytes` bytes the one
-    with the greatest key is a response and the others revisit it.  Keys are unique
-    integers.  A null page has an empty payload.
+    with the greatest key is a response and the others revisit it.  Keys are
+    integers; rows with a null or repeated key get a record each.  A null page has
+    an empty payload.
     """
-    own = pages.select(F.col(key).cast("long").alias("key"), F.col(uri).cast("string").alias("uri"), F.col(html).alias("html"),
-                       F.sha1(F.coalesce(F.col(html), F.lit(""))).alias("digest"), F.coalesce(F.octet_length(html), F.lit(0)).alias("size"))
+    own = (_named(pages.select(F.col(key).cast("long").alias("key"), F.col(uri).cast("string").alias("uri"), F.col(html).alias("html")))
+           .withColumn("digest", F.sha1(F.coalesce("html", F.lit("")))).withColumn("size", F.coalesce(F.octet_length("html"), F.lit(0))))
     # Stored first, so that Spark knows its size and need not shuffle and sort the pages if few repeat.
-    kept = (own.filter(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max("key").alias("first"), F.count(F.lit(1)).alias("times"))
-            .filter("times > 1").select("digest", "first"))
+    kept = (own.filter(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.max(F.struct("key", "name")).alias("first"), F.count(F.lit(1)).alias("times"))
+            .filter("times > 1").select("digest", F.col("first.name").alias("first")))
     kept = materialize(kept, "repeated-pages")
-    refers_to = F.when((F.col("first") != F.col("key")) & (F.col("size") >= least_revisit_bytes), F.col("first"))
-    records = own.join(kept, "digest", "left").select("key", "uri", "html", refers_to.alias("refers_to")).mapInArrow(_write(segment_bytes), "record binary")
+    refers_to = F.when((F.col("first") != F.col("name")) & (F.col("size") >= least_revisit_bytes), F.col("first"))
+    records = own.join(kept, "digest", "left").select("name", "uri", "html", refers_to.alias("refers_to")).mapInArrow(_write(segment_bytes), "record binary")
     # The text writer stores bytes as they are; its line end closes each record.
     (records.select(F.col("record").cast("string")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

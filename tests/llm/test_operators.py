@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesmart.llm import mixing, passages, quality, simhash, substrings, vectors, warc
+from salesmart.llm import jobs, mixing, passages, quality, simhash, substrings, vectors, warc
 from salesmart.llm.suffixes import suffix_array
 
 
@@ -91,6 +91,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["<urn:page:2>"].refers_to == "<urn:page:5>" and found["<urn:page:3>"].refers_to == "<urn:page:4>"
 
 
+def test_every_page_row_is_archived(spark, tmp_path):
+    # Pages made up for the test; the long ones fill several segments.
+    long, other = "é" * 90_000, "ab" * 80_000
+    pages = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "v", other), (None, "w", other + "c"), (None, None, None), (None, "x", "d"), (3, "y", "e")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert all(r.valid for r in found)
+    stated = [(r.page_id, r.payload_bytes, r.payload_digest) for r in found]
+    assert Counter(stated) == Counter((k, len((t or "").encode()), warc.payload_digest((t or "").encode())) for k, _, t in pages)
+    assert Counter(r.record_type for r in found) == {"response": 6, "revisit": 2}
+    assert all(r.refers_to == 2 for r in found if r.record_type == "revisit")
+
+
 def test_vector_links_match_brute_force_where_cells_are_left_out(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_ROWS", 20)
     visits = []
