@@ -31,6 +31,7 @@ def ordered_rank(
     rank_name: str,
     running: tuple[str, str] | None = None,
     total: tuple[str, str] | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add `rank_name` = 1..n in `order`; optionally a running sum and a grand total.
 
@@ -59,7 +60,7 @@ def ordered_rank(
     # One row per partition of the sorted data: a bounded broadcast.
     stats = stats.select("_part", "_first", *offsets)
     ranked = ordered.join(F.broadcast(stats), "_part").withColumn(
-        rank_name, (F.col("_rows_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+        rank_name, (F.col("_rows_before") + F.col("_seq") - F.col("_first") + 1).cast(rank_type)
     )
     if running:
         value, name = running
@@ -81,6 +82,7 @@ def grouped_rank(
     order: list[Column],
     rank_name: str,
     total: tuple[str, str] | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Add `rank_name` = 1..n within each group (NULL group values are one group).
 
@@ -89,7 +91,7 @@ def grouped_rank(
     large group is spread over many tasks.  `total` is (value column, output
     name): the group's sum of the value, attached to each of its rows.
     """
-    keyed = ordered_rank(df, [*(F.col(g).asc_nulls_first() for g in groups), *order], "_global")
+    keyed = ordered_rank(df, [*(F.col(g).asc_nulls_first() for g in groups), *order], "_global", rank_type="long")
     aggs = [F.min("_global").alias("_start")]
     if total:
         aggs.append(F.sum(total[0]).cast(df.schema[total[0]].dataType).alias(total[1]))
@@ -100,5 +102,5 @@ def grouped_rank(
     return joined.select(
         *[keyed[c] for c in df.columns],
         *extra,
-        (F.col("_global") - F.col("_start") + 1).cast("int").alias(rank_name),
+        (F.col("_global") - F.col("_start") + 1).cast(rank_type).alias(rank_name),
     )
