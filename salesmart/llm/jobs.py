@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, lm, mixing, passages, pieces, quality, simhash, substrings, vectors, warc
+from salesmart.llm import language, lm, mixing, passages, pieces, quality, simhash, substrings, vectors, warc, web_text
 from salesmart.session import ensure_checkpoint_dir, materialize
 
 
@@ -83,6 +83,12 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"), "valid"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts, comments and the like."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet").withColumn("text", web_text.extract_text(F.col("html")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def tokenizer_model(path: str | None = None) -> bytes:
     """Content of a SentencePiece model file, by default piece_bpe_32k.model in the folder named by TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
