@@ -97,7 +97,5 @@ def tokenizer_model(path: str | None = None) -> bytes:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token numbers of every document, and whether decoding them restores the text."""
-    model = tokenizer_model()
-    encoded = _documents(spark, source_dir).withColumn("token_ids", pieces.encode(F.col("text"), model))
-    return (encoded.withColumn("restored", pieces.decode(F.col("token_ids"), model).eqNullSafe(F.col("text")))
-            .select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "restored", "token_ids"))
+    encoded = _documents(spark, source_dir).select("doc_id", pieces.encode_and_check(F.col("text"), tokenizer_model()).alias("encoded"))
+    return encoded.select("doc_id", F.coalesce(F.size("encoded.token_ids"), F.lit(0)).alias("n_tokens"), "encoded.restored", "encoded.token_ids")

@@ -34,9 +34,8 @@ def source_targets(sized: DataFrame, share: float = 1.5, max_repeats: float = 2.
                 .withColumn("_left", F.col("_total") - F.coalesce(F.sum("_cap").over(before), F.lit(0.0)))
                 .withColumn("_open", F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0)))
                 .withColumn("_level", F.col("_left") / F.col("_open")))
-    # The first source that the level does not fill sets the level for all.
-    level = F.min_by(F.when(F.col("_level") * F.col("_weight") <= F.col("_cap"), F.col("_level")),
-                     F.when(F.col("_level") * F.col("_weight") <= F.col("_cap"), F.col("_cap") / F.col("_weight"))).over(everything)
+    # The first source that the level does not fill sets the level for all; of sources that tie it is the first in the windows' order.
+    level = F.min_by("_level", F.when(F.col("_level") * F.col("_weight") <= F.col("_cap"), F.struct(F.col("_cap") / F.col("_weight"), "_place"))).over(everything)
     return (levelled.withColumn("_level", level)
             .select("source", F.col("source_size").cast("long").alias("source_size"),
                     F.coalesce(F.least("_cap", F.col("_level") * F.col("_weight")), F.col("_cap")).alias("target")))

@@ -19,6 +19,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +27,8 @@ from pyspark.sql import types as T
 from salesmart.llm.rolling import mixed, power_tables
 
 SPACE = "▁"
-#: Different words, and pairs of pieces, that a task remembers.
-REMEMBERED = 250_000
+#: Different words, and pairs of pieces, that a worker process remembers.
+REMEMBERED = 100_000
 #: Longer stretches without a space are solved one by one, shorter ones together.
 SHORT = 48
 _SLOTS = 1 << 21
@@ -72,6 +73,7 @@ class Transducer:
         self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self.spelling = [bytes([int(p.piece[1:-1], 16)]) if p.type == _BYTE else p.piece.replace(SPACE, " ").encode() if p.type == _NORMAL
                          else b" \xe2\x81\x87 " if p.type == _UNKNOWN else b"" for p in proto.pieces]
+        self.spellings = pa.array(self.spelling, pa.large_binary())
         self.longest = max(map(len, self.number), default=1)
         #: An unknown character costs more than any piece.
         self.fallback = 10 - min(self.score.values(), default=0)
@@ -114,7 +116,7 @@ class Transducer:
         pair = before, piece
         found = self.open.get(pair)
         if found is None:
-            if len(self.open) >= 4 * REMEMBERED:
+            if len(self.open) >= REMEMBERED:
                 self.open.clear()
             found = self.open[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return found
@@ -262,19 +264,37 @@ def compiled(model: bytes) -> Transducer:
     return Transducer(model)
 
 
+def _encoded(texts: pa.Array, transducer: Transducer) -> pa.Array:
+    """Piece numbers of each text; null stays null."""
+    numbers, ends = transducer.encode_all([x or "" for x in texts.to_pylist()])
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(numbers, pa.int32()), mask=texts.is_null())
+
+
+def _decoded(lists: pa.Array, transducer: Transducer) -> pa.Array:
+    """Text of each list of piece numbers; null stays null."""
+    # Taking the pieces of all texts at once leaves their spellings end to end.
+    spelled = transducer.spellings.take(lists.flatten())
+    if not len(spelled):
+        return pa.array(["" if x.is_valid else None for x in lists], pa.string())
+    _, offsets, data = spelled.buffers()
+    sizes = np.asarray(lists.value_lengths().fill_null(0))
+    edges = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+    joined = memoryview(data)
+    return pa.array([transducer.text_of(bytes(joined[a:b])) if x.is_valid else None for x, a, b in zip(lists, edges, edges[1:])], pa.string())
+
+
+def _in_slices(column: pa.Array, work) -> pa.Array:
+    """Apply `work` to a few rows at a time, so that only their scratch data is held."""
+    parts = [work(column[at:at + _ROWS]) for at in range(0, max(len(column), 1), _ROWS)]
+    return pa.concat_arrays(parts)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece numbers of each text by the model with the file content `model`; null stays null."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def run(texts: pa.Array) -> pa.Array:
-        transducer = compiled(model)
-        values, edges = [], [np.zeros(1, dtype=np.int64)]
-        for at in range(0, len(texts), _ROWS):
-            numbers, ends = transducer.encode_all([x.as_py() or "" for x in texts[at:at + _ROWS]])
-            values.append(numbers)
-            edges.append(edges[-1][-1] + ends[1:])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(edges).astype(np.int32)), pa.array(np.concatenate(values) if values else np.zeros(0, np.int32)),
-                                        mask=texts.is_null())
+        return _in_slices(texts, lambda part: _encoded(part, compiled(model)))
 
     return run.asNondeterministic()(text)
 
@@ -284,15 +304,25 @@ def decode(numbers: Column, model: bytes) -> Column:
 
     @F.arrow_udf(T.StringType())
     def run(lists: pa.Array) -> pa.Array:
-        transducer = compiled(model)
-        # Taking the pieces of all texts at once leaves their spellings end to end.
-        spelled = pa.array(transducer.spelling, pa.large_binary()).take(lists.flatten())
-        if not len(spelled):
-            return pa.array(["" if x.is_valid else None for x in lists], pa.string())
-        _, offsets, data = spelled.buffers()
-        sizes = np.array([len(x) if x.is_valid else 0 for x in lists])
-        edges = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(sizes)])].tolist()
-        joined = data.to_pybytes()
-        return pa.array([transducer.text_of(joined[a:b]) if x.is_valid else None for x, a, b in zip(lists, edges, edges[1:])], pa.string())
+        return _in_slices(lists, lambda part: _decoded(part, compiled(model)))
 
     return run.asNondeterministic()(numbers)
+
+
+def encode_and_check(text: Column, model: bytes) -> Column:
+    """Struct (token_ids, restored): each text's piece numbers, and whether decoding them gives the text back.
+
+    Both happen in one step, so that a task needs one compiled model.  A null text has null numbers and counts as restored.
+    """
+    kind = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
+
+    def both(texts: pa.Array) -> pa.Array:
+        numbers = _encoded(texts, compiled(model))
+        same = pc.equal(_decoded(numbers, compiled(model)), texts.cast(pa.string())).fill_null(True)
+        return pa.StructArray.from_arrays([numbers, same], names=["token_ids", "restored"])
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        return _in_slices(texts, both)
+
+    return run.asNondeterministic()(text)

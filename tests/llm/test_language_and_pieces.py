@@ -28,9 +28,10 @@ def test_pieces_match_the_public_library(spark):
         model = file.read()
     texts = ["Hello world", "", " two  spaces ", "naïve café", "日本語と🙂", "a" * 3000, "tab\tand\nline", None, "Hello world"]
     rows = (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", pieces.encode(F.col("text"), model))
-            .withColumn("back", pieces.decode(F.col("ids"), model)).orderBy("doc_id").collect())
+            .withColumn("back", pieces.decode(F.col("ids"), model)).withColumn("checked", pieces.encode_and_check(F.col("text"), model)).orderBy("doc_id").collect())
     processor = library.SentencePieceProcessor(model_proto=model)
     for row in rows:
+        assert row.checked.token_ids == row.ids and row.checked.restored == (row.back == row.text)
         if row.text is not None:
             assert list(row.ids) == processor.encode(row.text)
             assert row.back == processor.decode(list(row.ids))
@@ -46,3 +47,24 @@ def test_mix_of_odd_documents(spark):
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(r.copies for r in plan.values())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def plain_targets(sizes, share=1.5, most=2.0):
+    """Share by weight and hand on what exceeds a cap until nothing does."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(order)}
+    left, open_, targets = share * sum(sizes.values()), set(sizes), {}
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if level * weight[s] > most * sizes[s]}
+        targets |= {s: most * sizes[s] if full else level * weight[s] for s in full or open_}
+        left -= sum(targets[s] for s in full)
+        open_ = open_ - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [{"a": 300, "b": 100, "c": 200}, {f"s{k}": (300, 100, 200)[k % 3] for k in range(6)}, {"a": 5}, {"a": 0, "b": 7, None: 90},
+                                   {"a": 1, "b": 1000, "c": 10, "d": 10, "é": 400}, {"a": 0}])
+def test_targets_match_plain_sharing(spark, sizes):
+    found = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()}
+    assert found == pytest.approx(plain_targets(sizes))
