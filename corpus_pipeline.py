@@ -59,10 +59,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode every text; `restored` tells whether decoding gives the text back."""
-    model = tokenizer_model()
-    encoded = docs.withColumn("token_ids", pieces.encode(F.col("text"), model))
-    return (encoded.withColumn("restored", pieces.decode(F.col("token_ids"), model).eqNullSafe(F.col("text")))
-            .select("doc_id", "source", "lang", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "restored", "token_ids"))
+    encoded = docs.select("doc_id", "source", "lang", pieces.encode_and_check(F.col("text"), tokenizer_model()).alias("encoded"))
+    return encoded.select("doc_id", "source", "lang", F.coalesce(F.size("encoded.token_ids"), F.lit(0)).alias("n_tokens"), "encoded.restored", "encoded.token_ids")
 
 
 STAGES = [
