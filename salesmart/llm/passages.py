@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from salesmart.session import materialize
 
 ANCHOR = 64
 BLOCK = 40
-#: Anchors with more different segments than this have their windows counted by Spark instead of in one task.
-CROWD = 1000
+#: Anchors with more different segments than this are divided by longer anchors.
+CROWD = 16
 #: Bytes of segments that one suffix array covers.
 BAG_BYTES = 2 << 20
 _PLACE_BITS = np.uint64(31)
@@ -188,18 +189,38 @@ def _compare(length: int):
     return run
 
 
-def _window_rows(length: int):
+def _halves(length: int):
+    """Divide segments in two, the windows that reach far before their anchor and the others, each with a longer anchor.
+
+    Windows have `length` bytes and an anchor of `size`, so the others hold `spare` bytes
+    beside it: at least `before` of them on its left, or the rest on its right.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, at, once, piece in zip(*(batch.column(k).to_pylist() for k in ("key", "at", "once", "piece"))):
-                hashes = rolling.window_hashes(rolling.prefix_sums(rolling.BYTE_VALUES[np.frombuffer(piece, np.uint8)]), length)
-                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), key)),
-                                       pa.array(np.arange(at, at + len(hashes), dtype=np.int32)), pa.array(np.full(len(hashes), once))],
-                                      names=["window", "key", "start", "once"])
+            out: list[tuple] = []
+            for key, at, off, size, once, piece in zip(*(batch.column(k).to_pylist() for k in ("key", "at", "off", "size", "once", "piece"))):
+                sums = rolling.prefix_sums(rolling.BYTE_VALUES[np.frombuffer(piece, np.uint8)])
+                last, spare = len(piece) - length, length - size
+                before = (spare + 1) // 2
+                for first, end, begin, long in ((0, min(off - before, last), off - before, size + before),
+                                                (max(0, off - before + 1), last, off, length - before + 1)):
+                    if first <= end:
+                        hashes = rolling.span_hashes(sums, np.array([begin, first]), np.array([begin + long, end + length])).view(np.int64)
+                        out.append((*hashes.tolist(), key, at + first, begin - first, long, once, piece[first:end + length]))
+            columns = list(zip(*out)) or [()] * 8
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=["anchor", "segment", "key", "at", "off", "size", "once", "piece"])
 
     return run
 
 
+def _several_kinds(different: DataFrame) -> DataFrame:
+    """Different segments whose anchor has others too; `crowded` tells whether these are many."""
+    kinds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").hint("rebalance")
+    return different.join(kinds, "anchor").withColumn("crowded", F.col("kinds") > CROWD)
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """Return (key, start, end): byte spans made of windows of `length` bytes that also start anywhere else.
 
@@ -212,21 +233,30 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     different = materialize(placed.groupBy("anchor", "segment").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "at", "n", "off")).alias("one")), "different-segments")
     copied = different.filter("times > 1").select("anchor", "segment")
-    whole = placed.join(copied, ["anchor", "segment"]).select("key", F.col("at").alias("start"), (F.col("at") + F.col("n") + length - 1).alias("end"))
+    spans = [placed.join(copied, ["anchor", "segment"]).select("key", F.col("at").alias("start"), (F.col("at") + F.col("n") + length - 1).alias("end"))]
 
-    kinds = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").hint("rebalance")
-    wanted = (different.join(kinds, "anchor")
-              .select("one.key", F.struct("anchor", "one.key", "one.at", "one.n", "one.off", (F.col("times") == 1).alias("once"),
-                                          (F.col("kinds") > CROWD).alias("crowded")).alias("want"))
+    wanted = (_several_kinds(different)
+              .select("one.key", F.struct("anchor", "one.key", "one.at", "one.n", "one.off", (F.col("times") == 1).alias("once"), "crowded").alias("want"))
               .groupBy("key").agg(F.collect_list("want").alias("wanted")))
     pieces = materialize(own.join(wanted, "key").select("text", "wanted").mapInArrow(
-        _cut_out(length), "anchor long, key long, at int, off int, once boolean, crowded boolean, piece binary"), "pieces")
-    compared = (pieces.filter("not crowded").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare(length), "key long, start int, end int"))
-    windows = pieces.filter("crowded").mapInArrow(_window_rows(length), "window long, key long, start int, once boolean")
-    shared = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window").hint("rebalance")
-    counted = windows.filter("once").join(shared, "window").select("key", "start", (F.col("start") + length).alias("end"))
-    return whole.unionByName(compared).unionByName(counted)
+        _cut_out(length), "anchor long, key long, at int, off int, once boolean, crowded boolean, piece binary"), "pieces").withColumn("size", F.lit(ANCHOR))
+    while True:
+        spans.append(pieces.filter("not crowded").repartition("anchor").sortWithinPartitions("anchor")
+                     .mapInArrow(_compare(length), "key long, start int, end int"))
+        crowded = pieces.filter("crowded")
+        # Anchors grow until they fill their windows, and then have one segment each.
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, spans)
+        halves = materialize(crowded.mapInArrow(
+            _halves(length), "anchor long, segment long, key long, at int, off int, size int, once boolean, piece binary"), "halves")
+        different = materialize(halves.groupBy("anchor", "segment").agg(
+            F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "at", "off", "size", "once", "piece")).alias("one")), "different-halves")
+        copied = different.filter("times > 1").select("anchor", "segment")
+        spans.append(halves.filter("once").join(copied, ["anchor", "segment"])
+                     .select("key", F.col("at").alias("start"), (F.col("at") + F.octet_length("piece")).alias("end")))
+        pieces = _several_kinds(different).select("anchor", "one.key", "one.at", "one.off", "one.size", "one.piece", "crowded",
+                                                  (F.col("one.once") & (F.col("times") == 1)).alias("once"))
+        pieces = materialize(pieces, "longer-anchors")
 
 
 def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:

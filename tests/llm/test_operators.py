@@ -28,7 +28,7 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("crowd", [1000, 1])
+@pytest.mark.parametrize("crowd", [16, 1])
 def test_passages_match_brute_force(spark, monkeypatch, crowd):
     monkeypatch.setattr(passages, "CROWD", crowd)
     texts = made_up_texts()
@@ -40,6 +40,21 @@ def test_passages_match_brute_force(spark, monkeypatch, crowd):
         assert bytes(row.cleaned.kept) == bytes(b for k, b in enumerate(own) if k not in gone)
 
 
+def test_common_passages_in_different_places(spark):
+    # Texts made up for the test: passages of about the least length in many contexts, some of which are shared too.
+    pick = random.Random(6)
+    word = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    common = [word(n) for n in (390, 400, 401, 450, 800)]
+    ends = [word(150) for _ in range(4)]
+    texts = [word(pick.randint(0, 300)) + pick.choice(["", *ends]) + pick.choice(common) + pick.choice(["", *ends]) + word(pick.randint(0, 300)) for _ in range(150)]
+    data = [t.encode() for t in texts]
+    times = Counter(d[i:i + 400] for d in data for i in range(len(d) - 399))
+    for row in passages.attach_cleaned(documents(spark, texts)).collect():
+        own = data[row.doc_id]
+        gone = {k for i in range(len(own) - 399) if times[own[i:i + 400]] > 1 for k in range(i, i + 400)}
+        assert bytes(row.cleaned.kept) == bytes(b for k, b in enumerate(own) if k not in gone)
+
+
 def test_word_windows_match_brute_force(spark):
     texts = made_up_texts()
     found = {r.doc_id: r.text for r in substrings.remove_repeats(documents(spark, texts)).collect()}
