@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain, islice
 
@@ -148,6 +149,11 @@ class Transducer:
             n -= len(piece)
         return tuple(reversed(numbers))
 
+    def rest(self) -> None:
+        """Give back the memory that past texts took."""
+        self._forget()
+        self.open = {}
+
     def _forget(self) -> None:
         self.known = _Places()
         self.begins, self.counts, self.values = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
@@ -283,18 +289,24 @@ def _decoded(lists: pa.Array, transducer: Transducer) -> pa.Array:
     return pa.array([transducer.text_of(bytes(joined[a:b])) if x.is_valid else None for x, a, b in zip(lists, edges, edges[1:])], pa.string())
 
 
-def _in_slices(column: pa.Array, work) -> pa.Array:
-    """Apply `work` to a few rows at a time, so that only their scratch data is held."""
-    parts = [work(column[at:at + _ROWS]) for at in range(0, max(len(column), 1), _ROWS)]
-    return pa.concat_arrays(parts)
+def _in_slices(columns: Iterator[pa.Array], model: bytes, work: Callable[[pa.Array, Transducer], pa.Array]) -> Iterator[pa.Array]:
+    """Apply `work` to a few rows at a time, so that only their scratch data is held.
+
+    Worker processes outlive their task, so what they remember of its texts is dropped at its end.
+    """
+    transducer = compiled(model)
+    for column in columns:
+        yield pa.concat_arrays([work(column[at:at + _ROWS], transducer) for at in range(0, max(len(column), 1), _ROWS)])
+    transducer.rest()
+    pa.default_memory_pool().release_unused()
 
 
 def encode(text: Column, model: bytes) -> Column:
     """Piece numbers of each text by the model with the file content `model`; null stays null."""
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def run(texts: pa.Array) -> pa.Array:
-        return _in_slices(texts, lambda part: _encoded(part, compiled(model)))
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_slices(texts, model, _encoded)
 
     return run.asNondeterministic()(text)
 
@@ -303,12 +315,18 @@ def decode(numbers: Column, model: bytes) -> Column:
     """Text of each list of piece numbers; null stays null."""
 
     @F.arrow_udf(T.StringType())
-    def run(lists: pa.Array) -> pa.Array:
-        return _in_slices(lists, lambda part: _decoded(part, compiled(model)))
+    def run(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_slices(lists, model, _decoded)
 
     return run.asNondeterministic()(numbers)
 
 
+def _checked(texts: pa.Array, transducer: Transducer) -> pa.Array:
+    numbers = _encoded(texts, transducer)
+    same = pc.equal(_decoded(numbers, transducer), texts.cast(pa.string())).fill_null(True)
+    return pa.StructArray.from_arrays([numbers, same], names=["token_ids", "restored"])
+
+
 def encode_and_check(text: Column, model: bytes) -> Column:
     """Struct (token_ids, restored): each text's piece numbers, and whether decoding them gives the text back.
 
@@ -316,13 +334,8 @@ def encode_and_check(text: Column, model: bytes) -> Column:
     """
     kind = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
 
-    def both(texts: pa.Array) -> pa.Array:
-        numbers = _encoded(texts, compiled(model))
-        same = pc.equal(_decoded(numbers, compiled(model)), texts.cast(pa.string())).fill_null(True)
-        return pa.StructArray.from_arrays([numbers, same], names=["token_ids", "restored"])
-
     @F.arrow_udf(kind)
-    def run(texts: pa.Array) -> pa.Array:
-        return _in_slices(texts, both)
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_slices(texts, model, _checked)
 
     return run.asNondeterministic()(text)

@@ -132,6 +132,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     name = prints.columns[0]
     distinct = materialize(prints.select(F.col(name).alias("print")).filter("print is not null").distinct(), "fingerprints")
     masks = F.array(*(F.lit(_signed(sum(0xFF << 8 * k for k in c))) for c in combinations(range(8), 8 - max_distance)))
+    # Each short row becomes many, so the rows are dealt over all tasks first.
+    distinct = distinct.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     posted = distinct.select("print", F.posexplode(masks).alias("choice", "mask")).select("print", F.col("choice").cast("short").alias("choice"))
     # A list is named by its choice and a hash of the chosen bytes, worked out where needed: shuffled rows stay short.
     chosen = F.hash(F.col("print").bitwiseAND(masks[F.col("choice")])).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
