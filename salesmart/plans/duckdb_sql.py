@@ -901,3 +901,51 @@ ROW_COUNTS = WM + " " + " UNION ALL ".join(
 LAYERED_REFRESH = WM + " " + " UNION ALL ".join(
     _rows(_BRONZE, "bronze", "name") + _rows(_SILVER, "silver", "name") + _rows(_GOLD, "gold", "name")
     + _rows(_VIEWS, "views", "name"))
+
+REVENUE_CHANGE_DRIVERS = "WITH " + UNIFIED + """,
+figures AS (
+    SELECT product_category AS cat, order_year AS y, product_key AS p,
+           COALESCE(SUM(order_quantity), 0) AS units, COALESCE(SUM(total_sales), 0) AS revenue
+    FROM unified WHERE order_year IS NOT NULL GROUP BY ALL
+),
+years AS (SELECT cat, y, lag(y) OVER (PARTITION BY cat ORDER BY y) AS before FROM (SELECT DISTINCT cat, y FROM figures)),
+now AS (SELECT f.*, before FROM figures f JOIN years n ON f.cat IS NOT DISTINCT FROM n.cat AND f.y = n.y),
+old AS (SELECT f.cat, n.y, f.p, f.units, f.revenue FROM figures f JOIN years n ON f.cat IS NOT DISTINCT FROM n.cat AND f.y = n.before),
+pairs AS (
+    SELECT COALESCE(n.cat, o.cat) AS cat, COALESCE(n.y, o.y) AS y, COALESCE(n.revenue, 0) AS revenue, COALESCE(o.revenue, 0) AS old_revenue,
+           n.units, o.units AS old_units, COALESCE(n.units > 0 AND o.units > 0, false) AS comparable
+    FROM now n FULL JOIN old o ON n.cat IS NOT DISTINCT FROM o.cat AND n.y = o.y AND n.p IS NOT DISTINCT FROM o.p
+),
+sums AS (
+    SELECT cat, y, SUM(revenue - old_revenue) AS change,
+           COALESCE(SUM((units - old_units) * CAST(old_revenue AS DOUBLE) / old_units) FILTER (comparable), 0) AS volume,
+           COALESCE(SUM(revenue - units * CAST(old_revenue AS DOUBLE) / old_units) FILTER (comparable), 0) AS price,
+           COALESCE(SUM(revenue - old_revenue) FILTER (NOT comparable), 0) AS range
+    FROM pairs GROUP BY ALL
+)
+SELECT s.cat AS product_category, s.y AS order_year, CASE WHEN before IS NOT NULL THEN change END AS revenue_change,
+       CASE WHEN before IS NOT NULL THEN round(volume, 2) END AS volume_effect, CASE WHEN before IS NOT NULL THEN round(price, 2) END AS price_effect,
+       CASE WHEN before IS NOT NULL THEN range END AS range_effect
+FROM sums s JOIN years n ON s.cat IS NOT DISTINCT FROM n.cat AND s.y = n.y"""
+
+PRICE_ELASTICITY_BY_CATEGORY = "WITH " + UNIFIED + """,
+figures AS (
+    SELECT product_category AS cat, date_trunc('month', order_date)::DATE AS m, product_key AS p, SUM(order_quantity) AS units,
+           CAST(SUM(list_price) AS DOUBLE) / NULLIF(COUNT(list_price), 0) AS price
+    FROM unified WHERE order_date IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT cat, m, lag(m) OVER (PARTITION BY cat ORDER BY m) AS before FROM (SELECT DISTINCT cat, m FROM figures)),
+pairs AS (
+    SELECT t.cat, t.m, n.units, n.price, o.units AS old_units, o.price AS old_price
+    FROM months t LEFT JOIN figures n ON n.cat IS NOT DISTINCT FROM t.cat AND n.m = t.m AND n.units > 0 AND n.price > 0
+    LEFT JOIN figures o ON o.cat IS NOT DISTINCT FROM t.cat AND o.m = t.before AND o.p = n.p AND o.units > 0 AND o.price > 0
+),
+sums AS (
+    SELECT cat, m, COUNT(old_units) AS compared, SUM(units) FILTER (old_units IS NOT NULL) AS units, SUM(old_units) AS old_units,
+           SUM(old_units * price) / SUM(old_units * old_price) - 1 AS price_change
+    FROM pairs GROUP BY ALL
+)
+SELECT cat AS product_category, m AS month, compared AS compared_products, """ + pct("units - old_units", "old_units") + """ AS units_change_pct,
+       round(price_change * 100, 2) AS price_change_pct,
+       CASE WHEN round(price_change * 100, 2) <> 0 THEN round((units / old_units - 1) / price_change, 2) END AS elasticity
+FROM sums"""

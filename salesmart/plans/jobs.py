@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import (
-    approx, cleanse, models, customers, features, insights, marts, products, quality, reports, trends, unify, views,
+    approx, cleanse, models, customers, features, insights, lifetime, marts, pricing, products, quality, recommend, reports, trends, unify, views,
 )
 from salesmart.plans import enrich, layers
 from salesmart.sources import catalog, workbook
@@ -491,3 +491,23 @@ def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.category_revenue_forecast(unified_lines(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet."""
+    return recommend.product_recommendations(_dedup_fact(spark, source_dir))
+
+
+def customer_lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue to be expected from every customer within a year."""
+    return lifetime.customer_lifetime_value_forecast(unified_lines(spark, source_dir))
+
+
+# --- causes of change ---------------------------------------------------------------
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.revenue_change_drivers(unified_lines(spark, source_dir))
+
+
+def price_elasticity_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.price_elasticity_by_category(unified_lines(spark, source_dir))
