@@ -14,7 +14,7 @@ from salesmart import model
 from salesmart.operators import (
     approx, cleanse, models, customers, features, insights, lifetime, marts, pricing, products, quality, recommend, reports, trends, unify, views,
 )
-from salesmart.plans import enrich, layers
+from salesmart.plans import enrich, layers, workbooks
 from salesmart.sources import catalog, workbook
 from salesmart.streaming import sales_stream, workbook_stream
 from salesmart.rules import DEFAULT_RULES
@@ -405,6 +405,11 @@ def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     ).drop("layer")
 
 
+def unify_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the unified lines of all workbooks; one report row for each."""
+    return workbooks.unify_workbooks(_workbook_files(spark, source_dir))
+
+
 # --- stored layers -------------------------------------------------------------
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart import model
+from salesmart.session import materialize
 from salesmart.sources import xlsx
 from salesmart.sources.xlsx import Workbook
 
@@ -73,16 +74,18 @@ def table_name(sheet_name: str) -> str:
     return sheet_name.lower()
 
 
-def _header_map(book: Workbook, part: str) -> dict[int, str]:
+def _headers(cells: dict[int, tuple[str, str]]) -> dict[int, str]:
     """Column position to header text; a repeated header keeps its first column."""
+    first: dict[str, int] = {}
+    for position in sorted(cells):
+        first.setdefault(cells[position][1], position)
+    return {position: text for text, position in first.items()}
+
+
+def _header_map(book: Workbook, part: str) -> dict[int, str]:
+    """The headers in row 1; none if the sheet has no row 1."""
     for number, cells in book.rows(part):
-        headers, seen = {}, set()
-        for position in sorted(cells):
-            text = cells[position][1]
-            if text not in seen:
-                headers[position] = text
-                seen.add(text)
-        return headers if number >= 1 else {}
+        return _headers(cells) if number == 1 else {}
     return {}
 
 
@@ -122,6 +125,10 @@ def _row_batches_for(sheet_name: str | None):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = {f: [] for f in _ROW_ARROW.names}
 
+        def add(*values) -> None:
+            for column, value in zip(out.values(), values):
+                column.append(value)
+
         def flush():
             batch = pa.RecordBatch.from_pydict(out, schema=_ROW_ARROW)
             for values in out.values():
@@ -137,34 +144,21 @@ def _row_batches_for(sheet_name: str | None):
                     headers = None
                     for number, cells in book.rows(part):
                         if headers is None:
-                            headers = {p: h for p, (_, h) in sorted(cells.items())}
-                            headers = _dedupe(headers)
-                            continue
-                        out["path"].append(path)
-                        out["sheet_index"].append(index)
-                        out["sheet_name"].append(name)
-                        out["row_number"].append(number)
-                        out["cells"].append([
-                            {"header": headers[p], "kind": k, "value": v}
-                            for p, (k, v) in sorted(cells.items()) if p in headers
-                        ])
+                            headers = _headers(cells) if number == 1 else {}
+                            add(path, index, name, 1, [{"header": h, "kind": "h", "value": str(p)} for p, h in headers.items()])
+                        if number > 1:
+                            add(path, index, name, number, [{"header": headers[p], "kind": k, "value": v}
+                                                            for p, (k, v) in sorted(cells.items()) if p in headers])
                         if len(out["path"]) >= _BATCH_ROWS:
                             yield flush()
+                    if headers is None:
+                        add(path, index, name, 1, [])
         if out["path"]:
             yield flush()
 
     return rows
 
 
-def _dedupe(headers: dict[int, str]) -> dict[int, str]:
-    seen, kept = set(), {}
-    for position, header in headers.items():
-        if header not in seen:
-            kept[position] = header
-            seen.add(header)
-    return kept
-
-
 def list_sheets(files: DataFrame) -> DataFrame:
     """(path, sheet_index, sheet_name) for every sheet of every workbook."""
     return _spread(files).mapInArrow(_sheet_batches, SHEET_SCHEMA)
@@ -175,9 +169,24 @@ def sheet_headers(files: DataFrame) -> DataFrame:
     return _spread(files).mapInArrow(_header_batches, HEADER_SCHEMA)
 
 
+def decode_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
+    """Everything in the named sheet, or in every sheet, from opening each workbook once.
+
+    Each sheet has one row with row_number 1 that lists its headers, with their positions
+    as values, and one row for each later row.  Cells without a header are left out.
+    """
+    return _spread(files).mapInArrow(_row_batches_for(sheet_name), ROW_SCHEMA)
+
+
+def decoded_headers(decoded: DataFrame) -> DataFrame:
+    """(path, sheet_name, position, header) of decoded workbooks."""
+    return (decoded.where("row_number = 1").select("path", "sheet_name", F.explode("cells").alias("cell"))
+            .select("path", "sheet_name", F.col("cell.value").cast("int").alias("position"), "cell.header"))
+
+
 def sheet_rows(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
     """One row per data row (row 2 on) of the named sheet, or of every sheet."""
-    return _spread(files).mapInArrow(_row_batches_for(sheet_name), ROW_SCHEMA)
+    return decode_workbooks(files, sheet_name).where("row_number > 1")
 
 
 def sheet_columns(files: DataFrame) -> DataFrame:
@@ -224,6 +233,7 @@ def typed_sheet(
     rows: DataFrame,
     headers: list[str],
     schema: T.StructType | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed table from decoded rows (`ROW_SCHEMA`) of one sheet name.
 
@@ -232,7 +242,8 @@ def typed_sheet(
     whole numbers give bigint, other numbers double, date-styled numbers
     timestamp, booleans boolean, and anything mixed string.  With `schema`,
     columns are matched by their landed names and cast to it.  Headers that land
-    under one name (`List Price` and `List_Price`) share one column.
+    under one name (`List Price` and `List_Price`) share one column.  `keep` names
+    columns of `rows` to put first.  Without any header the table has one empty column.
     """
     landed: dict[str, list[str]] = {}
     for h in headers:
@@ -240,7 +251,7 @@ def typed_sheet(
     cells = F.map_from_entries(
         F.transform("cells", lambda c: F.struct(c["header"], F.struct(c["kind"], c["value"])))
     )
-    keyed = rows.select(cells.alias("_cells"))
+    keyed = rows.select(*keep, cells.alias("_cells"))
     if schema is None:
         kinds = {}
         for r in (
@@ -257,10 +268,10 @@ def typed_sheet(
     for name, own in landed.items():
         cell = F.coalesce(*(F.col("_cells")[h] for h in own))
         columns.append(_typed(cell["value"], cell["kind"], types[name]).alias(name))
-    out = keyed.select(*columns)
+    out = keyed.select(*keep, *(columns or [F.lit(None).cast("string").alias("_no_header")]))
     if schema is not None:
         present = set(out.columns)
-        out = out.select(*[
+        out = out.select(*keep, *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ])
@@ -294,38 +305,52 @@ def read_sheet(
     return typed_sheet(sheet_rows(files, sheet_name), headers, schema)
 
 
-FACT_SHEET_SCHEMA = T.StructType([
-    T.StructField("ProductKey", T.LongType()),
-    T.StructField("OrderDateKey", T.LongType()),
-    T.StructField("CustomerKey", T.LongType()),
-    T.StructField("OrderNumber", T.StringType()),
-    T.StructField("OrderQuantity", T.LongType()),
-    T.StructField("List_Price", T.DecimalType(18, 2)),
-    T.StructField("Product_Cost", T.DecimalType(18, 2)),
-    T.StructField("Gender", T.StringType()),
-])
+#: The raw sales tables and their columns.
+SHEET_COLUMNS = {
+    model.FACT: "ProductKey long, OrderDateKey long, CustomerKey long, OrderNumber string, OrderQuantity long, "
+                "List_Price decimal(18,2), Product_Cost decimal(18,2), Gender string",
+    model.CUSTOMER: "CustomerKey long, GeographyKey long, CustomerName string, Gender string, MaritalStatus string",
+    model.DATE: "DateKey long, FullDateAlternateKey timestamp_ntz, CalendarYear int, EnglishMonthName string",
+    model.REGION: "GeographyKey long, City string, Region string, Country string",
+    model.PRODUCT: "ProductKey long, ProductSubcategoryKey long, Product_Name string, Color string, "
+                   "StandardCost decimal(18,2), ListPrice decimal(18,2)",
+    model.SUBCATEGORY: "ProductSubcategoryKey long, ProductCategoryKey long, ProductSubcategoryName string",
+    model.CATEGORY: "ProductCategoryKey long, ProductCategoryName string",
+}
 
 
 def read_fact_sheet(files: DataFrame) -> DataFrame:
     """The FactSalesTable sheets of all workbooks as one typed fact table."""
-    return read_sheet(files, "FactSalesTable", FACT_SHEET_SCHEMA)
+    return read_sheet(files, "FactSalesTable", T.StructType.fromDDL(SHEET_COLUMNS[model.FACT]))
 
 
-def land_workbooks(files: DataFrame) -> dict[str, DataFrame]:
-    """Every sheet name of every workbook as one table, keyed by lower-cased sheet name.
+def typed_tables(decoded: DataFrame) -> dict[str, DataFrame]:
+    """Every sheet name of decoded workbooks as one table, keyed by lower-cased sheet name.
 
-    Sheets whose names differ only in case land in one table.  Sheet names and
-    headers are gathered once (one small row per sheet column); a header-only
-    sheet still yields its (empty) table.
+    Sheets whose names differ only in case form one table.  Sheet names and headers are
+    gathered (one small row per sheet column); a header-only sheet still yields its
+    (empty) table.
     """
-    headers = ordered_headers(sheet_headers(files))
+    headers = ordered_headers(decoded_headers(decoded))
     sheets: dict[str, list[str]] = {}
-    for name in sorted(r["sheet_name"] for r in list_sheets(files).select("sheet_name").distinct().collect()):
+    for name in sorted(r["sheet_name"] for r in decoded.where("row_number = 1").select("sheet_name").distinct().collect()):
         sheets.setdefault(table_name(name), []).append(name)
-    return {
-        table: typed_sheet(
-            reduce(DataFrame.unionByName, (sheet_rows(files, name) for name in names)),
-            list(dict.fromkeys(h for name in names for h in headers.get(name, []))),
-        )
-        for table, names in sheets.items()
-    }
+    rows = decoded.where("row_number > 1")
+    return {table: typed_sheet(rows.where(F.col("sheet_name").isin(names)), list(dict.fromkeys(h for name in names for h in headers.get(name, []))))
+            for table, names in sheets.items()}
+
+
+def land_workbooks(files: DataFrame) -> dict[str, DataFrame]:
+    """Decode all workbooks once and return their `typed_tables`."""
+    return typed_tables(materialize(decode_workbooks(files), "decoded-workbooks"))
+
+
+def sales_tables(decoded: DataFrame) -> dict[str, DataFrame]:
+    """The seven raw sales tables of decoded workbooks with their column types, each row with its workbook's path.
+
+    Other sheets are ignored, and a missing one gives no rows.
+    """
+    rows = decoded.where("row_number > 1")
+    headers = [r.header for r in decoded_headers(decoded).select("header").distinct().collect()]
+    return {table: typed_sheet(rows.where(F.lower("sheet_name") == table), sorted(headers), T.StructType.fromDDL(columns), keep=("path",))
+            for table, columns in SHEET_COLUMNS.items()}

@@ -1,8 +1,8 @@
 """Workbook files taken in as they land, each path once, surviving restarts.
 
 Each micro-batch keeps only paths never taken in before, decodes their
-sheets on the executors and appends the decoded rows, headers and sheet
-lists to stores partitioned by batch id.  Replaying a batch after a failure
+sheets on the executors, opening each workbook once, and appends the decoded
+rows to a store partitioned by batch id.  Replaying a batch after a failure
 rewrites the same partitions, and the stream checkpoint makes a restarted
 query resume from the saved progress, so no file is lost or counted twice.
 The stored rows are the raw tables in a fixed long form; `landed_tables`
@@ -45,9 +45,7 @@ class WorkbookIngester:
         files.write.mode("overwrite").parquet(staged)
         files = spark.read.parquet(staged)
         self._append(files.select("path"), "paths", batch_id)
-        self._append(workbook.list_sheets(files), "sheets", batch_id)
-        self._append(workbook.sheet_headers(files), "headers", batch_id)
-        self._append(workbook.sheet_rows(files), "rows", batch_id)
+        self._append(workbook.decode_workbooks(files), "sheets", batch_id)
 
 
 def run_workbook_stream(spark: SparkSession, folder: str, root: str, file_glob: str = "*.parquet",
@@ -75,26 +73,14 @@ def new_root(spark: SparkSession) -> str:
 
 def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The raw tables taken in so far, typed as batch ingestion types them."""
-    ingester = WorkbookIngester(root)
-    sheets = spark.read.parquet(ingester.path("sheets"))
-    rows = spark.read.parquet(ingester.path("rows"))
-    headers = workbook.ordered_headers(spark.read.parquet(ingester.path("headers")))
-    names = sorted({r.sheet_name for r in sheets.select("sheet_name").distinct().collect()})
-    return {
-        workbook.table_name(n): workbook.typed_sheet(rows.where(F.col("sheet_name") == n), headers.get(n, []))
-        for n in names
-    }
+    return workbook.typed_tables(spark.read.parquet(WorkbookIngester(root).path("sheets")))
 
 
 def ingestion_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per table name: rows taken in, and the number of distinct paths taken in."""
     ingester = WorkbookIngester(root)
-    sheets = spark.read.parquet(ingester.path("sheets"))
-    rows = spark.read.parquet(ingester.path("rows"))
-    tables = sheets.select(F.lower("sheet_name").alias("table_name")).distinct()
-    counts = rows.groupBy(F.lower("sheet_name").alias("table_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = (spark.read.parquet(ingester.path("sheets")).groupBy(F.lower("sheet_name").alias("table_name"))
+              .agg(F.count_if(F.col("row_number") > 1).alias("row_count")))
     files = spark.read.parquet(ingester.path("paths")).agg(F.count_distinct("path").alias("files_ingested"))
-    out = tables.join(counts, "table_name", "left").select(
-        "table_name", F.coalesce("row_count", F.lit(0)).alias("row_count"))
     # files_ingested is one value for the whole stream; attach it on a constant key.
-    return out.withColumn("_one", F.lit(1)).join(files.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    return counts.withColumn("_one", F.lit(1)).join(files.withColumn("_one", F.lit(1)), "_one").drop("_one")

@@ -120,3 +120,53 @@ def test_names_that_land_alike_keep_all_rows(spark):
     assert list(tables) == ["sales"]
     assert tables["sales"].columns == ["List_Price", "Item"]
     assert sorted(map(tuple, tables["sales"].collect())) == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_row_one_is_the_header_even_if_it_is_missing(spark):
+    # The second workbook, made up for the test, has no row 1.
+    books = [("/landing/a.xlsx", [("Sales", [["Item", "Item"], ["x", "y"]])]), ("/landing/b.xlsx", [("Sales", [["Item"], ["z"], ["w"]]), ("Empty", [])])]
+    rows = [(path, workbook_bytes(sheets)) for path, sheets in books]
+    rows[1] = (rows[1][0], without_row_one(rows[1][1]))
+    files = spark.createDataFrame(rows, "path string, content binary")
+    tables = workbook.land_workbooks(files)
+    assert sorted((r.Item for r in tables["sales"].collect()), key=str) == [None, None, "x"]
+    assert tables["empty"].count() == 0
+    assert [tuple(r) for r in workbook.sheet_columns(files).collect()] == [("Sales", "sales", "Item", "Item", 0)]
+
+
+def without_row_one(content: bytes) -> bytes:
+    import io
+    import re
+    import zipfile
+    old, out = zipfile.ZipFile(io.BytesIO(content)), io.BytesIO()
+    with zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(rb'<row r="1">.*?</row>', b"", old.read(name)))
+    return out.getvalue()
+
+
+def test_each_workbook_gives_the_same_row_alone_and_with_others(spark, data_dir):
+    import os
+
+    from salesmart.operators import quality
+    from salesmart.operators.unify import unify_lines
+    from salesmart.plans.workbooks import unify_workbooks
+    from salesmart.operators.cleanse import deduplicate_sales
+    from salesmart.sources.tables import SalesTables
+    files = workbook.read_workbook_files(spark, os.path.join(data_dir, "sf0.001", "workbook_files.parquet"))
+    first = files.orderBy("path").limit(2)
+    # The same keys once more under another path, and a workbook without any sales sheet.
+    notes = spark.createDataFrame([("/made/up.xlsx", workbook_bytes([("Notes", [["Note"], ["x"]])]))], "path string, content binary")
+    found = {r.path: tuple(r)[1:] for r in unify_workbooks(first.unionByName(first.withColumn("path", F.concat("path", F.lit("2")))).unionByName(notes)).collect()}
+    assert found.pop("/made/up.xlsx") == (0, 0, None, None, True, True) and len(found) == 4
+    assert spark.table("workbooks.unified_lines").select("path").distinct().count() == 4
+    for row in first.collect():
+        assert found[row.path] == found[row.path + "2"]
+        one = files.filter(F.col("path") == row.path)
+        tables = {n: t.drop("path") for n, t in workbook.sales_tables(workbook.decode_workbooks(one)).items()}
+        facts = tables["factsalestable"].count()
+        lines = unify_lines(SalesTables.from_mapping(tables))
+        sums = lines.agg(F.count(F.lit(1)), F.sum("total_sales"), F.sum("gross_profit")).first()
+        tables["factsalestable"] = deduplicate_sales(tables["factsalestable"])
+        verdict = quality.quality_verdict(quality.orphan_report(tables), quality.range_report(tables["factsalestable"])).first()
+        assert found[row.path] == (facts, *sums, *verdict)
