@@ -949,3 +949,17 @@ SELECT cat AS product_category, m AS month, compared AS compared_products, """ +
        round(price_change * 100, 2) AS price_change_pct,
        CASE WHEN round(price_change * 100, 2) <> 0 THEN round((units / old_units - 1) / price_change, 2) END AS elasticity
 FROM sums"""
+
+_STAGES = [("raw", "factsalestable", "OrderQuantity * List_Price", "OrderQuantity * List_Price - OrderQuantity * Product_Cost", "NULL"),
+           ("deduplicated", "fact_dedup", "OrderQuantity * List_Price", "OrderQuantity * List_Price - OrderQuantity * Product_Cost", "'raw'"),
+           ("unified", "unified", "total_sales", "gross_profit", "'deduplicated'"), ("enriched", "enriched", "total_sales", "gross_profit", "'unified'"),
+           ("customer_summary", "customer_summary", "lifetime_revenue", "lifetime_profit", "'enriched'"),
+           ("product_performance_summary", "product_summary", "total_revenue", "total_profit", "'enriched'"),
+           ("monthly_sales_summary", "monthly_summary", "monthly_revenue", "monthly_profit", "'enriched'"),
+           ("regional_performance_summary", "regional_summary", "regional_revenue", "regional_profit", "'enriched'")]
+REVENUE_RECONCILIATION = WM + ", stages AS (" + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, COUNT(*) AS row_count, CAST(SUM({revenue}) AS DECIMAL(38,2)) AS revenue, "
+    f"CAST(SUM({profit}) AS DECIMAL(38,2)) AS profit, {source} AS source FROM {table}"
+    for stage, table, revenue, profit, source in _STAGES) + """)
+SELECT s.stage, s.row_count, s.revenue, s.profit, s.revenue - b.revenue AS revenue_change
+FROM stages s LEFT JOIN stages b ON b.stage = s.source"""

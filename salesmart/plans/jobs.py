@@ -434,6 +434,11 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.where(F.col("layer") != "views").withColumnRenamed("name", "table_name")
 
 
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, revenue and profit at every stage from the raw sales to the marts."""
+    return layers.revenue_reconciliation(read_sales_tables(spark, source_dir))
+
+
 # --- streams -------------------------------------------------------------------
 
 def _run_fact_stream(spark: SparkSession, source_dir: str):

@@ -8,13 +8,14 @@ same inputs give the same outputs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model, session
 from salesmart.operators import cleanse, marts, quality, views
-from salesmart.operators.unify import clean_dimensions, join_dimensions
+from salesmart.operators.unify import clean_dimensions, fact_lines, join_dimensions
 from salesmart.plans import enrich
 from salesmart.rules import DEFAULT_RULES, Rules
 from salesmart.sources import catalog
@@ -146,3 +147,31 @@ def layered_refresh(tables: SalesTables, layers: Layers = Layers(), rules: Rules
         "layer", F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("layer")]
     )
     return labelled.unionByName(view_counts)
+
+
+#: Revenue and profit columns of the gold marts.
+MART_TOTALS = {
+    "customer_summary": ("lifetime_revenue", "lifetime_profit"), "product_performance_summary": ("total_revenue", "total_profit"),
+    "monthly_sales_summary": ("monthly_revenue", "monthly_profit"), "regional_performance_summary": ("regional_revenue", "regional_profit"),
+}
+
+
+def revenue_reconciliation(tables: SalesTables, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build all layers and follow rows, revenue and profit from the raw sales to the marts.
+
+    Each total is read from the stored table, two columns of it, and not observed while
+    the table is written: a task repeated after a lost executor would count twice.
+    """
+    dedup = session.materialize(cleanse.deduplicate_sales(tables.fact), "dedup")
+    unified = refresh_unified(tables, layers)
+    enriched = refresh_enriched(unified, layers, rules)
+    stored = build_marts(enriched, layers.gold)
+    lines = ("total_sales", "gross_profit")
+    stages = [("raw", fact_lines(tables.fact), lines, None), ("deduplicated", fact_lines(dedup), lines, "raw"), ("unified", unified, lines, "deduplicated"),
+              ("enriched", enriched, lines, "unified"), *((name, stored[name], columns, "enriched") for name, columns in MART_TOTALS.items())]
+    totals = reduce(DataFrame.unionByName, (frame.agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(revenue).cast("decimal(38,2)").alias("revenue"), F.sum(profit).cast("decimal(38,2)").alias("profit"),
+    ).select(F.lit(name).alias("stage"), "row_count", "revenue", "profit", F.lit(source).cast("string").alias("source")) for name, frame, (revenue, profit), source in stages))
+    totals = session.materialize(totals, "stage-totals")
+    sources = totals.select(F.col("stage").alias("source"), F.col("revenue").alias("before"))
+    return totals.join(sources, "source", "left").select("stage", "row_count", "revenue", "profit", (F.col("revenue") - F.col("before")).cast("decimal(38,2)").alias("revenue_change"))

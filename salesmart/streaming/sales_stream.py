@@ -10,15 +10,15 @@ The fact arrives as files; dimensions are static tables.  One
   the earlier survivor, exactly as batch deduplication would choose.
 * `daily`: daily revenue, profit, quantity and distinct orders and
   customers, partitioned by month; only touched months are recomputed.
-* `customers`: per-customer lifetime figures, partitioned by a hash bucket
-  of the customer key, updated by the batch's added and removed survivors;
-  only touched buckets are rewritten.
+* `customers`: a ledger with each batch's changes to the customers' lifetime
+  figures, from its added and removed survivors; reading adds them up.
 * `rows_read`: the number of raw rows of each batch.
 
-Every write replaces whole partitions with values that depend only on the
-rows seen, so replaying a batch after a failure changes nothing, and the
-stream's checkpoint makes a restarted query resume where it stopped.  No
-watermark is used: late rows count like any other.
+Every other write replaces whole partitions with values that depend only on
+the rows seen.  A ledger entry is complete before the deduplicated rows change
+and is kept from then on, so replaying a batch after a stop at any point
+changes nothing, and the stream's checkpoint makes a restarted query resume
+where it stopped.  No watermark is used: late rows count like any other.
 """
 
 from __future__ import annotations
@@ -38,7 +38,6 @@ from salesmart.operators.unify import clean_dimensions, join_dimensions
 from salesmart.session import ensure_checkpoint_dir
 from salesmart.sources.tables import SalesTables
 
-CUSTOMER_BUCKETS = 64
 MONEY = "decimal(38,2)"
 
 
@@ -87,8 +86,10 @@ def _overwrite_partitions(df: DataFrame, path: str, partition: str, scratch: str
      .partitionBy(partition).parquet(path))
 
 
-def _customer_bucket(col):
-    return F.pmod(F.xxhash64(col), F.lit(CUSTOMER_BUCKETS)).cast("int")
+def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store rows under their batch, in place of what an earlier try at it left."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 class SalesStateUpdater:
@@ -105,9 +106,7 @@ class SalesStateUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scratch = self.state.path(f"_staging/{batch_id}-{uuid.uuid4().hex}")
-        (batch.agg(F.count(F.lit(1)).alias("rows")).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.state.path("rows_read")))
+        _replace_batch(batch.agg(F.count(F.lit(1)).alias("rows")), self.state.path("rows_read"), batch_id)
         incoming = self._with_month(cleanse.deduplicate_sales(batch))
         touched = incoming.select("_month").distinct()
         dedup_path = self.state.path("dedup")
@@ -117,7 +116,7 @@ class SalesStateUpdater:
         merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")))
         merged.write.mode("overwrite").parquet(scratch + "/merged")
         merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
-        self._update_customers(before.drop("_month"), merged.drop("_month"), scratch + "/customers")
+        self._enter_customers(before.drop("_month"), merged.drop("_month"), batch_id)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_month").parquet(dedup_path))
         self._warn_on_quality(incoming.drop("_month"))
@@ -158,47 +157,35 @@ class SalesStateUpdater:
             "_month", F.trunc("order_date", "month"))
         _overwrite_partitions(daily, self.state.path("daily"), "_month", scratch)
 
-    def _update_customers(self, before: DataFrame, merged: DataFrame, scratch: str) -> None:
-        """Apply the batch's changed survivors to the stored customer figures.
+    def _enter_customers(self, before: DataFrame, merged: DataFrame, batch_id: int) -> None:
+        """Enter the batch's changes of survivors into the customers' ledger, unless that is done.
 
-        A survivor is only ever replaced by a row with the same key, hence the
-        same order date and customer, so first and last purchase dates move
-        only with added rows, and counts and sums change by added minus
-        removed lines.  Only the touched months of the state are read.
+        Once the entry is complete the deduplicated rows may have changed already, and
+        the changes could not be found again.  A survivor is only ever replaced by a row
+        with the same key, hence the same order date and customer, so first and last
+        purchase dates move only with added rows, and counts and sums change by added
+        minus removed lines.  Only the touched months of the state are read.
         """
+        entered = self.state.path("customers_entered")
+        done = _read_or_empty(before.sparkSession, entered, "rows long, batch_id int")
+        if not done.where(F.col("batch_id") == batch_id).isEmpty():
+            return
         added = join_dimensions(merged.exceptAll(before), self.clean).withColumn("_w", F.lit(1))
         removed = join_dimensions(before.exceptAll(merged), self.clean).withColumn("_w", F.lit(-1))
-        changes = added.unionByName(removed)
-        delta = changes.groupBy(F.col("customer_key").alias("_dk")).agg(
-            F.sum(F.when(F.col("order_number").isNotNull(), F.col("_w"))).alias("_d_orders"),
-            F.sum(F.col("total_sales") * F.col("_w")).alias("_d_value"),
-            F.sum(F.when(F.col("total_sales").isNotNull(), F.col("_w"))).alias("_d_valued"),
-            F.min(F.when(F.col("_w") > 0, F.col("order_date"))).alias("_d_first"),
-            F.max(F.when(F.col("_w") > 0, F.col("order_date"))).alias("_d_last"),
-        ).withColumn("_bucket", _customer_bucket(F.col("_dk")))
-        delta.write.mode("overwrite").parquet(scratch + "/delta")
-        delta = delta.sparkSession.read.parquet(scratch + "/delta")
-        buckets = delta.select("_bucket").distinct()
-        stored = _read_or_empty(delta.sparkSession, self.state.path("customers"), CUSTOMER_STATE_SCHEMA)
-        old = stored.join(F.broadcast(buckets), "_bucket", "left_semi").drop("_bucket")
-        joined = old.join(delta, old.customer_key.eqNullSafe(delta._dk), "full_outer")
-        zero = F.lit(0)
-        valued = F.coalesce("_valued", zero) + F.coalesce("_d_valued", zero)
-        updated = joined.select(
-            F.coalesce("customer_key", "_dk").alias("customer_key"),
-            (F.coalesce("total_orders", zero) + F.coalesce("_d_orders", zero)).cast("long").alias("total_orders"),
-            F.when(valued > 0, F.coalesce("lifetime_value", zero) + F.coalesce("_d_value", zero))
-            .cast(MONEY).alias("lifetime_value"),
-            valued.cast("long").alias("_valued"),
-            F.least("first_purchase_date", "_d_first").alias("first_purchase_date"),
-            F.greatest("last_purchase_date", "_d_last").alias("last_purchase_date"),
-        ).withColumn("_bucket", _customer_bucket(F.col("customer_key")))
-        _overwrite_partitions(updated, self.state.path("customers"), "_bucket", scratch + "/updated")
-
-
-CUSTOMER_STATE_SCHEMA = (
-    "customer_key long, total_orders long, lifetime_value decimal(38,2), _valued long, "
-    "first_purchase_date date, last_purchase_date date, _bucket int"
+        changes = added.unionByName(removed).groupBy("customer_key").agg(
+            F.coalesce(F.sum(F.when(F.col("order_number").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("total_orders"),
+            F.sum(F.col("total_sales") * F.col("_w")).cast(MONEY).alias("lifetime_value"),
+            F.coalesce(F.sum(F.when(F.col("total_sales").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("valued"),
+            F.min(F.when(F.col("_w") > 0, F.col("order_date"))).alias("first_purchase_date"),
+            F.max(F.when(F.col("_w") > 0, F.col("order_date"))).alias("last_purchase_date"),
+        )
+        _replace_batch(changes, self.state.path("customers"), batch_id)
+        _replace_batch(before.sparkSession.range(1).select(F.lit(1).cast("long").alias("rows")), entered, batch_id)
+
+
+CUSTOMER_LEDGER_SCHEMA = (
+    "customer_key long, total_orders long, lifetime_value decimal(38,2), valued long, "
+    "first_purchase_date date, last_purchase_date date, batch_id int"
 )
 
 
@@ -264,7 +251,9 @@ def daily_revenue(spark: SparkSession, state: StreamState) -> DataFrame:
 
 def customer_state(spark: SparkSession, state: StreamState) -> DataFrame:
     """Lifetime figures and RFM segment, recency measured to the stream's latest order date."""
-    figures = spark.read.schema(CUSTOMER_STATE_SCHEMA).parquet(state.path("customers")).drop("_bucket", "_valued")
+    figures = _read_or_empty(spark, state.path("customers"), CUSTOMER_LEDGER_SCHEMA).groupBy("customer_key").agg(
+        F.sum("total_orders").alias("total_orders"), F.when(F.sum("valued") > 0, F.sum("lifetime_value")).cast(MONEY).alias("lifetime_value"),
+        F.min("first_purchase_date").alias("first_purchase_date"), F.max("last_purchase_date").alias("last_purchase_date"))
     as_of = figures.agg(F.max("last_purchase_date")).first()[0]
     with_recency = figures.withColumn(
         "days_since_last_purchase", F.datediff(F.lit(as_of).cast("date"), F.col("last_purchase_date")))

@@ -28,3 +28,21 @@ def test_refresh_rerun_and_restart(spark, data_dir):
     stored = catalog.read_table(spark, "silver", layers.UNIFIED_TABLE)
     assert not compare(stored, source, duckdb_sql.UNIFY_SALES)
     assert _counts(layers.layered_refresh(tables)) == first
+
+
+def test_reconciliation_shows_where_revenue_changes(spark):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from salesmart.plans import layers
+    from tests.salesdata import golden
+    tables = golden(spark)
+    found = {r.stage: r for r in layers.revenue_reconciliation(tables).collect()}
+    assert len(found) == 8 and found["raw"].revenue_change is None
+    # The repeated line is worth 5000; nothing changes after it is gone.
+    assert found["deduplicated"].revenue_change == -5000
+    assert all(r.revenue_change == 0 for stage, r in found.items() if stage not in ("raw", "deduplicated"))
+    doubled = replace(tables, customer=tables.customer.unionByName(tables.customer.filter(F.col("CustomerKey") == 3)))
+    found = {r.stage: r for r in layers.revenue_reconciliation(doubled).collect()}
+    assert found["unified"].revenue_change == 300 and found["unified"].row_count == 5

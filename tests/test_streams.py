@@ -93,3 +93,37 @@ def test_odd_rows_streamed_in_shuffled_batches(spark, data_dir):
     expected = metrics.select("customer_key", "total_orders", "lifetime_value", "first_purchase_date",
                               "last_purchase_date", "days_since_last_purchase", "customer_segment")
     assert _rows(sales_stream.customer_state(spark, state)) == _rows(expected)
+
+
+def test_a_stop_after_any_write_changes_nothing(spark, data_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    source = os.path.join(data_dir, "sf0.001")
+    dims = read_sales_tables(spark, source)
+    fact = dims.fact.select(*[c for c in dims.fact.columns]).orderBy("OrderDateKey", "OrderNumber", "ProductKey").limit(90)
+    fact = spark.createDataFrame(fact.collect(), dims.fact.schema)
+    state = sales_stream.new_state(spark)
+    update = sales_stream.SalesStateUpdater(state, dims, fact.schema)
+    write, left = DataFrameWriter.parquet, [0]
+
+    def stopping(self, *args, **kwargs):
+        write(self, *args, **kwargs)
+        left[0] -= 1
+        if left[0] == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    stops = 0
+    for batch_id in range(8):
+        # Every row comes in two batches, the second time with a smaller quantity that replaces the first.
+        part = fact.filter(F.pmod(F.xxhash64("OrderNumber"), F.lit(9)).isin(batch_id, (batch_id + 1) % 9)).withColumn("OrderQuantity", F.col("OrderQuantity") - batch_id)
+        left[0] = batch_id + 1
+        try:
+            update(part, batch_id)
+        except InterruptedError:
+            stops += 1
+            update(part, batch_id)
+    assert stops == 8
+    kept = sales_stream.deduplicated(spark, state)
+    metrics = customers.customer_metrics(unify_lines(dims.__class__(**{**dims.__dict__, "fact": kept})))
+    columns = ["customer_key", "total_orders", "lifetime_value", "first_purchase_date", "last_purchase_date", "days_since_last_purchase"]
+    assert _rows(sales_stream.customer_state(spark, state).select(*columns)) == _rows(metrics.select(*columns))
