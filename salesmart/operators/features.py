@@ -6,6 +6,8 @@ in a single projection that stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,11 +100,12 @@ def line_feature_columns(r: Rules = DEFAULT_RULES) -> list[tuple[str, Column]]:
     ]
 
 
-def with_line_features(lines: DataFrame, r: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add P4-style profitability, bands, tier, bulk flag, calendar and season."""
+def with_line_features(lines: DataFrame, r: Rules = DEFAULT_RULES, wanted: Container[str] | None = None) -> DataFrame:
+    """Add profitability, bands, tier, bulk flag, calendar and season, or those of them that are `wanted`."""
     out = lines
     for name, expr in line_feature_columns(r):
-        out = out.withColumn(name, expr)
+        if wanted is None or name in wanted:
+            out = out.withColumn(name, expr)
     return out
 
 

@@ -86,3 +86,9 @@ def attach_product_metrics(lines: DataFrame, classified: DataFrame) -> DataFrame
         "abc_classification", "performance_status", "revenue_contribution_pct",
     )
     return lines.join(figures, lines.product_key == figures._pk, "left").drop("_pk")
+
+
+def repeat_for_names(lines: DataFrame, named: DataFrame) -> DataFrame:
+    """Each line once for every product row that `attach_product_metrics` would join to it, without the figures."""
+    names = named.select(*PRODUCT_GRAIN).distinct().select(F.col("product_key").alias("_pk"))
+    return lines.join(names, lines.product_key == names._pk, "left").drop("_pk")

@@ -31,22 +31,41 @@ def unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return unify.unify_lines(read_sales_tables(spark, source_dir))
 
 
-def stored_unified_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Unified lines, materialised once for jobs that read them several times."""
-    return enrich.materialize(unified_lines(spark, source_dir), "unified")
+def stored_unified_lines(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """`columns` of the unified lines, materialised once for jobs that read them several times."""
+    return enrich.materialize(unified_lines(spark, source_dir).select(*columns), "unified")
 
 
-def enriched_lines(spark: SparkSession, source_dir: str, shared: bool = False) -> DataFrame:
-    """Enriched lines over materialised unified lines.
+def enriched_lines(spark: SparkSession, source_dir: str, *columns: str, shared: bool = False) -> DataFrame:
+    """Enriched lines with `columns` (all if none are named) over materialised unified lines.
 
-    With `shared`, the enriched lines are materialised too, for jobs that
-    read them more than once; a single consumer reads the plan directly.
+    Only the unified columns behind them are stored.  With `shared`, the
+    enriched lines are materialised too, for jobs that read them more than
+    once; a single consumer reads the plan directly.
     """
-    unified = stored_unified_lines(spark, source_dir)
-    lines = enrich.enrich_lines(unified, DEFAULT_RULES)
+    columns = columns or enrich.ENRICHED_COLUMNS
+    unified = stored_unified_lines(spark, source_dir, *enrich.unified_columns_behind(columns))
+    lines = enrich.enrich_lines(unified, DEFAULT_RULES, columns=columns)
     return enrich.materialize(lines, "enriched") if shared else lines
 
 
+# What the reports on customers over time read of the unified lines.
+CUSTOMER_HISTORY = ("customer_key", "order_number", "order_date", "total_sales")
+
+# Columns of the enriched lines that reports, marts and views read.
+MEASURES = ("total_sales", "gross_profit", "profit_margin_pct", "order_quantity", "order_number", "customer_key")
+PLACE = ("country", "region", "city")
+STATUS = ("customer_key", "product_key", "customer_segment", "performance_status")
+SEGMENT_LINES = ("customer_segment", "customer_key", "total_sales", "lifetime_value", "rfm_score")
+CUSTOMER_LINES = (*marts.CUSTOMER_GRAIN, *MEASURES, "order_date", "product_category", "high_value_transaction")
+PRODUCT_LINES = (*marts.PRODUCT_GRAIN, *MEASURES, "order_date", "list_price")
+MONTH_LINES = (*marts.MONTH_GRAIN, *MEASURES)
+REGION_LINES = (*marts.REGION_GRAIN, *MEASURES)
+DAY_LINES = ("order_date", "day_of_week", "is_weekend", "order_month", "month_num", "quarter", "order_year", "season", *MEASURES)
+PAIR_LINES = ("customer_key", "product_key", "customer_name", "customer_segment", "region", "country", "product_name",
+              "product_category", "product_subcategory", *MEASURES)
+
+
 # --- deduplicated fact and per-line features --------------------------------
 
 def deduplicate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,43 +221,43 @@ def yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- over enriched lines --------------------------------------------------------
 
 def business_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enriched_lines(spark, source_dir).select(
-        *LINE_KEY, "customer_segment", "performance_status", "profitability_status",
+    return enriched_lines(
+        spark, source_dir, *LINE_KEY, "customer_segment", "performance_status", "profitability_status",
         "order_value_category", "needs_attention", "high_value_transaction",
     )
 
 
 def customer_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.customer_geography(enriched_lines(spark, source_dir))
+    return views.customer_geography(enriched_lines(spark, source_dir, "customer_key", *PLACE))
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.headline_kpis(enriched_lines(spark, source_dir))
+    return reports.headline_kpis(enriched_lines(spark, source_dir, "total_sales", "gross_profit", "profit_margin_pct", "customer_key"))
 
 
 def segment_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.segment_performance(enriched_lines(spark, source_dir))
+    return reports.segment_performance(enriched_lines(spark, source_dir, *SEGMENT_LINES))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_performance(enriched_lines(spark, source_dir))
+    return reports.category_performance(enriched_lines(spark, source_dir, "product_category", "total_sales", "gross_profit", "profit_margin_pct", "order_quantity"))
 
 
 def priority_actions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.priority_actions(enriched_lines(spark, source_dir))
+    return reports.priority_actions(enriched_lines(spark, source_dir, *STATUS, "profitability_status"))
 
 
 def top_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_opportunities(enriched_lines(spark, source_dir))
+    return reports.top_opportunities(enriched_lines(spark, source_dir, *STATUS, "high_value_transaction"))
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_cities(enriched_lines(spark, source_dir))
+    return reports.top_cities(enriched_lines(spark, source_dir, *PLACE, "total_sales", "order_number"))
 
 
 def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the one-row report and its three breakdowns as tables of the `insights` layer; return the report."""
-    report = reports.insight_report(enriched_lines(spark, source_dir))
+    report = reports.insight_report(enriched_lines(spark, source_dir, *STATUS, "profitability_status", "high_value_transaction", *SEGMENT_LINES, *REGION_LINES))
     return catalog.write_tables({
         "insight_report": report.summary, "segment_performance": report.segment_performance,
         "category_performance": report.category_performance, "top_cities": report.top_cities,
@@ -246,19 +265,19 @@ def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.customer_summary(enriched_lines(spark, source_dir))
+    return marts.customer_summary(enriched_lines(spark, source_dir, *CUSTOMER_LINES))
 
 
 def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.product_summary(enriched_lines(spark, source_dir))
+    return marts.product_summary(enriched_lines(spark, source_dir, *PRODUCT_LINES))
 
 
 def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.monthly_sales_summary(enriched_lines(spark, source_dir))
+    return marts.monthly_sales_summary(enriched_lines(spark, source_dir, *MONTH_LINES))
 
 
 def regional_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.regional_summary(enriched_lines(spark, source_dir))
+    return marts.regional_summary(enriched_lines(spark, source_dir, *REGION_LINES))
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,32 +305,32 @@ def vw_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vw_customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = enriched_lines(spark, source_dir, shared=True)
+    lines = enriched_lines(spark, source_dir, *CUSTOMER_LINES, *PLACE, shared=True)
     return views.vw_customer_behavior(marts.customer_summary(lines), views.customer_geography(lines))
 
 
 def vw_daily_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.vw_daily_analytics(enriched_lines(spark, source_dir))
+    return views.vw_daily_analytics(enriched_lines(spark, source_dir, *DAY_LINES))
 
 
 def vw_region_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.vw_region_analytics(enriched_lines(spark, source_dir))
+    return views.vw_region_analytics(enriched_lines(spark, source_dir, *PLACE, *MEASURES))
 
 
 def vw_customer_product_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.vw_customer_product_breakdown(enriched_lines(spark, source_dir))
+    return views.vw_customer_product_breakdown(enriched_lines(spark, source_dir, *PAIR_LINES))
 
 
 def segment_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.segment_category_revenue(enriched_lines(spark, source_dir))
+    return insights.segment_category_revenue(enriched_lines(spark, source_dir, "customer_segment", "product_category", "total_sales", "customer_key"))
 
 
 def abc_segment_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.abc_segment_matrix(enriched_lines(spark, source_dir))
+    return insights.abc_segment_matrix(enriched_lines(spark, source_dir, "customer_segment", "abc_classification", "total_sales", "customer_key", "product_key"))
 
 
 def returns_and_losses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.returns_and_losses(enriched_lines(spark, source_dir))
+    return insights.returns_and_losses(enriched_lines(spark, source_dir, "product_category", "order_quantity", "gross_profit", "total_sales"))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -319,7 +338,7 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.segment_migration(stored_unified_lines(spark, source_dir))
+    return insights.segment_migration(stored_unified_lines(spark, source_dir, *CUSTOMER_HISTORY))
 
 
 # --- data quality ----------------------------------------------------------
@@ -413,14 +432,14 @@ def unify_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored layers -------------------------------------------------------------
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored = layers.build_marts(enriched_lines(spark, source_dir, shared=True))
+    stored = layers.build_marts(enriched_lines(spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *MONTH_LINES, *REGION_LINES, shared=True))
     return catalog.table_row_counts(
         spark, [("gold", name) for name in stored], name_column="table_name"
     ).drop("layer")
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = enriched_lines(spark, source_dir, shared=True)
+    lines = enriched_lines(spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *DAY_LINES, *PAIR_LINES, *PLACE, shared=True)
     return layers.publish_views(lines, marts.product_summary(lines), marts.customer_summary(lines))
 
 
@@ -496,7 +515,7 @@ def rfm_kmeans_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.churn_propensity(stored_unified_lines(spark, source_dir))
+    return models.churn_propensity(stored_unified_lines(spark, source_dir, *CUSTOMER_HISTORY, "product_category"))
 
 
 def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
