@@ -18,6 +18,7 @@ from salesmart.plans import enrich, layers, workbooks
 from salesmart.sources import catalog, workbook
 from salesmart.streaming import sales_stream, workbook_stream
 from salesmart.rules import DEFAULT_RULES
+from salesmart.session import temporary_results
 from salesmart.sources.tables import read_sales_tables
 
 LINE_KEY = ("product_key", "order_date_key", "customer_key", "order_number")
@@ -257,11 +258,13 @@ def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the one-row report and its three breakdowns as tables of the `insights` layer; return the report."""
-    report = reports.insight_report(enriched_lines(spark, source_dir, *STATUS, "profitability_status", "high_value_transaction", *SEGMENT_LINES, *REGION_LINES))
-    return catalog.write_tables({
-        "insight_report": report.summary, "segment_performance": report.segment_performance,
-        "category_performance": report.category_performance, "top_cities": report.top_cities,
-    }, "insights")["insight_report"]
+    with temporary_results(spark):
+        report = reports.insight_report(enriched_lines(
+            spark, source_dir, *STATUS, "profitability_status", "high_value_transaction", *SEGMENT_LINES, *REGION_LINES))
+        return catalog.write_tables({
+            "insight_report": report.summary, "segment_performance": report.segment_performance,
+            "category_performance": report.category_performance, "top_cities": report.top_cities,
+        }, "insights")["insight_report"]
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,15 +435,19 @@ def unify_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- stored layers -------------------------------------------------------------
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored = layers.build_marts(enriched_lines(spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *MONTH_LINES, *REGION_LINES, shared=True))
+    with temporary_results(spark):
+        stored = layers.build_marts(enriched_lines(
+            spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *MONTH_LINES, *REGION_LINES, shared=True))
     return catalog.table_row_counts(
         spark, [("gold", name) for name in stored], name_column="table_name"
     ).drop("layer")
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = enriched_lines(spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *DAY_LINES, *PAIR_LINES, *PLACE, shared=True)
-    return layers.publish_views(lines, marts.product_summary(lines), marts.customer_summary(lines))
+    with temporary_results(spark):
+        lines = enriched_lines(
+            spark, source_dir, *CUSTOMER_LINES, *PRODUCT_LINES, *DAY_LINES, *PAIR_LINES, *PLACE, shared=True)
+        return layers.publish_views(lines, marts.product_summary(lines), marts.customer_summary(lines))
 
 
 def layered_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,18 +67,20 @@ def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = "quality
 def refresh_unified(raw: SalesTables, layers: Layers = Layers()) -> DataFrame:
     """Check, deduplicate, clean and join the raw tables; store the unified lines
     and the six cleaned dimensions, and return the stored unified table."""
-    # Stored once: the quality reports and the join all read it.
-    dedup = session.materialize(cleanse.deduplicate_sales(raw.fact), "dedup")
-    run_quality_checks(raw, dedup)
-    dims = clean_dimensions(raw)
-    frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
-    frames[UNIFIED_TABLE] = join_dimensions(dedup, dims)
-    return catalog.write_tables(frames, layers.silver)[UNIFIED_TABLE]
+    with session.temporary_results(raw.fact.sparkSession):
+        # Stored once: the quality reports and the join all read it.
+        dedup = session.materialize(cleanse.deduplicate_sales(raw.fact), "dedup")
+        run_quality_checks(raw, dedup)
+        dims = clean_dimensions(raw)
+        frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
+        frames[UNIFIED_TABLE] = join_dimensions(dedup, dims)
+        return catalog.write_tables(frames, layers.silver)[UNIFIED_TABLE]
 
 
 def refresh_enriched(unified: DataFrame, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store the enriched lines built from the stored unified lines."""
-    return catalog.write_table(enrich.enrich_lines(unified, rules), layers.silver, ENRICHED_TABLE)
+    with session.temporary_results(unified.sparkSession):
+        return catalog.write_table(enrich.enrich_lines(unified, rules), layers.silver, ENRICHED_TABLE)
 
 
 def refresh_silver(spark: SparkSession, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> dict:
@@ -112,10 +114,10 @@ def view_frames(enriched: DataFrame, product_summary: DataFrame, customer_summar
 
 
 def publish_views(enriched: DataFrame, product_summary: DataFrame, customer_summary: DataFrame) -> DataFrame:
-    """Create or replace the five views and count the rows each returns."""
-    frames = view_frames(enriched, product_summary, customer_summary)
-    published = catalog.publish_views(frames)
+    """Create or replace the five views in the catalog and count the rows each returns."""
     spark = enriched.sparkSession
+    with session.temporary_results(spark):
+        published = catalog.publish_views(view_frames(enriched, product_summary, customer_summary))
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")

@@ -1,12 +1,18 @@
-"""Session helpers: the checkpoint folder used to cut long lineages."""
+"""Session helpers: the checkpoint folder used to cut long lineages, and the life of what is stored there."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: Folders written by `materialize` inside the innermost open `temporary_results` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_results", default=None)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing one only if none is set.
@@ -42,5 +48,26 @@ def materialize(df, label: str = "frame"):
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex}"
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Delete what `materialize` writes inside this block when the block ends, also after an error.
+
+    Results read from those folders must be stored or collected inside the
+    block.  Results made outside it, or by other threads, are left alone.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,8 @@ def write_tables(frames: dict[str, DataFrame], layer: str, parallel_jobs: int =
     spark = next(iter(frames.values())).sparkSession
     create_layer(spark, layer)
     with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(frames))) as pool:
-        futures = {name: pool.submit(write_table, df, layer, name) for name, df in frames.items()}
+        # Each thread works in the caller's context, so that its temporary results are known there.
+        futures = {name: pool.submit(copy_context().run, write_table, df, layer, name) for name, df in frames.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
@@ -75,15 +77,29 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(f"`{layer}`.`{name}`")
 
 
-def publish_views(frames: dict[str, DataFrame]) -> list[str]:
-    """Create or replace one temporary view per frame and list the views now published."""
-    spark = None
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-        spark = df.sparkSession
-    if spark is None:
+def _publish_view(df: DataFrame, layer: str, name: str) -> None:
+    spark = df.sparkSession
+    location = table_location(spark, layer, name)
+    df.write.mode("errorifexists").parquet(location)
+    # The view names the folder itself: other sessions remember where a table's files lie, but look up a view each time.
+    with _registering:
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{location}`")
+
+
+def publish_views(frames: dict[str, DataFrame], layer: str = "reporting", parallel_jobs: int = 4) -> list[str]:
+    """Store the rows of each frame and create or replace a catalog view of that name over them.
+
+    The views stand in the current database and outlast the session where the
+    catalog does.  A later call switches each view, in all sessions, to the
+    new rows once they are complete.  Returns the names that the catalog now lists.
+    """
+    if not frames:
         return []
-    published = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(frames))) as pool:
+        for done in [pool.submit(copy_context().run, _publish_view, df, layer, name) for name, df in frames.items()]:
+            done.result()
+    spark = next(iter(frames.values())).sparkSession
+    published = {t.name for t in spark.catalog.listTables() if t.tableType == "VIEW"}
     return [name for name in frames if name in published]
 
 
