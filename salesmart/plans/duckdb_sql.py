@@ -963,3 +963,48 @@ REVENUE_RECONCILIATION = WM + ", stages AS (" + " UNION ALL ".join(
     for stage, table, revenue, profit, source in _STAGES) + """)
 SELECT s.stage, s.row_count, s.revenue, s.profit, s.revenue - b.revenue AS revenue_change
 FROM stages s LEFT JOIN stages b ON b.stage = s.source"""
+
+SALES_CUBE = W + f""",
+cube AS (
+    SELECT CASE WHEN GROUPING(country) = 1 THEN 0 WHEN GROUPING(region) = 1 THEN 1 WHEN GROUPING(city) = 1 THEN 2 ELSE 3 END AS location_level,
+           CASE WHEN GROUPING(product_category) = 1 THEN 0 WHEN GROUPING(product_subcategory) = 1 THEN 1 ELSE 2 END AS product_level,
+           CASE WHEN GROUPING(order_year) = 1 THEN 0 WHEN GROUPING(month_num) = 1 THEN 1 ELSE 2 END AS time_level,
+           country, region, city, product_category, product_subcategory, order_year, month_num,
+           CAST(COALESCE(SUM(total_sales), 0) AS DECIMAL(38,2)) AS total_revenue,
+           CAST(COALESCE(SUM(gross_profit), 0) AS DECIMAL(38,2)) AS total_profit,
+           CAST(COALESCE(SUM(order_quantity), 0) AS BIGINT) AS quantity_sold,
+           COUNT(DISTINCT order_number) AS number_of_orders, COUNT(DISTINCT customer_key) AS number_of_customers
+    FROM enriched
+    GROUP BY ROLLUP (country, region, city), ROLLUP (product_category, product_subcategory), ROLLUP (order_year, month_num))
+SELECT *, {pct('total_profit', 'total_revenue')} AS profit_margin_pct FROM cube WHERE EXISTS (SELECT 1 FROM enriched)"""
+
+CUSTOMER_MONTH_HISTORY = "WITH " + UNIFIED + f""",
+l AS (SELECT * FROM unified WHERE customer_key IS NOT NULL AND order_date IS NOT NULL),
+latest AS (SELECT max(order_date) AS day FROM l),
+ends AS (SELECT DISTINCT last_day(FullDateAlternateKey::DATE) AS month_end FROM dimdatetable
+         UNION SELECT last_day(CAST(range AS DATE)) FROM range((SELECT min(order_date) FROM l)::TIMESTAMP, (SELECT day FROM latest)::TIMESTAMP, INTERVAL 1 DAY)),
+snap AS (
+    SELECT customer_key, month_end, COUNT(order_number) AS total_orders, CAST(SUM(total_sales) AS DECIMAL(38,2)) AS lifetime_value,
+           CAST(datediff('day', MAX(order_date), month_end) AS INTEGER) AS days_since_last_purchase,
+           COUNT(order_number) FILTER (order_date > month_end - 90) AS recent_orders,
+           CASE WHEN COUNT(*) FILTER (order_date > month_end - 90) = 0 THEN 0
+                ELSE SUM(total_sales) FILTER (order_date > month_end - 90) END AS recent_revenue
+    FROM ends JOIN l ON order_date <= month_end
+    WHERE month_end <= (SELECT day FROM latest)
+    GROUP BY customer_key, month_end
+),
+sc AS (
+    SELECT *, recency_score + frequency_score + monetary_score AS rfm_score FROM (
+        SELECT *, {_score_le('days_since_last_purchase', (30, 90, 180, 365))} AS recency_score,
+                  {_score_ge('total_orders', (20, 10, 5, 2))} AS frequency_score,
+                  {_score_ge('lifetime_value', (10000, 5000, 1000, 100))} AS monetary_score
+        FROM snap)
+)
+SELECT customer_key, month_end, total_orders, lifetime_value, days_since_last_purchase, {SEGMENT} AS customer_segment,
+       recent_orders, CAST(recent_revenue AS DECIMAL(38,2)) AS recent_revenue,
+       CASE WHEN month_end + 90 <= (SELECT day FROM latest) THEN EXISTS (
+           SELECT 1 FROM l WHERE l.customer_key = sc.customer_key AND l.order_date > sc.month_end AND l.order_date <= sc.month_end + 90) END AS buys_again
+FROM sc"""
+
+QUARANTINE_TABLE_REFRESH = f"SELECT COUNT(*) AS row_count FROM ({INVALID_SALES_LINES})"
+CLEAN_STORED_LAYERS = f"SELECT *, row_count AS stored_rows FROM ({ROW_COUNTS})"

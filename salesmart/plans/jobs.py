@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import (
-    approx, cleanse, models, customers, features, insights, lifetime, marts, pricing, products, quality, recommend, reports, trends, unify, views,
+    approx, cleanse, cube, models, customers, features, history, insights, lifetime, marts, pricing, products, quality, recommend, reports, trends, unify, views,
 )
-from salesmart.plans import enrich, layers, workbooks
+from salesmart.plans import enrich, layers, upkeep, workbooks
 from salesmart.sources import catalog, workbook
 from salesmart.streaming import sales_stream, workbook_stream
 from salesmart.rules import DEFAULT_RULES
@@ -340,6 +340,16 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return insights.customer_cohort_retention(unified_lines(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals for every level of location, product range and calendar."""
+    return cube.sales_cube(enriched_lines(spark, source_dir, *cube.CUBE_LINES, shared=True))
+
+
+def customer_month_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value and segment of every customer at each month end, and whether they bought again."""
+    return history.customer_month_history(unified_lines(spark, source_dir))
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.segment_migration(stored_unified_lines(spark, source_dir, *CUSTOMER_HISTORY))
 
@@ -395,6 +405,11 @@ def invalid_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.write_table(failing, QUARANTINE_LAYER, "invalid_sales_lines")
 
 
+def quarantine_table_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the quarantine table and count the lines it now holds."""
+    return invalid_sales_lines(spark, source_dir).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 # --- workbooks -----------------------------------------------------------------
 
 WORKBOOK_FILES = "workbook_files.parquet"
@@ -460,6 +475,26 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.where(F.col("layer") != "views").withColumnRenamed("name", "table_name")
 
 
+def clean_stored_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers twice, delete what the second refresh replaced, and count what is left."""
+    for _ in range(2):
+        with temporary_results(spark):
+            layers.layered_refresh(read_sales_tables(spark, source_dir))
+    return upkeep.clean_stored_layers(spark)
+
+
+def refresh_published_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What another session reads from the published views before and after a refresh of the layers."""
+    return upkeep.refresh_published_views(read_sales_tables(spark, source_dir))
+
+
+def erase_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers, then erase the personal data of customers who stopped buying long ago."""
+    with temporary_results(spark):
+        layers.layered_refresh(read_sales_tables(spark, source_dir))
+    return upkeep.erase_inactive_customers(spark)
+
+
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, revenue and profit at every stage from the raw sales to the marts."""
     return layers.revenue_reconciliation(read_sales_tables(spark, source_dir))

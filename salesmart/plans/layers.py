@@ -29,6 +29,8 @@ class Layers:
     gold: str = "gold"
 
 
+#: Beside the three layers: the quality reports, and the rows behind the reporting views.
+QUALITY_LAYER, REPORTING_LAYER = "quality", "reporting"
 UNIFIED_TABLE = "fact_sales_unified"
 ENRICHED_TABLE = "fact_sales_enriched"
 MART_TABLES = ("customer_summary", "product_performance_summary", "monthly_sales_summary",
@@ -48,7 +50,7 @@ def bronze_tables(spark: SparkSession, layers: Layers = Layers()) -> SalesTables
     )
 
 
-def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = "quality") -> dict[str, bool]:
+def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = QUALITY_LAYER) -> dict[str, bool]:
     """Store the duplicate report, NULL profile, orphan and range reports; warn on failures.
 
     The verdict is reported as warnings and never stops the run.
@@ -113,11 +115,17 @@ def view_frames(enriched: DataFrame, product_summary: DataFrame, customer_summar
     }
 
 
+def refresh_views(enriched: DataFrame, product_summary: DataFrame, customer_summary: DataFrame) -> None:
+    """Give the published views new rows; the views themselves stay as they are."""
+    with session.temporary_results(enriched.sparkSession):
+        catalog.refresh_view_rows(view_frames(enriched, product_summary, customer_summary), REPORTING_LAYER)
+
+
 def publish_views(enriched: DataFrame, product_summary: DataFrame, customer_summary: DataFrame) -> DataFrame:
     """Create or replace the five views in the catalog and count the rows each returns."""
     spark = enriched.sparkSession
     with session.temporary_results(spark):
-        published = catalog.publish_views(view_frames(enriched, product_summary, customer_summary))
+        published = catalog.publish_views(view_frames(enriched, product_summary, customer_summary), REPORTING_LAYER)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")
@@ -129,26 +137,32 @@ def publish_views(enriched: DataFrame, product_summary: DataFrame, customer_summ
     return out
 
 
-def layered_refresh(tables: SalesTables, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run every layer in order and report (layer, name, row_count) of all 24 outputs."""
+def stored_tables(layers: Layers = Layers()) -> list[tuple[str, str, str]]:
+    """(kind of layer, database, table) of the 19 stored tables."""
+    return ([("bronze", layers.bronze, n) for n in model.RAW_TABLES]
+            + [("silver", layers.silver, n) for n in (UNIFIED_TABLE, ENRICHED_TABLE, *model.CLEAN_DIMENSION_NAMES.values())]
+            + [("gold", layers.gold, n) for n in MART_TABLES])
+
+
+def layered_refresh(tables: SalesTables, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES, publish: bool = True) -> DataFrame:
+    """Run every layer in order and report (layer, name, row_count) of all 24 outputs.
+
+    Without `publish`, views published earlier get their new rows but are not
+    defined again, and the report leaves them out.
+    """
     spark = tables.fact.sparkSession
     land_bronze(tables, layers)
     silver = refresh_silver(spark, layers, rules)
     gold = build_marts(silver[ENRICHED_TABLE], layers.gold)
-    view_counts = publish_views(
-        silver[ENRICHED_TABLE], gold["product_performance_summary"], gold["customer_summary"]
-    ).select(F.lit("views").alias("layer"), F.col("view_name").alias("name"), "row_count")
-    stored = (
-        [(layers.bronze, n) for n in model.RAW_TABLES]
-        + [(layers.silver, n) for n in (UNIFIED_TABLE, ENRICHED_TABLE, *model.CLEAN_DIMENSION_NAMES.values())]
-        + [(layers.gold, n) for n in MART_TABLES]
-    )
-    counts = catalog.table_row_counts(spark, stored)
-    names = {layers.bronze: "bronze", layers.silver: "silver", layers.gold: "gold"}
-    labelled = counts.withColumn(
-        "layer", F.create_map(*[F.lit(x) for kv in names.items() for x in kv])[F.col("layer")]
-    )
-    return labelled.unionByName(view_counts)
+    sources = silver[ENRICHED_TABLE], gold["product_performance_summary"], gold["customer_summary"]
+    stored = stored_tables(layers)
+    counts = catalog.table_row_counts(spark, [(database, name) for _, database, name in stored])
+    kinds = {database: kind for kind, database, _ in stored}
+    labelled = counts.withColumn("layer", F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv])[F.col("layer")])
+    if not publish:
+        refresh_views(*sources)
+        return labelled
+    return labelled.unionByName(publish_views(*sources).select(F.lit("views").alias("layer"), F.col("view_name").alias("name"), "row_count"))
 
 
 #: Revenue and profit columns of the gold marts.

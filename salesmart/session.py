@@ -55,6 +55,12 @@ def materialize(df, label: str = "frame"):
     return spark.read.parquet(path)
 
 
+def delete_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application wrote under a unique name of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """Delete what `materialize` writes inside this block when the block ends, also after an error.
@@ -69,5 +75,4 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            delete_own_folder(spark, folder)

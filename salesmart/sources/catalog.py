@@ -4,20 +4,46 @@ Every write replaces the table's rows and schema.  A table is never
 overwritten from a plan that reads it: jobs read the layer below.
 Each write goes to a new folder under the warehouse, and the table then points
 to it, so runs that overlap never touch each other's files.
+`remove_replaced_versions` deletes the folders that this application has replaced.
 """
 
 from __future__ import annotations
 
 import threading
+import time
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salesmart.session import delete_own_folder
+
+
+@dataclass
+class _Version:
+    """One write of a table or of the rows behind a view."""
+
+    layer: str
+    name: str
+    replaced_at: float | None = None
 
 
 _registering = threading.Lock()
+#: Folders that this application has written and not deleted.
+_versions: dict[str, _Version] = {}
+
+
+def _register(folder: str, layer: str, name: str) -> None:
+    """Note that `layer.name` now reads `folder` and no longer its earlier versions."""
+    for version in _versions.values():
+        if (version.layer, version.name) == (layer, name) and version.replaced_at is None:
+            version.replaced_at = time.time()
+    _versions[folder] = _Version(layer, name)
 
 
 def create_layer(spark: SparkSession, layer: str) -> None:
@@ -39,7 +65,7 @@ def write_table(
     """Create the layer if missing, replace `layer.name` with `df`, and return the stored table.
 
     The rows go to a new folder before the catalog entry is replaced, so readers
-    of an earlier version keep their files.  Earlier folders are left in place.
+    of an earlier version keep their files until `remove_replaced_versions`.
     """
     spark = df.sparkSession
     create_layer(spark, layer)
@@ -54,6 +80,7 @@ def write_table(
         spark.sql(f"CREATE TABLE {qualified} USING {file_format} LOCATION '{location}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        _register(location, layer, name)
     return spark.read.format(file_format).load(location)
 
 
@@ -77,32 +104,87 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(f"`{layer}`.`{name}`")
 
 
-def _publish_view(df: DataFrame, layer: str, name: str) -> None:
+def _in_parallel(task, frames: dict[str, DataFrame], layer: str, parallel_jobs: int) -> None:
+    with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(frames))) as pool:
+        for done in [pool.submit(copy_context().run, task, df, layer, name) for name, df in frames.items()]:
+            done.result()
+
+
+def _rows_of(view: str) -> str:
+    return f"{view}_rows"
+
+
+def _store_view_rows(df: DataFrame, layer: str, name: str) -> None:
     spark = df.sparkSession
-    location = table_location(spark, layer, name)
+    location = table_location(spark, layer, _rows_of(name))
     df.write.mode("errorifexists").parquet(location)
-    # The view names the folder itself: other sessions remember where a table's files lie, but look up a view each time.
+    # A view that names the folder itself: other sessions remember where a table's files lie, but look up a view each time.
     with _registering:
-        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{location}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{_rows_of(name)}` AS SELECT * FROM parquet.`{location}`")
+        _register(location, layer, _rows_of(name))
+
+
+def refresh_view_rows(frames: dict[str, DataFrame], layer: str = "reporting", parallel_jobs: int = 4) -> None:
+    """Store the rows of each frame and switch the published view of that name to them, in all sessions."""
+    if frames:
+        create_layer(next(iter(frames.values())).sparkSession, layer)
+        _in_parallel(_store_view_rows, frames, layer, parallel_jobs)
 
 
 def publish_views(frames: dict[str, DataFrame], layer: str = "reporting", parallel_jobs: int = 4) -> list[str]:
     """Store the rows of each frame and create or replace a catalog view of that name over them.
 
     The views stand in the current database and outlast the session where the
-    catalog does.  A later call switches each view, in all sessions, to the
-    new rows once they are complete.  Returns the names that the catalog now lists.
+    catalog does.  `refresh_view_rows` gives them new rows without publishing
+    them again.  Returns the names that the catalog now lists.
     """
     if not frames:
         return []
-    with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(frames))) as pool:
-        for done in [pool.submit(copy_context().run, _publish_view, df, layer, name) for name, df in frames.items()]:
-            done.result()
+    refresh_view_rows(frames, layer, parallel_jobs)
     spark = next(iter(frames.values())).sparkSession
+    for name in frames:
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{layer}`.`{_rows_of(name)}`")
     published = {t.name for t in spark.catalog.listTables() if t.tableType == "VIEW"}
     return [name for name in frames if name in published]
 
 
+def _definition(spark: SparkSession, layer: str, name: str) -> str:
+    """What the catalog says about a table or view, its folder included; empty if there is none."""
+    if not spark.catalog.tableExists(f"`{layer}`.`{name}`"):
+        return ""
+    return "\n".join(r.data_type or "" for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{name}`").collect())
+
+
+def remove_replaced_versions(spark: SparkSession, layers: Iterable[str], keep_minutes: float = 0) -> int:
+    """Delete what this application stored in `layers` and no table or view there reads any more.
+
+    Versions replaced less than `keep_minutes` ago stay, so that running readers
+    can finish.  Only folders that this application wrote are deleted: those of
+    other applications stay, also if nothing reads them.  Returns how many went.
+    """
+    layers = set(layers)
+    with _registering:
+        own = {folder: v for folder, v in _versions.items() if v.layer in layers}
+        definitions = {key: _definition(spark, *key) for key in {(v.layer, v.name) for v in own.values()}}
+        now, removed = time.time(), 0
+        for folder, version in own.items():
+            if folder.rsplit("/", 1)[1] in definitions[version.layer, version.name]:
+                continue
+            # Another application may have replaced it; then its age counts from here.
+            version.replaced_at = version.replaced_at or now
+            if now - version.replaced_at >= keep_minutes * 60:
+                delete_own_folder(spark, folder)
+                del _versions[folder]
+                removed += 1
+    return removed
+
+
+def stored_versions(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """All rows in the files of every stored version of a table, without columns, for counting."""
+    every = table_location(spark, layer, name).rsplit("-", 1)[0]
+    return spark.read.schema(StructType([])).parquet(f"{every}-*")
+
+
 def table_row_counts(spark: SparkSession, tables: list[tuple[str, str]], layer_column: str = "layer",
                      name_column: str = "name") -> DataFrame:
     """(layer, name, row_count) of stored tables, one count aggregate each."""

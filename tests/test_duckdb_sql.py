@@ -25,7 +25,8 @@ ODD_SET = ("deduplicate_sales", "unify_sales", "enrich_sales", "null_profile", "
            "orphan_key_values", "duplicate_report", "duplicate_dimension_keys", "invalid_sales_lines",
            "vw_customer_product_breakdown", "vw_region_analytics", "monthly_sales_summary",
            "revenue_pareto", "segment_migration", "revenue_change_drivers", "price_elasticity_by_category",
-           "headline_kpis", "category_performance", "customer_summary", "product_summary", "business_flags")
+           "headline_kpis", "category_performance", "customer_summary", "product_summary", "business_flags",
+           "sales_cube", "customer_month_history", "quarantine_table_refresh")
 
 
 @pytest.mark.parametrize("name", ODD_SET)
