@@ -25,6 +25,8 @@ SAMPLE = 20_000
 CELL_ROWS = 500
 #: Share of pairs at exactly the threshold that the visited cells must contain.
 TARGET_RECALL = 0.995
+#: Cells that are ranked at once while the number of visits is worked out; bounds memory at any number of cells.
+RANKED_CELLS = 1 << 20
 #: Stored and searching vectors of one tile; fuller cells are split into several.
 TILE_STORED, TILE_SEARCHING = 2_000, 20_000
 
@@ -70,9 +72,12 @@ def needed_visits(rows: np.ndarray, first: np.ndarray, second: np.ndarray, thres
     side /= np.maximum(np.linalg.norm(side, axis=1), 1e-12)[:, None]
     twins = threshold * rows + math.sqrt(max(0.0, 1 - threshold**2)) * side
     cells = len(first) * len(second)
-    seen, back = visit_cells(rows, first, second, cells), visit_cells(twins, first, second, cells)
-    # Either of a pair may find the other.
-    place = np.minimum((seen == back[:, :1]).argmax(axis=1), (back == seen[:, :1]).argmax(axis=1))
+    place, step = np.empty(len(rows), np.int64), max(1, RANKED_CELLS // cells)
+    for at in range(0, len(rows), step):
+        part = slice(at, at + step)
+        seen, back = visit_cells(rows[part], first, second, cells), visit_cells(twins[part], first, second, cells)
+        # Either of a pair may find the other.
+        place[part] = np.minimum((seen == back[:, :1]).argmax(axis=1), (back == seen[:, :1]).argmax(axis=1))
     # A few cells more keep small tables exact.
     return max(8, int(np.sort(place)[min(len(place) - 1, math.ceil(TARGET_RECALL * len(place)))]) + 1)
 
