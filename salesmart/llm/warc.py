@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -89,15 +91,23 @@ def page_records(name: str, uri: str | None, payload: bytes, refers_to: str | No
     return records
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Yield (fields with lower-case names, block) of every record of an unpacked archive."""
-    at = 0
-    while (at := archive.find(b"WARC/", at)) >= 0:
-        end = archive.index(_BREAK, at)
-        fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in archive[at:end].decode("utf-8", "replace").split("\r\n")[1:])}
-        begin = end + len(_BREAK)
-        at = begin + int(fields["content-length"])
-        yield fields, archive[begin:at]
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Yield (fields with lower-case names, block) of every record of an unpacked archive, one at a time."""
+    while line := archive.readline():
+        if line.startswith(b"WARC/"):
+            fields = {}
+            while (line := archive.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                fields[name.strip().lower()] = value.strip()
+            yield fields, archive.read(int(fields["content-length"]))
+
+
+def _unpacked(content: pa.BinaryScalar) -> BinaryIO:
+    """The bytes of a plain or gzipped file as a stream."""
+    data = pa.BufferReader(content.as_buffer())
+    packed = data.read(2) == b"\x1f\x8b"
+    data.seek(0)
+    return gzip.GzipFile(fileobj=data) if packed else io.BufferedReader(data)
 
 
 def _write(segment_bytes: int):
@@ -158,9 +168,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for content in batch.column(0):
-            data = content.as_py()
             held, size = [], 0
-            for fields, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+            for fields, block in parse_records(_unpacked(content)):
                 number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
                 held.append((*(fields.get(n) for n in names), number and int(number), total and int(total), block))
                 size += len(block)
@@ -215,7 +224,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     joined = (parsed.filter("number is not null").groupBy(F.coalesce("origin", "record_id").alias("record_id"))
               .agg(*(F.max(F.when(first, F.col(n))).alias(n) for n in ("type", "uri", "refers_to", "digest")), F.max("total").alias("total"),
                    F.max("number").alias("last"), pieces.alias("pieces"))
-              .withColumn("block", F.expr("aggregate(pieces, binary(''), (whole, piece) -> concat(whole, piece.block))"))
+              # Joined in one go: adding piece by piece would copy a long page once for each of them. Casts keep all bytes.
+              .withColumn("block", F.array_join(F.transform("pieces", lambda piece: piece["block"].cast("string")), "").cast("binary"))
               .filter("type is not null")
               .select(*fields, F.coalesce((F.octet_length("block") == F.col("total")) & (F.size("pieces") == F.col("last")), F.lit(False)).alias("whole")))
     return single.unionByName(joined).mapInArrow(_decode, _DECODED)

@@ -140,3 +140,23 @@ def test_vectors_that_cannot_link(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [2.0, 0.01], 0), (3, [1.0, 0.0], 1), (4, [0.0, 0.0], 0), (5, None, 0), (6, [float("nan"), 1.0], 0), (7, [1.0, 0.0], None), (8, [1.0, 0.0], 0)]
     found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     assert found == {1: (2, 1), 2: (2, 1), 8: (2, 1), **{k: (0, k) for k in (3, 4, 5, 6, 7)}}
+
+
+def test_very_long_page_and_plain_archive(spark, tmp_path):
+    # Made-up text; segments end within its two-byte letters.
+    page = "aé ü\r\n" * 1_500_000
+    warc.write_pages(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string"), str(tmp_path / "packed"))
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "pages.warc").write_bytes(b"\r\n\r\n".join(warc.page_records("short", "v", b"\xff\x00", None) + warc.page_records("next", "v", b"", None)))
+    long, = warc.read_archives(spark, str(tmp_path / "packed")).collect()
+    assert long.valid and bytes(long.payload).decode() == page
+    plain = {r.record_id: (bytes(r.payload), r.valid) for r in warc.read_archives(spark, str(tmp_path / "plain")).collect()}
+    assert plain == {"<short>": (b"\xff\x00", True), "<next>": (b"", True)}
+
+
+def test_visits_do_not_depend_on_how_many_cells_are_ranked_at_once(monkeypatch):
+    rows = np.random.default_rng(1).normal(size=(500, 8))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    at_once = vectors.needed_visits(rows, rows[:6, :4], rows[6:12, 4:], 0.93)
+    monkeypatch.setattr(vectors, "RANKED_CELLS", 100)
+    assert vectors.needed_visits(rows, rows[:6, :4], rows[6:12, 4:], 0.93) == at_once
