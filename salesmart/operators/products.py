@@ -9,6 +9,7 @@ from salesmart import rules as R
 from salesmart.functions import exact_mean, first_match, pct_r2
 from salesmart.operators.ranking import ordered_rank
 from salesmart.rules import DEFAULT_RULES, Rules
+from salesmart.session import broadcast_if_small, materialize
 
 PRODUCT_GRAIN = ("product_key", "product_name", "product_category", "product_subcategory")
 
@@ -85,10 +86,12 @@ def attach_product_metrics(lines: DataFrame, classified: DataFrame) -> DataFrame
         F.col("product_key").alias("_pk"),
         "abc_classification", "performance_status", "revenue_contribution_pct",
     )
+    figures = broadcast_if_small(figures, classified.count())
     return lines.join(figures, lines.product_key == figures._pk, "left").drop("_pk")
 
 
 def repeat_for_names(lines: DataFrame, named: DataFrame) -> DataFrame:
     """Each line once for every product row that `attach_product_metrics` would join to it, without the figures."""
-    names = named.select(*PRODUCT_GRAIN).distinct().select(F.col("product_key").alias("_pk"))
+    names = materialize(named.select(*PRODUCT_GRAIN).distinct(), "product-names").select(F.col("product_key").alias("_pk"))
+    names = broadcast_if_small(names, names.count())
     return lines.join(names, lines.product_key == names._pk, "left").drop("_pk")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import customers, features, products
+from salesmart.operators.together import PART
 from salesmart.operators.unify import UNIFIED_COLUMNS
 from salesmart.rules import DEFAULT_RULES, Rules
 from salesmart import session
@@ -70,7 +71,7 @@ def unified_columns_behind(columns: Iterable[str]) -> list[str]:
 
 def materialize(df: DataFrame, label: str = "lines") -> DataFrame:
     """Write `df` once to the session's checkpoint folder and read it from there."""
-    return session.materialize(df, label)
+    return session.materialize(df, label, ("customer_key", PART) if PART in df.columns else ())
 
 
 def lines_with_margin(lines: DataFrame) -> DataFrame:

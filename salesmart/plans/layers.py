@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import model, session
 from salesmart.operators import cleanse, marts, quality, views
 from salesmart.operators.unify import clean_dimensions, fact_lines, join_dimensions
+from salesmart.operators.together import PART, customer_parts
 from salesmart.plans import enrich
 from salesmart.rules import DEFAULT_RULES, Rules
 from salesmart.sources import catalog
@@ -66,23 +67,30 @@ def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = QUALITY_
     return quality.warn_on_failures(quality.quality_verdict(stored["orphan_report"], stored["range_report"]))
 
 
+def _write_lines(lines: DataFrame, layer: str, name: str) -> DataFrame:
+    """Store order lines with those of a customer together; their part is in the frame returned, not in the table."""
+    return catalog.write_table(lines, layer, name, together=("customer_key", PART), hidden=(PART,))
+
+
 def refresh_unified(raw: SalesTables, layers: Layers = Layers()) -> DataFrame:
     """Check, deduplicate, clean and join the raw tables; store the unified lines
-    and the six cleaned dimensions, and return the stored unified table."""
+    and the six cleaned dimensions, and return the stored unified lines with their part."""
     with session.temporary_results(raw.fact.sparkSession):
         # Stored once: the quality reports and the join all read it.
-        dedup = session.materialize(cleanse.deduplicate_sales(raw.fact), "dedup")
-        run_quality_checks(raw, dedup)
+        parts = customer_parts(raw.fact)
+        dedup = session.materialize(cleanse.deduplicate_dealt_sales(raw.fact, parts), "dedup", ("CustomerKey", PART))
+        run_quality_checks(raw, dedup.drop(PART))
         dims = clean_dimensions(raw)
         frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
-        frames[UNIFIED_TABLE] = join_dimensions(dedup, dims)
-        return catalog.write_tables(frames, layers.silver)[UNIFIED_TABLE]
+        catalog.write_tables(frames, layers.silver)
+        return _write_lines(join_dimensions(dedup, dims, parts), layers.silver, UNIFIED_TABLE)
 
 
 def refresh_enriched(unified: DataFrame, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store the enriched lines built from the stored unified lines."""
+    """Store the enriched lines built from the unified lines that `refresh_unified` returns."""
     with session.temporary_results(unified.sparkSession):
-        return catalog.write_table(enrich.enrich_lines(unified, rules), layers.silver, ENRICHED_TABLE)
+        lines = enrich.enrich_lines(unified, rules, columns=(*enrich.ENRICHED_COLUMNS, PART))
+        return _write_lines(lines, layers.silver, ENRICHED_TABLE)
 
 
 def refresh_silver(spark: SparkSession, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> dict:

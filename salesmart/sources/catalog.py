@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.session import delete_own_folder
+from salesmart.session import delete_own_folder, write_buckets
 
 
 @dataclass
@@ -61,16 +61,29 @@ def write_table(
     name: str,
     partition_by: list[str] | None = None,
     file_format: str = "parquet",
+    together: tuple[str, ...] = (),
+    hidden: tuple[str, ...] = (),
 ) -> DataFrame:
     """Create the layer if missing, replace `layer.name` with `df`, and return the stored table.
 
     The rows go to a new folder before the catalog entry is replaced, so readers
     of an earlier version keep their files until `remove_replaced_versions`.
+    Rows that agree in the columns `together` are stored in the same bucket of
+    Parquet files.  `hidden` columns are in the files and in the frame returned,
+    but not in the table.
     """
     spark = df.sparkSession
     create_layer(spark, layer)
     location = table_location(spark, layer, name)
     qualified = f"`{layer}`.`{name}`"
+    if together:
+        stored = write_buckets(df, location, together)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema if f.name not in hidden)
+        with _registering:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet LOCATION '{location}'")
+            _register(location, layer, name)
+        return stored
     writer = df.write.mode("errorifexists").format(file_format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
