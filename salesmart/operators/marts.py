@@ -37,7 +37,8 @@ def customer_summary(lines: DataFrame) -> DataFrame:
         F.sum("order_quantity").alias("total_items_purchased"),
         F.max("order_date").alias("last_purchase_date"),
         F.min("order_date").alias("first_purchase_date"),
-        F.count_distinct("product_category").alias("product_categories_purchased"),
+        # A set of a few categories; a distinct count would shuffle all sums once for each of them.
+        F.size(F.collect_set("product_category")).cast("long").alias("product_categories_purchased"),
         F.count_if("high_value_transaction").alias("high_value_orders"),
     )
     return agg.withColumn(
