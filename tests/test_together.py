@@ -1,23 +1,28 @@
 """Lines kept together by customer: same rows, a split house account, and no further shuffle."""
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from salesmart.operators import unify
+from salesmart.operators import marts, unify, views
 from salesmart.operators.together import PART
 from salesmart.plans import enrich
 from tests.salesdata import golden
 
 
-def test_lines_of_a_house_account_are_split_and_joined_where_they_lie(spark):
+def _with_house_account(spark):
     tables = golden(spark)
     # Made up for the test: one customer buys 40 products, and 40 lines have no customer.
     line = tables.fact.limit(1).crossJoin(spark.range(1000, 1040))
     house, nobody = (line.withColumns({"ProductKey": F.col("id"), "CustomerKey": F.lit(key).cast("long")}).drop("id")
                      for key in (tables.customer.first()["CustomerKey"], None))
-    tables = replace(tables, fact=tables.fact.unionByName(house).unionByName(nobody))
+    return replace(tables, fact=tables.fact.unionByName(house).unionByName(nobody))
+
+
+def test_lines_of_a_house_account_are_split_and_joined_where_they_lie(spark):
+    tables = _with_house_account(spark)
     stored = enrich.materialize(unify.unify_dealt_lines(tables), "unified")
 
     parts = stored.filter("product_key >= 1000").groupBy("customer_key").agg(F.count_distinct(PART).alias("n")).collect()
@@ -28,3 +33,18 @@ def test_lines_of_a_house_account_are_split_and_joined_where_they_lie(spark):
 
     by_part = stored.groupBy("customer_key", PART).agg(F.sum("total_sales"))
     assert "Exchange" not in by_part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_customers_are_counted_and_ranked_without_moving_their_lines(spark):
+    stored = enrich.materialize(enrich.enrich_lines(
+        enrich.materialize(unify.unify_dealt_lines(_with_house_account(spark)), "unified"), columns=(*enrich.ENRICHED_COLUMNS, PART)), "enriched")
+    assert stored.filter(F.col(PART) > 0).count() == 82  # two lines of the house account are older
+    for summary in (marts.product_summary, marts.monthly_sales_summary, marts.regional_summary, views.vw_daily_analytics,
+                    views.vw_region_analytics, views.vw_customer_product_breakdown):
+        assertDataFrameEqual(summary(stored), summary(stored.drop(PART)))
+    for grain, summary in ((marts.PRODUCT_GRAIN, marts.product_summary), (marts.REGION_GRAIN, marts.regional_summary)):
+        expected = stored.groupBy(*grain).agg(F.count_distinct("customer_key").alias("unique_customers"))
+        assertDataFrameEqual(summary(stored).select(*grain, "unique_customers"), expected)
+        plan = summary(stored)._jdf.queryExecution().executedPlan().toString()
+        shuffles = [row for row in plan.splitlines() if "Exchange hashpartitioning" in row]
+        assert shuffles and not any(re.search(r"customer_key#\d+L?[,)]", row) for row in shuffles)
