@@ -20,17 +20,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def duplicate_report(tables: dict[str, DataFrame], keys: dict[str, tuple] | None = None) -> DataFrame:
-    """Per table: total rows, distinct keys (NULLs equal) and surplus rows."""
+def duplicate_report(
+    tables: dict[str, DataFrame], keys: dict[str, tuple] | None = None, deduplicated: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Per table: total rows, distinct keys (NULLs equal) and surplus rows.
+
+    Where a table's rows are given `deduplicated` by the same key, their number is the
+    number of distinct keys, and the table is not shuffled to find it.
+    """
     keys = keys or model.TABLE_KEYS
     rows = []
     for name, df in tables.items():
-        key = F.struct(*[F.col(k) for k in keys[name]])
+        total = F.count(F.lit(1))
+        if name in (deduplicated or {}):
+            counts = df.agg(total.alias("total_rows")).crossJoin(deduplicated[name].agg(total.alias("distinct_keys")))
+        else:
+            key = F.struct(*[F.col(k) for k in keys[name]])
+            counts = df.agg(total.alias("total_rows"), F.count_distinct(key).alias("distinct_keys"))
         rows.append(
-            df.agg(
-                F.count(F.lit(1)).alias("total_rows"),
-                F.count_distinct(key).alias("distinct_keys"),
-            ).select(
+            counts.select(
                 F.lit(name).alias("table_name"),
                 "total_rows",
                 "distinct_keys",

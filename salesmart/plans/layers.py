@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import model, session
 from salesmart.operators import cleanse, marts, quality, views
 from salesmart.operators.unify import clean_dimensions, fact_lines, join_dimensions
-from salesmart.operators.together import PART, customer_parts
+from salesmart.operators.together import PART, CustomerParts, customer_parts
 from salesmart.plans import enrich
 from salesmart.rules import DEFAULT_RULES, Rules
 from salesmart.sources import catalog
@@ -61,7 +61,7 @@ def run_quality_checks(raw: SalesTables, dedup: DataFrame, layer: str = QUALITY_
     stored = catalog.write_tables({
         "orphan_report": quality.orphan_report(checked),
         "range_report": quality.range_report(dedup),
-        "duplicate_report": quality.duplicate_report(raw.by_name()),
+        "duplicate_report": quality.duplicate_report(raw.by_name(), deduplicated={model.FACT: dedup}),
         "null_profile": quality.null_profiles(checked),
     }, layer)
     return quality.warn_on_failures(quality.quality_verdict(stored["orphan_report"], stored["range_report"]))
@@ -72,18 +72,25 @@ def _write_lines(lines: DataFrame, layer: str, name: str) -> DataFrame:
     return catalog.write_table(lines, layer, name, together=("customer_key", PART), hidden=(PART,))
 
 
+def _stored_dedup(fact: DataFrame, parts: CustomerParts) -> DataFrame:
+    """The deduplicated sales rows, dealt by `parts` and stored once for all that read them."""
+    return session.materialize(cleanse.deduplicate_dealt_sales(fact, parts), "dedup", ("CustomerKey", PART))
+
+
 def refresh_unified(raw: SalesTables, layers: Layers = Layers()) -> DataFrame:
     """Check, deduplicate, clean and join the raw tables; store the unified lines
     and the six cleaned dimensions, and return the stored unified lines with their part."""
     with session.temporary_results(raw.fact.sparkSession):
-        # Stored once: the quality reports and the join all read it.
         parts = customer_parts(raw.fact)
-        dedup = session.materialize(cleanse.deduplicate_dealt_sales(raw.fact, parts), "dedup", ("CustomerKey", PART))
-        run_quality_checks(raw, dedup.drop(PART))
-        dims = clean_dimensions(raw)
-        frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
-        catalog.write_tables(frames, layers.silver)
-        return _write_lines(join_dimensions(dedup, dims, parts), layers.silver, UNIFIED_TABLE)
+        return _unify(raw, _stored_dedup(raw.fact, parts), parts, layers)
+
+
+def _unify(raw: SalesTables, dedup: DataFrame, parts: CustomerParts, layers: Layers) -> DataFrame:
+    run_quality_checks(raw, dedup.drop(PART))
+    dims = clean_dimensions(raw)
+    frames = {model.CLEAN_DIMENSION_NAMES[raw_name]: frame for raw_name, frame in dims.by_name().items()}
+    catalog.write_tables(frames, layers.silver)
+    return _write_lines(join_dimensions(dedup, dims, parts), layers.silver, UNIFIED_TABLE)
 
 
 def refresh_enriched(unified: DataFrame, layers: Layers = Layers(), rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -186,8 +193,9 @@ def revenue_reconciliation(tables: SalesTables, layers: Layers = Layers(), rules
     Each total is read from the stored table, two columns of it, and not observed while
     the table is written: a task repeated after a lost executor would count twice.
     """
-    dedup = session.materialize(cleanse.deduplicate_sales(tables.fact), "dedup")
-    unified = refresh_unified(tables, layers)
+    parts = customer_parts(tables.fact)
+    dedup = _stored_dedup(tables.fact, parts)
+    unified = _unify(tables, dedup, parts, layers)
     enriched = refresh_enriched(unified, layers, rules)
     stored = build_marts(enriched, layers.gold)
     lines = ("total_sales", "gross_profit")
