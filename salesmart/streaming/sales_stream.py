@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators import cleanse, customers, quality, unify
 from salesmart.operators.unify import clean_dimensions, join_dimensions
-from salesmart.session import ensure_checkpoint_dir
+from salesmart.session import COMPRESSION, ensure_checkpoint_dir
 from salesmart.sources.tables import SalesTables
 
 MONEY = "decimal(38,2)"
@@ -107,18 +107,26 @@ class SalesStateUpdater:
         spark = batch.sparkSession
         scratch = self.state.path(f"_staging/{batch_id}-{uuid.uuid4().hex}")
         _replace_batch(batch.agg(F.count(F.lit(1)).alias("rows")), self.state.path("rows_read"), batch_id)
-        incoming = self._with_month(cleanse.deduplicate_sales(batch))
+        # Stored once, as the merge and every quality counter read the new rows.
+        self._with_month(cleanse.deduplicate_sales(batch)).write.mode("overwrite").parquet(scratch + "/incoming", compression=COMPRESSION)
+        incoming = spark.read.schema(self.state_schema).parquet(scratch + "/incoming")
         touched = incoming.select("_month").distinct()
         dedup_path = self.state.path("dedup")
         current = _read_or_empty(spark, dedup_path, self.state_schema)
-        current.join(F.broadcast(touched), "_month", "left_semi").write.mode("overwrite").parquet(scratch + "/before")
+        current.join(F.broadcast(touched), "_month", "left_semi").write.mode("overwrite").parquet(scratch + "/before", compression=COMPRESSION)
         before = spark.read.schema(self.state_schema).parquet(scratch + "/before")
-        merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")))
-        merged.write.mode("overwrite").parquet(scratch + "/merged")
-        merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
-        self._enter_customers(before.drop("_month"), merged.drop("_month"), batch_id)
+        if before.isEmpty():
+            # All touched months are new: the new rows are their content.
+            merged = incoming
+            added, removed = merged, before
+        else:
+            merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")))
+            merged.write.mode("overwrite").parquet(scratch + "/merged", compression=COMPRESSION)
+            merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
+            added, removed = merged.exceptAll(before), before.exceptAll(merged)
+        self._enter_customers(added.drop("_month"), removed.drop("_month"), batch_id)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_month").parquet(dedup_path))
+         .partitionBy("_month").parquet(dedup_path, compression=COMPRESSION))
         self._warn_on_quality(incoming.drop("_month"))
         dedup = spark.read.schema(self.state_schema).parquet(dedup_path)
         self._refresh_daily(dedup, touched, scratch + "/daily")
@@ -157,7 +165,7 @@ class SalesStateUpdater:
             "_month", F.trunc("order_date", "month"))
         _overwrite_partitions(daily, self.state.path("daily"), "_month", scratch)
 
-    def _enter_customers(self, before: DataFrame, merged: DataFrame, batch_id: int) -> None:
+    def _enter_customers(self, added: DataFrame, removed: DataFrame, batch_id: int) -> None:
         """Enter the batch's changes of survivors into the customers' ledger, unless that is done.
 
         Once the entry is complete the deduplicated rows may have changed already, and
@@ -166,13 +174,14 @@ class SalesStateUpdater:
         purchase dates move only with added rows, and counts and sums change by added
         minus removed lines.  Only the touched months of the state are read.
         """
+        spark = added.sparkSession
         entered = self.state.path("customers_entered")
-        done = _read_or_empty(before.sparkSession, entered, "rows long, batch_id int")
+        done = _read_or_empty(spark, entered, "rows long, batch_id int")
         if not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        added = join_dimensions(merged.exceptAll(before), self.clean).withColumn("_w", F.lit(1))
-        removed = join_dimensions(before.exceptAll(merged), self.clean).withColumn("_w", F.lit(-1))
-        changes = added.unionByName(removed).groupBy("customer_key").agg(
+        lines = join_dimensions(added, self.clean).withColumn("_w", F.lit(1)).unionByName(
+            join_dimensions(removed, self.clean).withColumn("_w", F.lit(-1)))
+        changes = lines.groupBy("customer_key").agg(
             F.coalesce(F.sum(F.when(F.col("order_number").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("total_orders"),
             F.sum(F.col("total_sales") * F.col("_w")).cast(MONEY).alias("lifetime_value"),
             F.coalesce(F.sum(F.when(F.col("total_sales").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("valued"),
@@ -180,7 +189,7 @@ class SalesStateUpdater:
             F.max(F.when(F.col("_w") > 0, F.col("order_date"))).alias("last_purchase_date"),
         )
         _replace_batch(changes, self.state.path("customers"), batch_id)
-        _replace_batch(before.sparkSession.range(1).select(F.lit(1).cast("long").alias("rows")), entered, batch_id)
+        _replace_batch(spark.range(1).select(F.lit(1).cast("long").alias("rows")), entered, batch_id)
 
 
 CUSTOMER_LEDGER_SCHEMA = (
