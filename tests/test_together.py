@@ -1,12 +1,13 @@
 """Lines kept together by customer: same rows, a split house account, and no further shuffle."""
 
+import math
 import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from salesmart.operators import marts, unify, views
+from salesmart.operators import marts, together, unify, views
 from salesmart.operators.together import PART
 from salesmart.plans import enrich
 from tests.salesdata import golden
@@ -48,3 +49,17 @@ def test_customers_are_counted_and_ranked_without_moving_their_lines(spark):
         plan = summary(stored)._jdf.queryExecution().executedPlan().toString()
         shuffles = [row for row in plan.splitlines() if "Exchange hashpartitioning" in row]
         assert shuffles and not any(re.search(r"customer_key#\d+L?[,)]", row) for row in shuffles)
+
+
+def test_lines_are_dealt_over_more_tasks_when_there_are_more_of_them(spark, monkeypatch):
+    tables = _with_house_account(spark)
+    rows = tables.fact.count()
+    monkeypatch.setattr(together, "ROWS_PER_TASK", 4)
+    tasks = math.ceil(rows / 4)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = unify.unify_dealt_lines(tables)
+    assert dealt.rdd.getNumPartitions() == tasks
+    stored = enrich.materialize(dealt, "unified")
+    assertDataFrameEqual(stored.drop(PART), unify.unify_lines(tables))
+    plan = stored.groupBy("customer_key", PART).count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and f"out of {tasks}" in plan
