@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual
 
-from salesmart.operators import marts, together, unify, views
+from salesmart import session
+from salesmart.operators import marts, ranking, together, unify, views
 from salesmart.operators.together import PART
 from salesmart.plans import enrich
 from tests.salesdata import golden
@@ -63,3 +64,12 @@ def test_lines_are_dealt_over_more_tasks_when_there_are_more_of_them(spark, monk
     assertDataFrameEqual(stored.drop(PART), unify.unify_lines(tables))
     plan = stored.groupBy("customer_key", PART).count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and f"out of {tasks}" in plan
+
+
+def test_customers_are_ranked_for_a_product_without_sorting_their_names(spark, monkeypatch):
+    stored = enrich.materialize(enrich.enrich_lines(
+        enrich.materialize(unify.unify_dealt_lines(_with_house_account(spark)), "unified"), columns=(*enrich.ENRICHED_COLUMNS, PART)), "enriched")
+    sorted_columns = []
+    monkeypatch.setattr(ranking, "materialize", lambda df, label: sorted_columns.extend(df.columns) or session.materialize(df, label))
+    views.vw_customer_product_breakdown(stored)
+    assert "total_revenue" in sorted_columns and "customer_name" not in sorted_columns
