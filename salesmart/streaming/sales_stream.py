@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import cleanse, customers, quality, unify
+from salesmart.operators.together import PART, CustomerParts, customer_parts
 from salesmart.operators.unify import clean_dimensions, join_dimensions
-from salesmart.session import COMPRESSION, ensure_checkpoint_dir
+from salesmart.session import COMPRESSION, ensure_checkpoint_dir, write_buckets
 from salesmart.sources.tables import SalesTables
 
 MONEY = "decimal(38,2)"
@@ -107,9 +108,10 @@ class SalesStateUpdater:
         spark = batch.sparkSession
         scratch = self.state.path(f"_staging/{batch_id}-{uuid.uuid4().hex}")
         _replace_batch(batch.agg(F.count(F.lit(1)).alias("rows")), self.state.path("rows_read"), batch_id)
-        # Stored once, as the merge and every quality counter read the new rows.
-        self._with_month(cleanse.deduplicate_sales(batch)).write.mode("overwrite").parquet(scratch + "/incoming", compression=COMPRESSION)
-        incoming = spark.read.schema(self.state_schema).parquet(scratch + "/incoming")
+        # Stored once, as the merge and every quality counter read the new rows, and by customer, whose details they are joined to.
+        parts = customer_parts(batch)
+        dealt = self._with_month(cleanse.deduplicate_dealt_sales(batch, parts))
+        incoming = write_buckets(dealt, scratch + "/incoming", ("CustomerKey", PART))
         touched = incoming.select("_month").distinct()
         dedup_path = self.state.path("dedup")
         current = _read_or_empty(spark, dedup_path, self.state_schema)
@@ -120,16 +122,19 @@ class SalesStateUpdater:
             merged = incoming
             added, removed = merged, before
         else:
-            merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming).drop("_month")))
+            merged = self._with_month(cleanse.deduplicate_sales(before.unionByName(incoming.drop(PART)).drop("_month")))
             merged.write.mode("overwrite").parquet(scratch + "/merged", compression=COMPRESSION)
             merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
             added, removed = merged.exceptAll(before), before.exceptAll(merged)
-        self._enter_customers(added.drop("_month"), removed.drop("_month"), batch_id)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._enter_customers(self._lines(added, parts), self._lines(removed, parts), batch_id)
+        (merged.drop(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_month").parquet(dedup_path, compression=COMPRESSION))
-        self._warn_on_quality(incoming.drop("_month"))
-        dedup = spark.read.schema(self.state_schema).parquet(dedup_path)
-        self._refresh_daily(dedup, touched, scratch + "/daily")
+        self._warn_on_quality(incoming.drop("_month", PART))
+        self._refresh_daily(self._lines(merged, parts), scratch + "/daily")
+
+    def _lines(self, rows: DataFrame, parts: CustomerParts) -> DataFrame:
+        """Deduplicated rows joined to their dimensions; those stored by customer and part stay where they lie."""
+        return join_dimensions(rows.drop("_month"), self.clean, parts if PART in rows.columns else None).drop(PART)
 
     def _with_month(self, fact: DataFrame) -> DataFrame:
         """Partition key: the order month, or NO_CALENDAR_MONTH for an unmatched date key."""
@@ -154,14 +159,13 @@ class SalesStateUpdater:
                 self.warned.add(name)
                 warnings.warn(f"sales stream quality counter became non-zero: {name}", stacklevel=2)
 
-    def _refresh_daily(self, dedup: DataFrame, touched: DataFrame, scratch: str) -> None:
-        """Recompute the days of the touched months.
+    def _refresh_daily(self, lines: DataFrame, scratch: str) -> None:
+        """Recompute the days of the touched months from all their lines.
 
         Every row without a calendar date lives in the NO_CALENDAR_MONTH
         partition, so the NULL day is rebuilt whole from that one partition.
         """
-        rows = dedup.join(F.broadcast(touched), "_month", "left_semi").drop("_month")
-        daily = daily_figures(join_dimensions(rows, self.clean)).withColumn(
+        daily = daily_figures(lines).withColumn(
             "_month", F.trunc("order_date", "month"))
         _overwrite_partitions(daily, self.state.path("daily"), "_month", scratch)
 
@@ -179,8 +183,7 @@ class SalesStateUpdater:
         done = _read_or_empty(spark, entered, "rows long, batch_id int")
         if not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
-        lines = join_dimensions(added, self.clean).withColumn("_w", F.lit(1)).unionByName(
-            join_dimensions(removed, self.clean).withColumn("_w", F.lit(-1)))
+        lines = added.withColumn("_w", F.lit(1)).unionByName(removed.withColumn("_w", F.lit(-1)))
         changes = lines.groupBy("customer_key").agg(
             F.coalesce(F.sum(F.when(F.col("order_number").isNotNull(), F.col("_w"))), F.lit(0)).cast("long").alias("total_orders"),
             F.sum(F.col("total_sales") * F.col("_w")).cast(MONEY).alias("lifetime_value"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleanse, customers
+from salesmart.operators.together import PART
 from salesmart.operators.unify import unify_lines
 from salesmart.sources.tables import read_sales_tables
 from salesmart.streaming import sales_stream
@@ -127,3 +128,16 @@ def test_a_stop_after_any_write_changes_nothing(spark, data_dir, monkeypatch):
     metrics = customers.customer_metrics(unify_lines(dims.__class__(**{**dims.__dict__, "fact": kept})))
     columns = ["customer_key", "total_orders", "lifetime_value", "first_purchase_date", "last_purchase_date", "days_since_last_purchase"]
     assert _rows(sales_stream.customer_state(spark, state).select(*columns)) == _rows(metrics.select(*columns))
+
+
+def test_new_lines_are_joined_to_customers_where_they_are_stored(spark, data_dir, monkeypatch):
+    source = os.path.join(data_dir, "sf0.001")
+    joined, join = [], sales_stream.join_dimensions
+
+    def spy(rows, *args):
+        joined.append((PART in rows.columns, rows.isEmpty()))
+        return join(rows, *args)
+
+    monkeypatch.setattr(sales_stream, "join_dimensions", spy)
+    sales_stream.run_sales_stream(spark, source, read_sales_tables(spark, source), sales_stream.new_state(spark), file_glob="factsalestable.parquet")
+    assert [by_customer for by_customer, empty in joined if not empty] == [True, True]
