@@ -52,6 +52,20 @@ def test_customers_are_counted_and_ranked_without_moving_their_lines(spark):
         assert shuffles and not any(re.search(r"customer_key#\d+L?[,)]", row) for row in shuffles)
 
 
+def _enriched_with_part(spark):
+    return enrich.materialize(enrich.enrich_lines(
+        enrich.materialize(unify.unify_dealt_lines(_with_house_account(spark)), "unified"), columns=(*enrich.ENRICHED_COLUMNS, PART)), "enriched")
+
+
+def test_customers_are_summed_up_where_their_lines_lie(spark):
+    stored = _enriched_with_part(spark)
+    for summary in (marts.customer_summary, views.customer_geography):
+        assertDataFrameEqual(summary(stored), summary(stored.drop(PART)))
+        plan = summary(stored)._jdf.queryExecution().executedPlan().toString()
+        # Ordinary customers are read bucket by bucket; only the rows of split customers are shuffled.
+        assert "SelectedBucketsCount" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_lines_are_dealt_over_more_tasks_when_there_are_more_of_them(spark, monkeypatch):
     tables = _with_house_account(spark)
     rows = tables.fact.count()
