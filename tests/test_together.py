@@ -66,6 +66,12 @@ def test_customers_are_summed_up_where_their_lines_lie(spark):
         assert "SelectedBucketsCount" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_days_are_summed_up_without_sorting_lines(spark):
+    stored = _enriched_with_part(spark)
+    plan = views.vw_daily_analytics(stored)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[order_date#\d+, .*season#\d+\]", plan)
+
+
 def test_lines_are_dealt_over_more_tasks_when_there_are_more_of_them(spark, monkeypatch):
     tables = _with_house_account(spark)
     rows = tables.fact.count()
