@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators import cleanse, customers, quality, unify
-from salesmart.operators.together import PART, CustomerParts, customer_parts
+from salesmart.operators.together import PART, CustomerParts, count_customers, customer_parts, with_counts
 from salesmart.operators.unify import clean_dimensions, join_dimensions
 from salesmart.session import COMPRESSION, ensure_checkpoint_dir, write_buckets
 from salesmart.sources.tables import SalesTables
@@ -126,7 +126,7 @@ class SalesStateUpdater:
             merged.write.mode("overwrite").parquet(scratch + "/merged", compression=COMPRESSION)
             merged = spark.read.schema(self.state_schema).parquet(scratch + "/merged")
             added, removed = merged.exceptAll(before), before.exceptAll(merged)
-        self._enter_customers(self._lines(added, parts), self._lines(removed, parts), batch_id)
+        self._enter_customers(self._lines(added, parts).drop(PART), self._lines(removed, parts), batch_id)
         (merged.drop(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_month").parquet(dedup_path, compression=COMPRESSION))
         self._warn_on_quality(incoming.drop("_month", PART))
@@ -134,7 +134,7 @@ class SalesStateUpdater:
 
     def _lines(self, rows: DataFrame, parts: CustomerParts) -> DataFrame:
         """Deduplicated rows joined to their dimensions; those stored by customer and part stay where they lie."""
-        return join_dimensions(rows.drop("_month"), self.clean, parts if PART in rows.columns else None).drop(PART)
+        return join_dimensions(rows.drop("_month"), self.clean, parts if PART in rows.columns else None)
 
     def _with_month(self, fact: DataFrame) -> DataFrame:
         """Partition key: the order month, or NO_CALENDAR_MONTH for an unmatched date key."""
@@ -202,13 +202,14 @@ CUSTOMER_LEDGER_SCHEMA = (
 
 
 def daily_figures(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_date").agg(
+    """Sums of each day, and its different orders and customers; these are counted apart, as together they would repeat every line."""
+    sums = lines.groupBy("order_date").agg(
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast(MONEY).alias("daily_revenue"),
         F.coalesce(F.sum("gross_profit"), F.lit(0)).cast(MONEY).alias("daily_profit"),
         F.coalesce(F.sum("order_quantity"), F.lit(0)).cast("long").alias("quantity_sold"),
-        F.count_distinct("order_number").alias("number_of_orders"),
-        F.count_distinct("customer_key").alias("number_of_customers"),
     )
+    orders = lines.groupBy("order_date").agg(F.count_distinct("order_number").alias("number_of_orders"))
+    return with_counts(sums, ("order_date",), orders, count_customers(lines, "order_date")).withColumnRenamed("unique_customers", "number_of_customers")
 
 
 def customer_figures(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from salesmart import session
 from salesmart.operators import marts, ranking, together, unify, views
 from salesmart.operators.together import PART
 from salesmart.plans import enrich
+from salesmart.streaming import sales_stream
 from tests.salesdata import golden
 
 
@@ -72,6 +73,16 @@ def test_days_are_summed_up_without_sorting_lines(spark):
     assert re.search(r"HashAggregate\(keys=\[order_date#\d+, .*season#\d+\]", plan)
 
 
+def test_streamed_days_are_counted_without_repeating_lines(spark):
+    stored = _enriched_with_part(spark)
+    figures = sales_stream.daily_figures(stored)
+    assert "Expand" not in figures._jdf.queryExecution().executedPlan().toString()
+    assertDataFrameEqual(figures, sales_stream.daily_figures(stored.drop(PART)))
+    expected = stored.groupBy("order_date").agg(
+        F.count_distinct("order_number").alias("number_of_orders"), F.count_distinct("customer_key").alias("number_of_customers"))
+    assertDataFrameEqual(figures.select(*expected.columns), expected)
+
+
 def test_lines_are_dealt_over_more_tasks_when_there_are_more_of_them(spark, monkeypatch):
     tables = _with_house_account(spark)
     rows = tables.fact.count()
